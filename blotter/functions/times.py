@@ -20,10 +20,10 @@ def _parts(col: Column):
         return F.regexp_extract(col, REPORT_TIME_PATTERN, i)
 
     matched = col.rlike(REPORT_TIME_PATTERN)
-    hour12 = part(4).cast("int")
+    hour12 = part(4).try_cast("int")
     pm = F.upper(part(6)) == "PM"
     hour24 = F.when(hour12.between(1, 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
-    return matched, part(3).cast("int"), part(1).cast("int"), part(2).cast("int"), hour24, part(5).cast("int")
+    return matched, part(3).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"), hour24, part(5).try_cast("int")
 
 
 def report_time(col: Column | str) -> Column:

@@ -12,6 +12,7 @@ from blotter.operators import filters as FL
 from blotter.operators import records as R
 from blotter.operators import trends as T
 from blotter.operators.resolve import resolve_campus
+from blotter.plans.sql_fragments import RECORDS_CTE, report_ts, strip
 from blotter.plans.common import latest_scrape_date
 from blotter.sources.storage import new_run_dir
 from blotter.sources.tables import read_table, read_warehouse
@@ -138,3 +139,153 @@ def resolved_distinct_records(spark: SparkSession, root: str, fields: list[str])
     recs = R.distinct_records(read_table(spark, root, "log_records"), wanted)
     out = resolve_campus(recs, _camp(spark, root), read_table(spark, root, "campus_codes"))
     return out.where(F.col("campus_id").isNotNull())
+
+
+# ---- approximate ---------------------------------------------------------
+
+
+def approx_distinct_numbers_by_campus(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators.approx import approx_distinct_numbers
+
+    recs = resolved_distinct_records(spark, root, ["incident_number"])
+    return approx_distinct_numbers(recs).select("campus_id", "listings", "numbers_estimate")
+
+
+def approx_report_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from blotter.operators.approx import approx_lag_quantiles
+
+    return approx_lag_quantiles(T.report_lags(_inc(spark, root), _camp(spark, root)))
+
+
+# ---- DuckDB reference SQL --------------------------------------------------
+
+_TIMED = f"""timed AS (
+  SELECT i.*, c.campus_name, {report_ts("i.reported_datetime")} AS ts
+  FROM incidents i JOIN campuses c ON c.campus_id = i.campus_id
+),
+t AS (SELECT * FROM timed WHERE ts IS NOT NULL)"""
+
+REPORTED_BETWEEN_SQL = f"""WITH d AS (SELECT id, CAST({report_ts("reported_datetime")} AS DATE) AS reported_date FROM incidents)
+SELECT id, reported_date FROM d
+WHERE reported_date >= DATE '{DEFAULT_RANGE[0]}' AND reported_date <= DATE '{DEFAULT_RANGE[1]}'"""
+
+SELECTED_CAMPUS_INCIDENTS_SQL = f"""WITH chosen AS (
+  SELECT campus_name FROM campus_catalogue WHERE contains(lower(campus_name), lower('{DEFAULT_CAMPUS_TEXT}'))
+  ORDER BY ordinal LIMIT 1
+),
+ids AS (
+  SELECT DISTINCT c.campus_id, k.campus_name FROM campus_codes k JOIN chosen USING (campus_name)
+  JOIN campuses c ON c.campus_code = k.campus_code
+)
+SELECT i.id, ids.campus_name FROM incidents i JOIN ids ON ids.campus_id = i.campus_id"""
+
+LOCATIONS_SQL = f"""WITH p AS (
+  SELECT campus_id, {strip("location")} AS location, min(id) AS first_incident_id, count(*) AS incidents
+  FROM incidents WHERE campus_id IS NOT NULL AND location IS NOT NULL AND {strip("location")} <> ''
+  GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY first_incident_id) AS location_id, campus_id, location, first_incident_id, incidents FROM p"""
+
+INCIDENT_TREND_SQL = f"""WITH {_TIMED}
+SELECT campus_name, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS incidents FROM t GROUP BY 1, 2"""
+
+OFFENSE_TREND_SQL = f"""WITH {_TIMED}
+SELECT t.campus_name, o.offense_code, CAST(date_trunc('month', t.ts) AS DATE) AS month, count(DISTINCT t.id) AS incidents
+FROM t JOIN incident_offenses l ON l.incident_id = t.id JOIN offense_types o ON o.offense_id = l.offense_id
+GROUP BY 1, 2, 3"""
+
+LOCATION_TREND_SQL = f"""WITH {_TIMED},
+c AS (
+  SELECT campus_name, {strip("location")} AS location, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS incidents
+  FROM t WHERE location IS NOT NULL AND {strip("location")} <> '' GROUP BY 1, 2, 3
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY campus_name, month ORDER BY incidents DESC) AS INTEGER) AS location_rank FROM c"""
+
+CAMPUS_COMPARISON_SQL = """WITH links AS (
+  SELECT c.campus_name, o.offense_code
+  FROM incident_offenses l JOIN offense_types o ON o.offense_id = l.offense_id
+  JOIN incidents i ON i.id = l.incident_id JOIN campuses c ON c.campus_id = i.campus_id
+),
+p AS (SELECT campus_name, offense_code, count(*) AS links FROM links GROUP BY 1, 2),
+s AS (
+  SELECT *, links / sum(links) OVER (PARTITION BY campus_name) AS campus_share,
+         sum(links) OVER (PARTITION BY offense_code) / sum(links) OVER () AS overall_share
+  FROM p
+)
+SELECT campus_name, offense_code, links, campus_share, overall_share, campus_share / overall_share AS ratio FROM s"""
+
+HOUR_OF_DAY_SQL = f"""WITH {_TIMED},
+h AS (SELECT campus_name, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS incidents FROM t GROUP BY 1, 2)
+SELECT *, incidents / sum(incidents) OVER (PARTITION BY campus_name) AS share FROM h"""
+
+_LAGS = f"""{_TIMED},
+lags AS (
+  SELECT campus_name, date_diff('minute', {report_ts("occurred_start")}, ts) / 60.0 AS lag_hours
+  FROM t WHERE {report_ts("occurred_start")} IS NOT NULL
+)"""
+
+REPORT_LAG_SQL = f"""WITH {_LAGS}
+SELECT campus_name, count(*) AS incidents, avg(lag_hours) AS mean_lag_hours, max(lag_hours) AS max_lag_hours,
+       count(*) FILTER (WHERE lag_hours > 720) AS over_30_days
+FROM lags GROUP BY campus_name"""
+
+YEARLY_CHANGE_SQL = f"""WITH {_TIMED},
+y AS (SELECT campus_name, CAST(year(ts) AS INTEGER) AS year, count(*) AS incidents FROM t GROUP BY 1, 2)
+SELECT a.campus_name, a.year, a.incidents, coalesce(b.incidents, 0) AS previous,
+       CASE WHEN coalesce(b.incidents, 0) = 0 THEN NULL ELSE (a.incidents - b.incidents) / b.incidents END AS change
+FROM y a LEFT JOIN y b ON b.campus_name = a.campus_name AND b.year = a.year - 1"""
+
+OFFENSE_PAIRS_SQL = """WITH c AS (
+  SELECT DISTINCT l.incident_id, o.offense_code FROM incident_offenses l JOIN offense_types o ON o.offense_id = l.offense_id
+)
+SELECT a.offense_code AS code_a, b.offense_code AS code_b, count(*) AS incidents
+FROM c a JOIN c b ON a.incident_id = b.incident_id AND a.offense_code < b.offense_code GROUP BY 1, 2"""
+
+CONFLICTING_LISTINGS_SQL = f"""WITH {RECORDS_CTE}
+SELECT incident_number, count(*) AS listings,
+       count(DISTINCT (campus, campus_code, reported_datetime, occurred_datetime, nature_of_incident, offenses, location)) AS versions,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM recs WHERE incident_number <> '' GROUP BY incident_number
+HAVING count(DISTINCT (campus, campus_code, reported_datetime, occurred_datetime, nature_of_incident, offenses, location)) > 1"""
+
+REPEATED_UNNUMBERED_SQL = """SELECT min(id) AS first_id, count(*) AS copies, max(id) AS last_id
+FROM incidents WHERE incident_number IS NULL
+GROUP BY campus_id, reported_datetime, occurred_start, occurred_end, nature_of_incident, location
+HAVING count(*) > 1"""
+
+INTEGRITY_VIOLATIONS_SQL = """SELECT 'dup_incident_id' AS rule, coalesce((SELECT sum(n) FROM (SELECT count(*) n FROM incidents GROUP BY id HAVING count(*) > 1)), 0) AS violations
+UNION ALL SELECT 'dup_incident_number', coalesce((SELECT sum(n) FROM (SELECT count(*) n FROM incidents WHERE incident_number IS NOT NULL GROUP BY incident_number HAVING count(*) > 1)), 0)
+UNION ALL SELECT 'null_campus_id', (SELECT count(*) FROM incidents WHERE campus_id IS NULL)
+UNION ALL SELECT 'dangling_campus_id', (SELECT count(*) FROM incidents WHERE campus_id IS NOT NULL AND campus_id NOT IN (SELECT campus_id FROM campuses WHERE campus_id IS NOT NULL))
+UNION ALL SELECT 'dup_campus_code', coalesce((SELECT sum(n) FROM (SELECT count(*) n FROM campuses GROUP BY campus_code HAVING count(*) > 1)), 0)
+UNION ALL SELECT 'dup_offense_code', coalesce((SELECT sum(n) FROM (SELECT count(*) n FROM offense_types GROUP BY offense_code HAVING count(*) > 1)), 0)
+UNION ALL SELECT 'dup_link', coalesce((SELECT sum(n) FROM (SELECT count(*) n FROM incident_offenses GROUP BY incident_id, offense_id HAVING count(*) > 1)), 0)
+UNION ALL SELECT 'link_missing_incident', (SELECT count(*) FROM incident_offenses WHERE incident_id NOT IN (SELECT id FROM incidents WHERE id IS NOT NULL))
+UNION ALL SELECT 'link_missing_offense', (SELECT count(*) FROM incident_offenses WHERE offense_id NOT IN (SELECT offense_id FROM offense_types WHERE offense_id IS NOT NULL))"""
+
+LATE_LISTINGS_SQL = f"""WITH {RECORDS_CTE},
+r AS (SELECT batch_id, scraped_at, timezone('UTC', {report_ts("reported_datetime")}) AS ts FROM recs),
+b AS (SELECT batch_id, min(scraped_at) AS batch_start FROM r GROUP BY batch_id)
+SELECT r.batch_id, b.batch_start, count(*) AS records, count(*) FILTER (WHERE ts IS NULL) AS no_report_time,
+       count(*) FILTER (WHERE ts < b.batch_start - INTERVAL 720 HOURS) AS late, min(ts) AS oldest_report
+FROM r JOIN b USING (batch_id) GROUP BY r.batch_id, b.batch_start"""
+
+ALIAS_CODE_USAGE_SQL = f"""WITH {RECORDS_CTE}
+SELECT a.alias_code, a.canonical_code,
+       (SELECT count(*) FROM recs r WHERE r.campus_code = a.alias_code) AS records,
+       coalesce((SELECT count(*) FROM incidents i JOIN campuses c ON c.campus_id = i.campus_id WHERE c.campus_code = a.alias_code), 0) AS incidents
+FROM code_aliases a"""
+
+NUMBER_ANOMALIES_SQL = f"""WITH {RECORDS_CTE},
+c AS (SELECT incident_number, coalesce(regexp_extract(incident_number, '^\\p{{Nd}}{{2}}([A-Z]{{2,3}})', 1), '') AS code FROM recs),
+k AS (
+  SELECT incident_number,
+         CASE WHEN incident_number = '' THEN 'empty'
+              WHEN code = '' THEN 'no_code'
+              WHEN code NOT IN (SELECT campus_code FROM campus_codes) THEN 'unknown_code'
+              WHEN code IN (SELECT alias_code FROM code_aliases) THEN 'alias_code'
+              ELSE 'ok' END AS class
+  FROM c
+)
+SELECT class, count(*) AS records, count(DISTINCT incident_number) AS distinct_numbers, min(incident_number) AS example
+FROM k GROUP BY class"""

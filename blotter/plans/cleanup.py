@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import cleanup as C
 from blotter.operators import records as R
+from blotter.plans.sql_fragments import RECORDS_CTE
 from blotter.sources import sinks
 from blotter.sources.schemas import WAREHOUSE_TABLES
 from blotter.sources.storage import new_run_dir, path_exists, read_tables_if_present
@@ -135,3 +136,51 @@ def clean_warehouse(spark: SparkSession, root: str, out: str | None = None) -> D
     """Run the whole cleanup and return the cleaned incidents table."""
     folder = out or new_run_dir(spark, "clean_warehouse")
     return run_cleanup(spark, root, folder)["incidents"]
+
+
+# ---- DuckDB reference SQL --------------------------------------------------
+
+_ALIAS_IDS = """alias_ids AS (
+  SELECT a.campus_id AS alias_id, c.campus_id AS canonical_id
+  FROM campuses a JOIN code_aliases m ON m.alias_code = a.campus_code JOIN campuses c ON c.campus_code = m.canonical_code
+)"""
+
+_CANONICAL = "canonical AS (SELECT * FROM campuses WHERE campus_code NOT IN (SELECT alias_code FROM code_aliases))"
+
+REPOINTED_INCIDENTS_SQL = f"""WITH {_ALIAS_IDS}
+SELECT i.id, i.campus_id AS old_campus_id, coalesce(a.canonical_id, i.campus_id) AS campus_id
+FROM incidents i LEFT JOIN alias_ids a ON a.alias_id = i.campus_id"""
+
+CANONICAL_CAMPUSES_SQL = f"WITH {_CANONICAL} SELECT campus_id, campus_code, campus_name FROM canonical"
+
+CLEANED_INCIDENTS_SQL = f"""WITH {_ALIAS_IDS}
+SELECT i.id, i.incident_number, coalesce(a.canonical_id, i.campus_id) AS campus_id, i.reported_datetime,
+       i.occurred_start, i.occurred_end, i.nature_of_incident, i.location, i.created_at
+FROM incidents i LEFT JOIN alias_ids a ON a.alias_id = i.campus_id"""
+
+ORPHAN_COUNTS_SQL = f"""WITH {_ALIAS_IDS}, {_CANONICAL},
+after AS (SELECT coalesce(a.canonical_id, i.campus_id) AS campus_id FROM incidents i LEFT JOIN alias_ids a ON a.alias_id = i.campus_id)
+SELECT 'before' AS stage, count(*) AS orphans, count(*) FILTER (WHERE campus_id IS NULL) AS null_campus
+FROM incidents WHERE campus_id IS NULL OR campus_id NOT IN (SELECT campus_id FROM campuses)
+UNION ALL
+SELECT 'after', count(*), count(*) FILTER (WHERE campus_id IS NULL)
+FROM after WHERE campus_id IS NULL OR campus_id NOT IN (SELECT campus_id FROM canonical)"""
+
+CLEANUP_AUDIT_SQL = f"""WITH {_ALIAS_IDS}, {_CANONICAL}
+SELECT (SELECT count(*) FROM campuses) AS campuses_before, (SELECT count(*) FROM canonical) AS campuses_after,
+       (SELECT count(*) FROM incidents) AS incidents_before, (SELECT count(*) FROM incidents) AS incidents_after,
+       (SELECT count(*) FROM incidents i JOIN alias_ids a ON a.alias_id = i.campus_id
+        WHERE a.canonical_id IS DISTINCT FROM i.campus_id) AS repointed"""
+
+CAMPUS_LIST_SQL = f"""WITH {_CANONICAL}
+SELECT CAST(row_number() OVER (ORDER BY campus_code) AS INTEGER) AS position, campus_code, campus_name FROM canonical"""
+
+CODE_FIX_AUDIT_SQL = f"""WITH {RECORDS_CTE},
+fixed AS (
+  SELECT r.batch_id, r.seq, CASE WHEN m.alias_code IS NOT NULL THEN m.canonical_code ELSE r.campus_code END AS campus_code,
+         m.alias_code IS NOT NULL AS fixed
+  FROM recs r LEFT JOIN code_aliases m ON m.alias_code = r.campus_code
+)
+SELECT count(*) AS records, count(*) FILTER (WHERE fixed) AS fixes,
+       (SELECT string_agg(campus_code, ',' ORDER BY campus_code) FROM (SELECT DISTINCT campus_code FROM fixed)) AS codes_after
+FROM fixed"""

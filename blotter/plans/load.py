@@ -9,6 +9,7 @@ from blotter.operators import load as L
 from blotter.operators import records as R
 from blotter.operators.resolve import resolve_campus
 from blotter.plans.common import latest_scrape_text
+from blotter.plans.sql_fragments import INSERTED_CTE, LOADED_AT_SQL, RECORDS_CTE, RESOLVE_CTE, SEEDED_CTE, strip
 from blotter.sources.storage import CommitLog, new_run_dir, write_tables
 from blotter.sources.tables import read_table, read_warehouse
 
@@ -134,3 +135,67 @@ def upsert_offense_types(spark: SparkSession, root: str) -> DataFrame:
 def link_offenses(spark: SparkSession, root: str) -> DataFrame:
     """Link rows of newly inserted incidents, one per (incident, offense) pair."""
     return run_load(spark, root).new_links
+
+
+# ---- DuckDB reference SQL --------------------------------------------------
+
+RESOLVED_CAMPUS_SQL = f"""WITH {RECORDS_CTE}, {RESOLVE_CTE.format(campuses="campuses")}
+SELECT batch_id, seq, campus, campus_code, campus_id,
+       CASE WHEN by_code IS NOT NULL THEN 'code' WHEN by_label IS NOT NULL THEN 'label' ELSE 'none' END AS method
+FROM res"""
+
+UNRESOLVED_GROUPS_SQL = f"""WITH {RECORDS_CTE}, {RESOLVE_CTE.format(campuses="campuses")}
+SELECT campus, campus_code, count(*) AS records, count(DISTINCT batch_id) AS batches,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM res WHERE campus_id IS NULL GROUP BY campus, campus_code"""
+
+VALIDATED_RECORDS_SQL = f"""WITH {RECORDS_CTE}
+SELECT batch_id, seq, campus, incident_number, campus_code, reported_datetime, occurred_datetime,
+       nature_of_incident, offenses, location,
+       (incident_number <> '' OR reported_datetime <> '' OR nature_of_incident <> '') AS valid
+FROM recs"""
+
+SPLIT_OCCURRED_SQL = f"""WITH {RECORDS_CTE}
+SELECT batch_id, seq, {strip("split_part(occurred_datetime, ' to ', 1)")} AS occurred_start,
+       {strip("split_part(occurred_datetime, ' to ', 2)")} AS occurred_end
+FROM recs"""
+
+EXPLODED_OFFENSES_SQL = f"""WITH {RECORDS_CTE},
+parts AS (
+  SELECT batch_id, seq, CAST(u.pos - 1 AS INTEGER) AS pos, {strip("u.part")} AS offense_code
+  FROM recs, unnest(string_split(offenses, chr(10))) WITH ORDINALITY AS u(part, pos)
+)
+SELECT * FROM parts WHERE length(offense_code) BETWEEN 1 AND 200"""
+
+SEEDED_CAMPUSES_SQL = f"""WITH {SEEDED_CTE} SELECT * FROM seeded"""
+
+FIRST_LISTINGS_SQL = f"""WITH {RECORDS_CTE}, {RESOLVE_CTE.format(campuses="campuses")},
+kept AS (SELECT * FROM res WHERE campus_id IS NOT NULL)
+SELECT batch_id, seq, incident_number, campus_id FROM kept WHERE incident_number <> ''
+QUALIFY row_number() OVER (PARTITION BY incident_number ORDER BY batch_id, seq) = 1
+UNION ALL
+SELECT batch_id, seq, incident_number, campus_id FROM kept WHERE incident_number = ''"""
+
+NEW_INCIDENT_RECORDS_SQL = f"""WITH first AS ({FIRST_LISTINGS_SQL.replace("WITH ", "WITH ", 1)})
+SELECT * FROM first
+WHERE incident_number = '' OR incident_number NOT IN (SELECT incident_number FROM incidents WHERE incident_number IS NOT NULL)"""
+
+LOADED_INCIDENTS_SQL = f"""WITH {INSERTED_CTE}
+SELECT id, nullif(incident_number, '') AS incident_number, campus_id, reported_datetime,
+       {strip("split_part(occurred_datetime, ' to ', 1)")} AS occurred_start,
+       {strip("split_part(occurred_datetime, ' to ', 2)")} AS occurred_end,
+       nature_of_incident, location, {LOADED_AT_SQL} AS created_at
+FROM staged"""
+
+UPSERTED_OFFENSE_TYPES_SQL = f"""WITH {INSERTED_CTE} SELECT * FROM all_types"""
+
+NEW_LINKS_SQL = f"""WITH {INSERTED_CTE}
+SELECT DISTINCT t.id AS incident_id, a.offense_id FROM tokens t JOIN all_types a ON a.offense_code = t.code"""
+
+LOAD_OUTCOMES_SQL = f"""WITH {INSERTED_CTE},
+totals AS (SELECT batch_id, count(*) AS records, count(*) FILTER (WHERE campus_id IS NULL) AS unresolved FROM res GROUP BY batch_id),
+inserted AS (SELECT batch_id, count(*) AS inserted FROM staged GROUP BY batch_id)
+SELECT t.batch_id, t.records, coalesce(i.inserted, 0) AS inserted, t.unresolved,
+       t.records - t.unresolved - coalesce(i.inserted, 0) AS duplicate,
+       t.records - coalesce(i.inserted, 0) AS skipped
+FROM totals t LEFT JOIN inserted i USING (batch_id)"""

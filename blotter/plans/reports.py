@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import reports as O
+from blotter.plans.sql_fragments import report_ts
 from blotter.sources.storage import new_run_dir
 from blotter.sources.tables import read_table, read_warehouse
 
@@ -64,3 +65,71 @@ def warehouse_summary_report(spark: SparkSession, root: str, out: str | None = N
     target = out or f"{new_run_dir(spark, 'summary_report')}/report.parquet"
     build_summary_report(spark, root).coalesce(1).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---- DuckDB reference SQL --------------------------------------------------
+
+_LISTS = """lists AS (
+  SELECT l.incident_id, string_agg(t.offense_code, ' | ' ORDER BY t.offense_id) AS offenses, count(*) AS count
+  FROM incident_offenses l JOIN offense_types t ON t.offense_id = l.offense_id GROUP BY l.incident_id
+)"""
+
+_FULL = f"""{_LISTS},
+full_view AS (
+  SELECT i.id, i.incident_number, c.campus_name AS campus, i.reported_datetime, i.occurred_start, i.occurred_end,
+         i.nature_of_incident, i.location, l.offenses
+  FROM incidents i JOIN campuses c ON c.campus_id = i.campus_id LEFT JOIN lists l ON l.incident_id = i.id
+)"""
+
+_BY_CAMPUS = """by_campus AS (
+  SELECT c.campus_name, count(*) AS total_incidents, min(i.reported_datetime) AS earliest_report,
+         max(i.reported_datetime) AS latest_report
+  FROM incidents i JOIN campuses c ON c.campus_id = i.campus_id GROUP BY c.campus_name
+)"""
+
+_FREQ = """freq AS (
+  SELECT t.offense_code, count(*) AS frequency
+  FROM incident_offenses l JOIN offense_types t ON t.offense_id = l.offense_id GROUP BY t.offense_code
+)"""
+
+OFFENSE_LIST_SQL = f"WITH {_LISTS} SELECT incident_id, offenses, count FROM lists"
+
+INCIDENTS_FULL_SQL = f"WITH {_FULL} SELECT * FROM full_view"
+
+INCIDENTS_BY_CAMPUS_SQL = f"WITH {_BY_CAMPUS} SELECT * FROM by_campus"
+
+INCIDENTS_BY_CAMPUS_CHRONOLOGICAL_SQL = f"""WITH t AS (
+  SELECT c.campus_name, i.reported_datetime, {report_ts("i.reported_datetime")} AS ts
+  FROM incidents i JOIN campuses c ON c.campus_id = i.campus_id
+)
+SELECT campus_name, count(*) AS total_incidents,
+       arg_min(reported_datetime, ts) FILTER (WHERE ts IS NOT NULL) AS earliest_report,
+       arg_max(reported_datetime, ts) FILTER (WHERE ts IS NOT NULL) AS latest_report
+FROM t GROUP BY campus_name"""
+
+OFFENSE_FREQUENCY_SQL = f"WITH {_FREQ} SELECT * FROM freq"
+
+TOP_CAMPUSES_SQL = f"""WITH {_BY_CAMPUS}
+SELECT CAST(row_number() OVER (ORDER BY total_incidents DESC, campus_name) AS INTEGER) AS rank, campus_name, total_incidents,
+       CASE WHEN latest_report IS NULL OR latest_report = '' THEN 'N/A' ELSE substr(latest_report, 1, 10) END AS latest
+FROM by_campus ORDER BY total_incidents DESC, campus_name LIMIT 15"""
+
+TOP_OFFENSES_SQL = f"""WITH {_FREQ}
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, offense_code) AS INTEGER) AS rank, offense_code, frequency
+FROM freq ORDER BY frequency DESC, offense_code LIMIT 10"""
+
+_RECENT_COLUMNS = """CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, id,
+       CASE WHEN incident_number IS NULL OR incident_number = '' THEN 'N/A' ELSE incident_number END AS incident_number,
+       campus, substr(coalesce(nature_of_incident, ''), 1, 65) AS nature, reported_datetime"""
+
+RECENT_INCIDENTS_SQL = f"""WITH {_FULL}
+SELECT {_RECENT_COLUMNS.format(order="reported_datetime DESC NULLS LAST, id")}
+FROM full_view ORDER BY reported_datetime DESC NULLS LAST, id LIMIT 5"""
+
+RECENT_INCIDENTS_CHRONOLOGICAL_SQL = f"""WITH {_FULL}, t AS (SELECT *, {report_ts("reported_datetime")} AS ts FROM full_view)
+SELECT {_RECENT_COLUMNS.format(order="ts DESC NULLS LAST, id")}
+FROM t ORDER BY ts DESC NULLS LAST, id LIMIT 5"""
+
+SUMMARY_COUNTS_SQL = """SELECT (SELECT count(*) FROM incidents) AS total_incidents,
+       (SELECT count(*) FROM offense_types) AS offense_types,
+       (SELECT count(DISTINCT campus_id) FROM incidents) AS campuses_with_data"""
