@@ -24,38 +24,47 @@ RUN_KEY = ["crawl_id", "campus"]
 
 
 
-def page_cutoffs(counted: DataFrame, max_pages: int = MAX_PAGES, min_chars: int = MIN_PAGE_CHARS, empty_run: int = EMPTY_RUN) -> DataFrame:
-    """Kept pages (crawl_id, campus, page, records) from distinct parsed pages with counts."""
-    meta = counted.select(
-        *RUN_KEY,
-        "page",
-        "records",
-        (F.col("ok") & F.col("has_html") & (F.col("chars") >= min_chars) & (F.col("page") < max_pages)).alias("_good"),
-    ).where(F.col("page") >= 0)
+def page_run_status(
+    counted: DataFrame, max_pages: int = MAX_PAGES, min_chars: int = MIN_PAGE_CHARS, empty_run: int = EMPTY_RUN
+) -> DataFrame:
+    """Pages the rules keep, with how settled their run is.
+
+    Returns (crawl_id, campus, page, records, settled, last_nonempty_page):
+    ``settled`` is true when the run ended by a rule (a failed, short or
+    capped page, or ``empty_run`` empty pages) rather than by running out of
+    pages; ``last_nonempty_page`` is the last kept page with records.
+    """
+    good = F.col("ok") & F.col("has_html") & (F.col("chars") >= min_chars) & (F.col("page") < max_pages)
+    meta = counted.select(*RUN_KEY, "page", "records", good.alias("_good")).where(F.col("page") >= 0)
     run = Window.partitionBy(*RUN_KEY)
     ordered = run.orderBy("page")
     # Position i (0-based) of a page in its run; the first i with page != i is a gap.
     with_pos = meta.withColumn("_i", (F.row_number().over(ordered) - 1).cast("int"))
-    hard = with_pos.withColumn(
-        "_stop",
-        F.least(
-            F.min(F.when(~F.col("_good"), F.col("page"))).over(run),
-            F.min(F.when(F.col("page") != F.col("_i"), F.col("_i"))).over(run),
-            F.lit(max_pages),
-            F.max(F.col("page") + 1).over(run),
-        ),
+    first_bad = F.min(F.when(~F.col("_good"), F.col("page"))).over(run)
+    first_gap = F.min(F.when(F.col("page") != F.col("_i"), F.col("_i"))).over(run)
+    hard = with_pos.withColumn("_bad", first_bad).withColumn(
+        "_stop", F.least(F.col("_bad"), first_gap, F.lit(max_pages), F.max(F.col("page") + 1).over(run))
     )
     walked = hard.where(F.col("page") < F.col("_stop"))
-    empties = F.sum(F.when(F.col("records") == 0, 1).otherwise(0)).over(
-        ordered.rowsBetween(-(empty_run - 1), 0)
-    )
+    empties = F.sum(F.when(F.col("records") == 0, 1).otherwise(0)).over(ordered.rowsBetween(-(empty_run - 1), 0))
     walked = walked.withColumn("_empties", empties)
-    first_run_start = F.min(F.when(F.col("_empties") == empty_run, F.col("page") - (empty_run - 1))).over(run)
-    return (
-        walked.withColumn("_cut", first_run_start)
-        .where(F.col("_cut").isNull() | (F.col("page") < F.col("_cut")))
-        .select(*RUN_KEY, "page", "records")
+    walked = walked.withColumn(
+        "_cut", F.min(F.when(F.col("_empties") == empty_run, F.col("page") - (empty_run - 1))).over(run)
     )
+    kept = walked.where(F.col("_cut").isNull() | (F.col("page") < F.col("_cut")))
+    settled = F.col("_cut").isNotNull() | (F.col("_stop") == F.col("_bad")) | (F.col("_stop") == F.lit(max_pages))
+    return kept.select(
+        *RUN_KEY,
+        "page",
+        "records",
+        F.coalesce(settled, F.lit(False)).alias("settled"),
+        F.max(F.when(F.col("records") > 0, F.col("page"))).over(run).alias("last_nonempty_page"),
+    )
+
+
+def page_cutoffs(counted: DataFrame, max_pages: int = MAX_PAGES, min_chars: int = MIN_PAGE_CHARS, empty_run: int = EMPTY_RUN) -> DataFrame:
+    """Kept pages (crawl_id, campus, page, records) from distinct parsed pages with counts."""
+    return page_run_status(counted, max_pages, min_chars, empty_run).select(*RUN_KEY, "page", "records")
 
 
 def page_yield(counted: DataFrame) -> DataFrame:

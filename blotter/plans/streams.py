@@ -1 +1,317 @@
-"""Structured Streaming jobs (filled in below)."""
+"""Streaming jobs: collection and load that keep up as crawls and exports land.
+
+Each job reads its input with Structured Streaming and runs to the end of what
+has landed (``availableNow``); run it again, or on a schedule, to pick up new
+files. Checkpoints live in the job's output folder, so a restart resumes
+where the last committed micro-batch ended.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from blotter.functions.text import blank
+from blotter.functions.times import report_time
+from blotter.operators import extract as X
+from blotter.operators import load as L
+from blotter.operators import pages as P
+from blotter.operators.records import KEY, explode_offenses
+from blotter.operators.resolve import resolve_campus
+from blotter.plans.common import latest_scrape_text
+from blotter.plans.incremental import committed_warehouse
+from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
+from blotter.sources.storage import new_run_dir, write_tables
+from blotter.sources.tables import read_table
+from blotter.streaming.sources import EpochCommits, read_stream
+
+# Late-listing allowance of the weekly counts, in days.
+LATENESS_DAYS = 30
+
+
+def _run(stream_writer, checkpoint: str) -> None:
+    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+# ---- load ------------------------------------------------------------------
+
+
+def stream_load_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load record batches as they land; returns every incident inserted so far.
+
+    Copies of a record (same batch_id and seq) are dropped by the stream's own
+    de-duplication state, so a copy arriving in a later micro-batch inserts
+    nothing. Each micro-batch is one load on top of the committed warehouse,
+    committed once per epoch.
+    """
+    folder = out or new_run_dir(spark, "stream_load")
+    commits = EpochCommits(spark, f"{folder}/warehouse")
+    codes = read_table(spark, root, "campus_codes")
+
+    def load_epoch(batch: DataFrame, epoch_id: int) -> None:
+        if commits.done(epoch_id):
+            return
+        wh = committed_warehouse(spark, root, commits.log)
+        path = commits.new_dir(epoch_id)
+        result = L.load_batch(batch, wh, codes, latest_scrape_text(spark, batch), f"{path}/work")
+        seeded = result.tables.campuses.join(wh.campuses.select("campus_id"), "campus_id", "left_anti")
+        write_tables(
+            {
+                "campuses": seeded,
+                "incidents": result.inserted_incidents,
+                "offense_types": result.new_offense_types,
+                "incident_offenses": result.new_links,
+            },
+            path,
+        )
+        result.outcomes.write.mode("errorifexists").parquet(f"{path}/load_outcomes.parquet")
+        commits.commit(epoch_id, path)
+
+    stream = read_stream(spark, root, "log_records", max_files_per_trigger=1).dropDuplicates(KEY)
+    _run(stream.writeStream.foreachBatch(load_epoch), f"{folder}/checkpoint")
+    paths = commits.paths()
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS["incidents"])
+    return spark.read.schema(SCHEMAS["incidents"]).parquet(*[f"{p}/incidents.parquet" for p in paths])
+
+
+# ---- pages -----------------------------------------------------------------
+
+
+def stream_extract_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Extract records from pages as they land; a page copy that arrives again yields nothing."""
+    folder = out or new_run_dir(spark, "stream_extract")
+    pages = read_stream(spark, root, "log_pages", max_files_per_trigger=1).dropDuplicates(X.PAGE_KEY)
+    pages = pages.where(F.col("ok") & F.col("html").isNotNull())
+    records = X.page_records(X.parse_pages(pages), read_table(spark, root, "campus_codes"))
+    cols = [
+        "crawl_id", "campus", "page", "block", "incident_number", "campus_code", "reported_datetime",
+        "occurred_datetime", "nature_of_incident", "offenses", "location",
+    ]
+    _run(records.select(*cols).writeStream.format("parquet").option("path", f"{folder}/records"), f"{folder}/checkpoint")
+    return spark.read.schema(records.select(*cols).schema).parquet(f"{folder}/records")
+
+
+def _page_meta(counted: DataFrame) -> DataFrame:
+    return counted.select("crawl_id", "campus", "page", "ok", "has_html", "chars", "block_count", "records", "fetched_at")
+
+
+def stream_page_cutoffs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Track crawl progress and emit each kept page once its place in the run is settled.
+
+    Per micro-batch, page metadata (never HTML) is appended to a progress
+    table and the cutoff rules are re-evaluated for the runs seen so far. A
+    kept page is emitted when its run has ended by a rule (failed, short or
+    capped page, or three empty pages), when a later crawl of the same campus
+    has started, or when a page with records follows it; trailing empty
+    pages wait. When the stream is drained, every run is settled.
+    """
+    folder = out or new_run_dir(spark, "stream_cutoffs")
+    commits = EpochCommits(spark, f"{folder}/epochs")
+
+    def progress(paths: list[str]) -> DataFrame:
+        frames = [spark.read.parquet(f"{p}/progress.parquet") for p in paths]
+        return _union(frames).dropDuplicates(X.PAGE_KEY)
+
+    def emitted(paths: list[str]) -> DataFrame | None:
+        frames = [spark.read.parquet(f"{p}/emitted.parquet") for p in paths]
+        return _union(frames) if frames else None
+
+    def settle(meta: DataFrame, previous: DataFrame | None, final: bool) -> DataFrame:
+        status = P.page_run_status(meta)
+        later_crawl = meta.groupBy("campus").agg(F.max("crawl_id").alias("_latest"))
+        status = status.join(F.broadcast(later_crawl), "campus")
+        ready = (
+            F.lit(final)
+            | F.col("settled")
+            | (F.col("crawl_id") < F.col("_latest"))
+            | (F.col("page") <= F.col("last_nonempty_page"))
+        )
+        out_rows = status.where(ready).select("crawl_id", "campus", "page", "records")
+        if previous is not None:
+            out_rows = out_rows.join(previous.select(*X.PAGE_KEY), X.PAGE_KEY, "left_anti")
+        return out_rows
+
+    def epoch(batch: DataFrame, epoch_id: int) -> None:
+        if commits.done(epoch_id):
+            return
+        path = commits.new_dir(epoch_id)
+        meta = _page_meta(X.with_counts(X.parse_pages(batch)))
+        meta.write.mode("errorifexists").parquet(f"{path}/progress.parquet")
+        done = commits.paths()
+        all_meta = progress(done + [path])
+        settle(all_meta, emitted(done), final=False).write.mode("errorifexists").parquet(f"{path}/emitted.parquet")
+        commits.commit(epoch_id, path)
+
+    stream = read_stream(spark, root, "log_pages", max_files_per_trigger=1)
+    _run(stream.writeStream.foreachBatch(epoch), f"{folder}/checkpoint")
+    done = commits.paths()
+    if not done:
+        return spark.createDataFrame([], "crawl_id bigint, campus string, page int, records bigint")
+    final_path = f"{folder}/final"
+    settle(progress(done), emitted(done), final=True).write.mode("ignore").parquet(final_path)
+    return _union([emitted(done), spark.read.parquet(final_path)]).select("crawl_id", "campus", "page", "records")
+
+
+# ---- record counts ---------------------------------------------------------
+
+
+def _resolved_stream(spark: SparkSession, root: str) -> DataFrame:
+    stream = read_stream(spark, root, "log_records", max_files_per_trigger=1)
+    stream = stream.select(*KEY, *[blank(c).alias(c) for c in RECORD_FIELDS], "scraped_at")
+    return resolve_campus(stream, read_table(spark, root, "campuses"), read_table(spark, root, "campus_codes")).where(
+        F.col("campus_id").isNotNull()
+    )
+
+
+def _latest_snapshot(spark: SparkSession, frame: DataFrame, folder: str) -> str:
+    """Run a complete-mode aggregation, keeping each epoch's full result; returns the latest's path."""
+    commits = EpochCommits(spark, f"{folder}/epochs")
+
+    def snapshot(batch: DataFrame, epoch_id: int) -> None:
+        if commits.done(epoch_id):
+            return
+        path = commits.new_dir(epoch_id)
+        batch.write.mode("errorifexists").parquet(f"{path}/result.parquet")
+        commits.commit(epoch_id, path)
+
+    _run(frame.writeStream.outputMode("complete").foreachBatch(snapshot), f"{folder}/checkpoint")
+    paths = commits.paths()
+    return f"{paths[-1]}/result.parquet" if paths else None
+
+
+def stream_campus_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running per-campus listings, distinct numbers and unnumbered listings.
+
+    Two aggregations over the resolved record stream, each fed by the
+    stream's de-duplication state: one on (batch_id, seq) for listings, one on
+    (campus_id, number) for distinct numbers.
+    """
+    folder = out or new_run_dir(spark, "stream_campus_counts")
+    listings = (
+        _resolved_stream(spark, root)
+        .dropDuplicates(KEY)
+        .groupBy("campus_id")
+        .agg(F.count(F.lit(1)).alias("listings"), F.count_if(F.col("incident_number") == "").alias("unnumbered"))
+    )
+    numbers = (
+        _resolved_stream(spark, root)
+        .where(F.col("incident_number") != "")
+        .dropDuplicates(["campus_id", "incident_number"])
+        .groupBy("campus_id")
+        .agg(F.count(F.lit(1)).alias("numbers"))
+    )
+    a = _latest_snapshot(spark, listings, f"{folder}/listings")
+    b = _latest_snapshot(spark, numbers, f"{folder}/numbers")
+    if a is None:
+        return spark.createDataFrame([], "campus_id bigint, listings bigint, numbers bigint, unnumbered bigint")
+    left = spark.read.parquet(a)
+    right = spark.read.parquet(b) if b else spark.createDataFrame([], "campus_id bigint, numbers bigint")
+    return left.join(right, "campus_id", "left").select(
+        F.col("campus_id").cast("long"), "listings", F.coalesce("numbers", F.lit(0)).cast("long").alias("numbers"), "unnumbered"
+    )
+
+
+def stream_new_offense_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Offense codes seen in streamed records that the type table lacks, with first listing and reach."""
+    folder = out or new_run_dir(spark, "stream_offense_alerts")
+    stream = read_stream(spark, root, "log_records", max_files_per_trigger=1).select(*KEY, blank("offenses").alias("offenses"))
+    tokens = explode_offenses(stream)
+    known = read_table(spark, root, "offense_types").select("offense_code")
+    alerts = (
+        tokens.join(known, "offense_code", "left_anti")
+        .dropDuplicates(["offense_code", *KEY])
+        .groupBy("offense_code")
+        .agg(F.min(F.struct(*KEY)).alias("_first"), F.count(F.lit(1)).alias("listings"))
+        .select(
+            "offense_code",
+            F.col("_first.batch_id").alias("first_batch_id"),
+            F.col("_first.seq").alias("first_seq"),
+            "listings",
+        )
+    )
+    path = _latest_snapshot(spark, alerts, folder)
+    if path is None:
+        return spark.createDataFrame([], "offense_code string, first_batch_id bigint, first_seq bigint, listings bigint")
+    return spark.read.parquet(path)
+
+
+def stream_weekly_counts_late_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Weekly incidents per campus from the record stream, dropping listings that arrive too late.
+
+    A batch's watermark is the latest report time of all earlier batches minus
+    ``LATENESS_DAYS``; records reported before it are dropped and counted.
+    The running maximum is kept as state between micro-batches; numbers
+    already counted for a (campus, week) are remembered so a later listing of
+    the same number adds nothing.
+    """
+    folder = out or new_run_dir(spark, "stream_weekly_counts")
+    commits = EpochCommits(spark, f"{folder}/epochs")
+
+    def epoch(batch: DataFrame, epoch_id: int) -> None:
+        if commits.done(epoch_id):
+            return
+        path = commits.new_dir(epoch_id)
+        done = commits.paths()
+        prior_max = (
+            _union([spark.read.parquet(f"{p}/max_time.parquet") for p in done]).agg(F.max("max_t").alias("m")).first()["m"]
+            if done
+            else None
+        )
+        rows = batch.withColumn("t", report_time("reported_datetime")).where(F.col("t").isNotNull())
+        rows = rows.select("batch_id", "campus_id", "incident_number", "t")
+        per_batch = rows.groupBy("batch_id").agg(F.max("t").alias("bt"))
+        earlier = F.max("bt").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        prior = F.lit(prior_max).cast("timestamp_ntz") if prior_max is not None else F.lit(None).cast("timestamp_ntz")
+        marks = per_batch.select(
+            "batch_id",
+            (F.greatest(earlier, prior) - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")).alias("wm"),
+        )
+        # One row per batch in this micro-batch: small and bounded, broadcast.
+        tagged = rows.join(F.broadcast(marks), "batch_id").withColumn(
+            "late", F.coalesce(F.col("t") < F.col("wm"), F.lit(False))
+        ).withColumn("week", F.to_date(F.date_trunc("week", "t")))
+        kept = tagged.where(~F.col("late"))
+        seen_numbers = (
+            _union([spark.read.parquet(f"{p}/numbers.parquet") for p in done]) if done else None
+        )
+        numbers = kept.where(F.col("incident_number") != "").select("campus_id", "week", "incident_number").distinct()
+        if seen_numbers is not None:
+            numbers = numbers.join(seen_numbers, ["campus_id", "week", "incident_number"], "left_anti")
+        numbers.write.mode("errorifexists").parquet(f"{path}/numbers.parquet")
+        fresh = spark.read.parquet(f"{path}/numbers.parquet").groupBy("campus_id", "week").agg(F.count(F.lit(1)).alias("n"))
+        unnumbered = kept.where(F.col("incident_number") == "").groupBy("campus_id", "week").agg(F.count(F.lit(1)).alias("u"))
+        late = tagged.where("late").groupBy("campus_id", "week").agg(F.count(F.lit(1)).alias("l"))
+        counts = (
+            fresh.join(unnumbered, ["campus_id", "week"], "full")
+            .join(late, ["campus_id", "week"], "full")
+            .select(
+                "campus_id",
+                "week",
+                (F.coalesce("n", F.lit(0)) + F.coalesce("u", F.lit(0))).alias("incidents"),
+                F.coalesce("l", F.lit(0)).alias("late_dropped"),
+            )
+        )
+        counts.write.mode("errorifexists").parquet(f"{path}/counts.parquet")
+        rows.agg(F.max("t").alias("max_t")).write.mode("errorifexists").parquet(f"{path}/max_time.parquet")
+        commits.commit(epoch_id, path)
+
+    stream = _resolved_stream(spark, root).dropDuplicates(KEY)
+    _run(stream.writeStream.foreachBatch(epoch), f"{folder}/checkpoint")
+    done = commits.paths()
+    if not done:
+        return spark.createDataFrame([], "campus_id bigint, week date, incidents bigint, late_dropped bigint")
+    return (
+        _union([spark.read.parquet(f"{p}/counts.parquet") for p in done])
+        .groupBy("campus_id", "week")
+        .agg(F.sum("incidents").cast("long").alias("incidents"), F.sum("late_dropped").cast("long").alias("late_dropped"))
+        .select(F.col("campus_id").cast("long"), "week", "incidents", "late_dropped")
+    )
+

@@ -89,7 +89,7 @@ class CommitLog:
         path = f"{self.folder}/commits"
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).json(path)
+        return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
 
     def latest(self) -> dict | None:
         """The newest committed version as a dict, or None (reads a handful of rows)."""
