@@ -22,6 +22,7 @@ from blotter.operators.records import KEY, explode_offenses
 from blotter.operators.resolve import resolve_campus
 from blotter.plans.common import latest_scrape_text
 from blotter.plans.incremental import committed_warehouse
+from blotter.plans.sql_fragments import RECORDS_CTE, RESOLVE_CTE, report_ts, strip
 from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
 from blotter.sources.storage import new_run_dir, write_tables
 from blotter.sources.tables import read_table
@@ -315,3 +316,41 @@ def stream_weekly_counts_late_rows(spark: SparkSession, root: str, out: str | No
         .select(F.col("campus_id").cast("long"), "week", "incidents", "late_dropped")
     )
 
+
+
+# ---- DuckDB reference SQL (final results once the whole stream has arrived) --
+
+_RESOLVED = f"""{RECORDS_CTE}, {RESOLVE_CTE.format(campuses="campuses")},
+ok AS (SELECT * FROM res WHERE campus_id IS NOT NULL)"""
+
+CAMPUS_COUNTS_SQL = f"""WITH {_RESOLVED}
+SELECT campus_id, count(*) AS listings, count(DISTINCT nullif(incident_number, '')) AS numbers,
+       count(*) FILTER (WHERE incident_number = '') AS unnumbered
+FROM ok GROUP BY campus_id"""
+
+NEW_OFFENSE_ALERTS_SQL = f"""WITH {RECORDS_CTE},
+parts AS (
+  SELECT batch_id, seq, u.pos AS pos, {strip("u.part")} AS code
+  FROM recs, unnest(string_split(offenses, chr(10))) WITH ORDINALITY AS u(part, pos)
+),
+tokens AS (SELECT * FROM parts WHERE length(code) BETWEEN 1 AND 200 AND code NOT IN (SELECT offense_code FROM offense_types))
+SELECT code AS offense_code, arg_min(batch_id, (batch_id, seq, pos)) AS first_batch_id,
+       arg_min(seq, (batch_id, seq, pos)) AS first_seq, count(DISTINCT (batch_id, seq)) AS listings
+FROM tokens GROUP BY code"""
+
+WEEKLY_COUNTS_SQL = f"""WITH {_RESOLVED},
+t AS (SELECT batch_id, campus_id, incident_number, {report_ts("reported_datetime")} AS ts FROM ok),
+timed AS (SELECT * FROM t WHERE ts IS NOT NULL),
+b AS (SELECT batch_id, max(ts) AS bt FROM timed GROUP BY batch_id),
+w AS (
+  SELECT batch_id, max(bt) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL {LATENESS_DAYS} DAYS AS wm
+  FROM b
+),
+tagged AS (
+  SELECT timed.*, coalesce(ts < w.wm, false) AS late, CAST(date_trunc('week', ts) AS DATE) AS week
+  FROM timed JOIN w USING (batch_id)
+)
+SELECT campus_id, week,
+       count(DISTINCT nullif(incident_number, '')) FILTER (WHERE NOT late) + count(*) FILTER (WHERE NOT late AND incident_number = '') AS incidents,
+       count(*) FILTER (WHERE late) AS late_dropped
+FROM tagged GROUP BY campus_id, week"""
