@@ -10,6 +10,7 @@ from blotter.operators import records as R
 from blotter.operators.resolve import resolve_campus
 from blotter.plans.common import latest_scrape_text
 from blotter.plans.sql_fragments import INSERTED_CTE, LOADED_AT_SQL, RECORDS_CTE, RESOLVE_CTE, SEEDED_CTE, strip
+from blotter.sources.schemas import PROFILE_TABLES
 from blotter.sources.storage import CommitLog, new_run_dir, write_tables
 from blotter.sources.tables import read_table, read_warehouse
 
@@ -108,6 +109,8 @@ def run_load(spark: SparkSession, root: str, loaded_at: str | None = None, out:
     log = CommitLog(spark, f"{folder}/warehouse")
     version = log.version_dir(1)
     write_tables(result.tables.as_dict(), version)
+    # The small profile tables travel with each version, so a version is a complete input root.
+    write_tables({name: read_table(spark, root, name) for name in PROFILE_TABLES}, version)
     result.outcomes.write.mode("errorifexists").parquet(f"{version}/load_outcomes.parquet")
     log.commit(1, version, note="load")
     return result
