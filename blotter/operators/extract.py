@@ -129,9 +129,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Pages that failed or have no HTML get no blocks. Only the listing columns
     are read; the HTML is dropped inside the same task that parses it.
     """
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     cols = ["crawl_id", "campus", "campus_ord", "page", "fetched_at", "ok", "html"]
-    return pages.select(*cols).mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
+    pages = pages.select(*cols)
+    if not pages.isStreaming:
+        # Parsing is CPU-bound Python: a scan coarser than the cluster (a few big
+        # files) is spread out first. An archive of many files is parsed in place.
+        slots = spark.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() < slots:
+            pages = pages.repartition(slots)
+    return pages.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
 def distinct_parsed_pages(pages: DataFrame) -> DataFrame:

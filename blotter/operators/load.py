@@ -28,9 +28,8 @@ from blotter.functions.text import blank, null_if_blank
 from blotter.operators.ids import assign_ordered_ids, max_key
 from blotter.operators.joins import small
 from blotter.operators.records import KEY, distinct_offense_codes, split_occurred
-from blotter.operators.resolve import resolve_campus
+from blotter.operators.resolve import CampusLookup, resolve_campus
 from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
-from blotter.sources.storage import materialize
 from blotter.sources.tables import Warehouse
 
 CREATED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -51,7 +50,9 @@ def seed_campuses(campuses: DataFrame, codes: DataFrame) -> DataFrame:
     return campuses.select("campus_id", "campus_code", "campus_name").unionByName(added)
 
 
-def resolved_records(records: DataFrame, campuses: DataFrame, codes: DataFrame, numbered: bool | None) -> DataFrame:
+def resolved_records(
+    records: DataFrame, campuses: DataFrame | CampusLookup, codes: DataFrame | None, numbered: bool | None
+) -> DataFrame:
     """Records with campus_id, restricted to numbered (True), unnumbered (False) or all.
 
     Unnumbered and "all" rows are collapsed to one per (batch_id, seq); numbered
@@ -87,11 +88,17 @@ def not_stored(first: DataFrame, incidents: DataFrame) -> DataFrame:
     return first.join(stored, first["incident_number"] == stored["_stored"], "left_anti")
 
 
-def records_to_insert(records: DataFrame, wh: Warehouse, codes: DataFrame) -> DataFrame:
-    """Resolved records the load inserts: new first listings plus every unnumbered record."""
-    campuses = seed_campuses(wh.campuses, codes)
-    numbered = resolved_records(records, campuses, codes, numbered=True).where(F.col("campus_id").isNotNull())
-    unnumbered = resolved_records(records, campuses, codes, numbered=False).where(F.col("campus_id").isNotNull())
+def records_to_insert(
+    records: DataFrame, wh: Warehouse, codes: DataFrame, lookup: CampusLookup | None = None, seed: bool = True
+) -> DataFrame:
+    """Resolved records the load inserts: new first listings plus every unnumbered record.
+
+    Campuses are seeded from the code list first unless ``seed`` is False.
+    """
+    if lookup is None:
+        lookup = CampusLookup(seed_campuses(wh.campuses, codes) if seed else wh.campuses, codes)
+    numbered = resolved_records(records, lookup, None, numbered=True).where(F.col("campus_id").isNotNull())
+    unnumbered = resolved_records(records, lookup, None, numbered=False).where(F.col("campus_id").isNotNull())
     return not_stored(first_listing(numbered), wh.incidents).unionByName(unnumbered)
 
 
@@ -155,7 +162,9 @@ class LoadResult:
     outcomes: DataFrame
 
 
-def load_outcomes(records: DataFrame, campuses: DataFrame, codes: DataFrame, inserted: DataFrame) -> DataFrame:
+def load_outcomes(
+    records: DataFrame, campuses: DataFrame | CampusLookup, codes: DataFrame | None, inserted: DataFrame
+) -> DataFrame:
     """Per batch: records, inserted, unresolved, duplicate and skipped (= unresolved + duplicate)."""
     narrow = records.select(*KEY, "campus", "campus_code").dropDuplicates(KEY)
     narrow = narrow.select(*KEY, blank("campus").alias("campus"), blank("campus_code").alias("campus_code"))
@@ -191,15 +200,17 @@ def load_batch(
     recomputed); the returned tables are lazy and can be written as a version.
     """
     campuses = seed_campuses(wh.campuses, codes)
-    inserting = records_to_insert(records, wh, codes)
+    lookup = CampusLookup(campuses, codes)
+    inserting = records_to_insert(records, wh, codes, lookup)
     staged = assign_ordered_ids(inserting, KEY, "id", max_key(wh.incidents, "id"), f"{scratch}/staged")
     created_at = format_loaded_at(loaded_at)
     new_incidents = incident_rows(staged, created_at)
     tokens = offense_tokens(staged)
-    added_types = materialize(new_offense_types(tokens, wh.offense_types, f"{scratch}/types_ids"), f"{scratch}/types")
+    # New types come from rows written once by the id step, so they are stable across reuse.
+    added_types = new_offense_types(tokens, wh.offense_types, f"{scratch}/types_ids")
     all_types = wh.offense_types.select(*SCHEMAS["offense_types"].names).unionByName(added_types)
     links = link_rows(tokens, all_types)
-    outcomes = load_outcomes(records, campuses, codes, staged.select("batch_id"))
+    outcomes = load_outcomes(records, lookup, None, staged.select("batch_id"))
     tables = Warehouse(
         campuses=campuses,
         incidents=wh.incidents.select(*SCHEMAS["incidents"].names).unionByName(new_incidents),

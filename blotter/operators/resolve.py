@@ -20,19 +20,28 @@ def default_code_by_name(codes: DataFrame) -> DataFrame:
     return codes.groupBy("campus_name").agg(F.max_by("campus_code", "ordinal").alias("default_code"))
 
 
-def resolve_campus(records: DataFrame, campuses: DataFrame, codes: DataFrame) -> DataFrame:
+class CampusLookup:
+    """The two campus lookups (code -> id, label -> id), size-checked once and reused."""
+
+    def __init__(self, campuses: DataFrame, codes: DataFrame):
+        ids = small(campuses.select("campus_id", "campus_code"))
+        self.by_code = ids.select(F.col("campus_code").alias("_code"), F.col("campus_id").alias("_by_code"))
+        self.by_label = small(
+            default_code_by_name(codes)
+            .join(ids, F.col("default_code") == F.col("campus_code"))
+            .select(F.col("campus_name").alias("_label"), F.col("campus_id").alias("_by_label"))
+        )
+
+
+def resolve_campus(records: DataFrame, campuses: DataFrame | CampusLookup, codes: DataFrame | None = None) -> DataFrame:
     """Add ``campus_id`` and ``method`` ('code', 'label' or 'none').
 
     Expects '' instead of null in ``campus`` and ``campus_code``. Both lookups
-    are joins against dimension tables, broadcast after a size check.
+    are joins against dimension tables, broadcast after a size check. Pass a
+    ``CampusLookup`` to reuse the checked lookups across several resolutions.
     """
-    ids = small(campuses.select("campus_id", "campus_code"))
-    by_code = ids.select(F.col("campus_code").alias("_code"), F.col("campus_id").alias("_by_code"))
-    by_label = small(
-        default_code_by_name(codes)
-        .join(ids, F.col("default_code") == F.col("campus_code"))
-        .select(F.col("campus_name").alias("_label"), F.col("campus_id").alias("_by_label"))
-    )
+    lookup = campuses if isinstance(campuses, CampusLookup) else CampusLookup(campuses, codes)
+    by_code, by_label = lookup.by_code, lookup.by_label
     out = (
         records.join(by_code, F.col("campus_code") == F.col("_code"), "left")
         .join(by_label, F.col("campus") == F.col("_label"), "left")

@@ -10,28 +10,15 @@ reader ever opens, and a restart continues after the last committed batch.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import load as L
 from blotter.plans.common import latest_scrape_text
-from blotter.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
-from blotter.sources.storage import CommitLog, new_run_dir, write_tables
-from blotter.sources.tables import Warehouse, read_table, read_warehouse
-
-
-def committed_warehouse(spark: SparkSession, root: str, log: CommitLog) -> Warehouse:
-    """Base tables plus every committed delta."""
-    base = read_warehouse(spark, root).as_dict()
-    paths = [r["path"] for r in log.commits().orderBy("version").select("path").collect()]
-    tables = {}
-    for name in WAREHOUSE_TABLES:
-        parts = [base[name].select(*SCHEMAS[name].names)]
-        parts += [spark.read.schema(SCHEMAS[name]).parquet(f"{p}/{name}.parquet") for p in paths]
-        tables[name] = reduce(DataFrame.unionByName, parts)
-    return Warehouse(**tables)
+from blotter.sources.schemas import SCHEMAS
+from blotter.sources.storage import CommitLog, new_run_dir
+from blotter.sources.tables import read_table
+from blotter.sources.versions import append_delta, committed_paths, committed_warehouse
 
 
 def pending_batches(spark: SparkSession, records: DataFrame, log: CommitLog) -> list[int]:
@@ -52,24 +39,11 @@ def apply_batch(
     With ``commit=False`` the delta is written but not committed, which is
     what a stop between writing and committing leaves behind.
     """
-    wh = committed_warehouse(spark, root, log)
+    before = committed_warehouse(spark, root, log)
     batch = records.where(F.col("batch_id") == F.lit(batch_id))
-    latest = log.latest()
-    version = (latest["version"] if latest else 0) + 1
-    path = log.version_dir(version)
-    result = L.load_batch(batch, wh, codes, latest_scrape_text(spark, batch), f"{path}/work")
-    seeded = result.tables.campuses.join(wh.campuses.select("campus_id"), "campus_id", "left_anti")
-    delta = {
-        "campuses": seeded,
-        "incidents": result.inserted_incidents,
-        "offense_types": result.new_offense_types,
-        "incident_offenses": result.new_links,
-    }
-    write_tables(delta, path)
-    result.outcomes.write.mode("errorifexists").parquet(f"{path}/load_outcomes.parquet")
-    if commit:
-        log.commit(version, path, last_batch_id=batch_id, note="batch")
-    return path
+    scratch = new_run_dir(spark, "incremental_work")
+    result = L.load_batch(batch, before, codes, latest_scrape_text(spark, batch), scratch)
+    return append_delta(spark, log, before, result, last_batch_id=batch_id, note="batch", commit=commit)
 
 
 def run_incremental(spark: SparkSession, root: str, folder: str, max_batches: int | None = None) -> CommitLog:
@@ -86,7 +60,7 @@ def run_incremental(spark: SparkSession, root: str, folder: str, max_batches: in
 
 
 def inserted_incidents(spark: SparkSession, log: CommitLog) -> DataFrame:
-    paths = [r["path"] for r in log.commits().orderBy("version").select("path").collect()]
+    paths = committed_paths(log)
     if not paths:
         return spark.createDataFrame([], SCHEMAS["incidents"])
     return spark.read.schema(SCHEMAS["incidents"]).parquet(*[f"{p}/incidents.parquet" for p in paths])

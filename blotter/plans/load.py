@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators import load as L
 from blotter.operators import records as R
-from blotter.operators.resolve import resolve_campus
+from blotter.operators.resolve import CampusLookup, resolve_campus
 from blotter.plans.common import latest_scrape_text
 from blotter.plans.sql_fragments import INSERTED_CTE, LOADED_AT_SQL, RECORDS_CTE, RESOLVE_CTE, SEEDED_CTE, strip
-from blotter.sources.schemas import PROFILE_TABLES
-from blotter.sources.storage import CommitLog, new_run_dir, write_tables
+from blotter.sources.storage import CommitLog, new_run_dir
+from blotter.sources.versions import append_delta, committed_warehouse
 from blotter.sources.tables import read_table, read_warehouse
 
 
@@ -81,11 +81,10 @@ def seed_campuses(spark: SparkSession, root: str) -> DataFrame:
 
 def first_per_number(spark: SparkSession, root: str) -> DataFrame:
     """First listing per incident number over all batches, plus every unnumbered record."""
-    campuses = seed_campuses(spark, root)
-    codes = read_table(spark, root, "campus_codes")
+    lookup = CampusLookup(read_table(spark, root, "campuses"), read_table(spark, root, "campus_codes"))
     recs = _records(spark, root)
-    numbered = L.resolved_records(recs, campuses, codes, numbered=True).where(F.col("campus_id").isNotNull())
-    unnumbered = L.resolved_records(recs, campuses, codes, numbered=False).where(F.col("campus_id").isNotNull())
+    numbered = L.resolved_records(recs, lookup, None, numbered=True).where(F.col("campus_id").isNotNull())
+    unnumbered = L.resolved_records(recs, lookup, None, numbered=False).where(F.col("campus_id").isNotNull())
     return (
         L.first_listing(numbered)
         .unionByName(unnumbered)
@@ -96,23 +95,24 @@ def first_per_number(spark: SparkSession, root: str) -> DataFrame:
 def new_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Resolved first listings whose number is not stored yet, plus unnumbered records."""
     wh = read_warehouse(spark, root)
-    rows = L.records_to_insert(_records(spark, root), wh, read_table(spark, root, "campus_codes"))
+    rows = L.records_to_insert(_records(spark, root), wh, read_table(spark, root, "campus_codes"), seed=False)
     return rows.select("batch_id", "seq", "incident_number", F.col("campus_id").cast("long"))
 
 
 def run_load(spark: SparkSession, root: str, loaded_at: str | None = None, out: str | None = None) -> L.LoadResult:
-    """Load every record batch on top of the warehouse under ``root`` and commit a new version."""
+    """Load every record batch on top of the warehouse under ``root`` and commit the rows it adds.
+
+    The new version is the base tables plus this load's delta under
+    ``<out>/warehouse`` (see ``blotter.sources.versions``); nothing already
+    stored is rewritten.
+    """
     records = _records(spark, root)
     folder = out or new_run_dir(spark, "load")
     stamp = loaded_at or latest_scrape_text(spark, records)
-    result = L.load_batch(records, read_warehouse(spark, root), read_table(spark, root, "campus_codes"), stamp, f"{folder}/work")
     log = CommitLog(spark, f"{folder}/warehouse")
-    version = log.version_dir(1)
-    write_tables(result.tables.as_dict(), version)
-    # The small profile tables travel with each version, so a version is a complete input root.
-    write_tables({name: read_table(spark, root, name) for name in PROFILE_TABLES}, version)
-    result.outcomes.write.mode("errorifexists").parquet(f"{version}/load_outcomes.parquet")
-    log.commit(1, version, note="load")
+    before = committed_warehouse(spark, root, log)
+    result = L.load_batch(records, before, read_table(spark, root, "campus_codes"), stamp, f"{folder}/work")
+    append_delta(spark, log, before, result)
     return result
 
 
@@ -126,8 +126,9 @@ def load_outcomes(spark: SparkSession, root: str) -> DataFrame:
     wh = read_warehouse(spark, root)
     codes = read_table(spark, root, "campus_codes")
     records = _records(spark, root)
-    inserting = L.records_to_insert(records, wh, codes)
-    return L.load_outcomes(records, L.seed_campuses(wh.campuses, codes), codes, inserting.select("batch_id"))
+    lookup = CampusLookup(L.seed_campuses(wh.campuses, codes), codes)
+    inserting = L.records_to_insert(records, wh, codes, lookup)
+    return L.load_outcomes(records, lookup, None, inserting.select("batch_id"))
 
 
 def upsert_offense_types(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ from blotter.operators import reports as O
 from blotter.plans.collect import collected_records
 from blotter.plans.common import latest_scrape_text
 from blotter.sources import sinks
-from blotter.sources.storage import CommitLog, materialize, new_run_dir, write_tables
+from blotter.sources.storage import CommitLog, materialize, new_run_dir
+from blotter.sources.versions import append_delta, committed_warehouse
 from blotter.sources.tables import read_table, read_warehouse
 
 
@@ -30,16 +31,14 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: dt.date | None = No
     sinks.write_records_json(records, f"{out}/records.json")
 
     stamp = loaded_at or _pages_time(spark, pages)
-    loaded = L.load_batch(records, read_warehouse(spark, root), codes, stamp, f"{out}/load_work")
     log = CommitLog(spark, f"{out}/warehouse")
-    loaded_path = log.version_dir(1)
-    write_tables(loaded.tables.as_dict(), loaded_path)
-    loaded.outcomes.write.mode("errorifexists").parquet(f"{loaded_path}/load_outcomes.parquet")
-    log.commit(1, loaded_path, note="load")
+    before = read_warehouse(spark, root)
+    loaded = L.load_batch(records, before, codes, stamp, f"{out}/load_work")
+    loaded_path = append_delta(spark, log, before, loaded)
 
-    # Cleanup reads the loaded version plus the alias map from the inputs.
+    # Cleanup works on the committed warehouse plus the alias map from the inputs.
     aliases = read_table(spark, root, "code_aliases")
-    wh = read_warehouse(spark, loaded_path)
+    wh = committed_warehouse(spark, root, log)
     sinks.snapshot(spark, {**wh.as_dict(), "log_records": records}, f"{out}/snapshot")
     sinks.export_csv(spark, wh.as_dict(), f"{out}/raw_csv", suffix="_raw")
     cleaned = {
@@ -48,9 +47,7 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: dt.date | None = No
         "offense_types": wh.offense_types,
         "incident_offenses": wh.incident_offenses,
     }
-    clean_path = log.version_dir(2)
-    write_tables(cleaned, clean_path)
-    log.commit(2, clean_path, note="cleanup")
+    clean_path = sinks.publish(spark, cleaned, f"{out}/cleaned", note="cleanup")
     clean = read_warehouse(spark, clean_path)
     sinks.export_csv(spark, clean.as_dict(), f"{out}/csv")
     sinks.publish(spark, clean.as_dict(), f"{out}/published")

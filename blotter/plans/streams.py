@@ -21,11 +21,11 @@ from blotter.operators import pages as P
 from blotter.operators.records import KEY, explode_offenses
 from blotter.operators.resolve import resolve_campus
 from blotter.plans.common import latest_scrape_text
-from blotter.plans.incremental import committed_warehouse
 from blotter.plans.sql_fragments import RECORDS_CTE, RESOLVE_CTE, report_ts, strip
 from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
 from blotter.sources.storage import new_run_dir, write_tables
 from blotter.sources.tables import read_table
+from blotter.sources.versions import committed_warehouse
 from blotter.streaming.sources import EpochCommits, read_stream
 
 # Late-listing allowance of the weekly counts, in days.
@@ -59,10 +59,10 @@ def stream_load_records(spark: SparkSession, root: str, out: str | None = None)
     def load_epoch(batch: DataFrame, epoch_id: int) -> None:
         if commits.done(epoch_id):
             return
-        wh = committed_warehouse(spark, root, commits.log)
+        before = committed_warehouse(spark, root, commits.log)
         path = commits.new_dir(epoch_id)
-        result = L.load_batch(batch, wh, codes, latest_scrape_text(spark, batch), f"{path}/work")
-        seeded = result.tables.campuses.join(wh.campuses.select("campus_id"), "campus_id", "left_anti")
+        result = L.load_batch(batch, before, codes, latest_scrape_text(spark, batch), f"{path}/work")
+        seeded = result.tables.campuses.join(before.campuses.select("campus_id"), "campus_id", "left_anti")
         write_tables(
             {
                 "campuses": seeded,

@@ -57,3 +57,12 @@ def write_root(spark: SparkSession, root: str, **tables) -> str:
     for name, rows in defaults.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
     return root
+
+
+def flatten(spark: SparkSession, tables, profile_root: str, out: str) -> str:
+    """Write a warehouse view plus the profile tables of ``profile_root`` as a plain root."""
+    for name, df in tables.as_dict().items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    for name in ["campus_catalogue", "campus_codes", "code_aliases", "log_records", "log_pages"]:
+        spark.read.parquet(f"{profile_root}/{name}.parquet").write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators import cleanup as C
 from blotter.plans import cleanup, load, reports
 from blotter.sources.tables import read_warehouse
-from tests.builders import RECORDS, write_root
+from tests.builders import RECORDS, flatten, write_root
 
 
 @pytest.fixture(scope="module")
@@ -20,13 +20,8 @@ def root(spark, tmp_path_factory):
 def first_load(spark, root, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("load1"))
     result = load.run_load(spark, root, loaded_at="2025-01-06 00:00:00", out=out)
-    return result, f"{result_path(spark, out)}"
-
-
-def result_path(spark, out):
-    from blotter.sources.storage import CommitLog
-
-    return CommitLog(spark, f"{out}/warehouse").latest()["path"]
+    flat = flatten(spark, result.tables, root, str(tmp_path_factory.mktemp("loaded")))
+    return result, flat
 
 
 def test_inserted_rows(first_load):
