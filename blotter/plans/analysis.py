@@ -28,11 +28,6 @@ def _camp(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- filters -------------------------------------------------------------
 
-# Default range of the stored-incident date filter job.
-DEFAULT_RANGE = (dt.date(2022, 1, 1), dt.date(2023, 12, 31))
-
-# Default free-text campus choice of the campus selection job.
-DEFAULT_CAMPUS_TEXT = "mar"
 
 
 def records_in_window(spark: SparkSession, root: str, as_of: dt.date | None = None, days: int = FL.DEFAULT_DAYS) -> DataFrame:
@@ -43,15 +38,13 @@ def records_in_window(spark: SparkSession, root: str, as_of: dt.date | None = No
     return FL.last_n_days(recs, when, days).select("batch_id", "seq", "reported_date")
 
 
-def reported_between(
-    spark: SparkSession, root: str, start: dt.date | None = DEFAULT_RANGE[0], end: dt.date | None = DEFAULT_RANGE[1]
-) -> DataFrame:
-    """Stored incidents reported in the inclusive date range."""
+def reported_between(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Stored incidents reported in the inclusive date range (no bound: every incident)."""
     return FL.reported_between(_inc(spark, root).select("id", "reported_datetime"), start, end).select("id", "reported_date")
 
 
-def select_campus(spark: SparkSession, root: str, text: str | None = DEFAULT_CAMPUS_TEXT) -> DataFrame:
-    """Incidents of the campus a free-text choice names, aliases included."""
+def select_campus(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
+    """Incidents of the campus a free-text choice names, aliases included (no text: every campus)."""
     return FL.select_campus_incidents(
         _inc(spark, root),
         _camp(spark, root),
@@ -165,20 +158,40 @@ _TIMED = f"""timed AS (
 ),
 t AS (SELECT * FROM timed WHERE ts IS NOT NULL)"""
 
-REPORTED_BETWEEN_SQL = f"""WITH d AS (SELECT id, CAST({report_ts("reported_datetime")} AS DATE) AS reported_date FROM incidents)
-SELECT id, reported_date FROM d
-WHERE reported_date >= DATE '{DEFAULT_RANGE[0]}' AND reported_date <= DATE '{DEFAULT_RANGE[1]}'"""
+def reported_between_sql(start: dt.date | None = None, end: dt.date | None = None) -> str:
+    """Reference SQL of ``reported_between`` for the given bounds."""
+    bounds = ["true"]
+    if start is not None:
+        bounds.append(f"reported_date >= DATE '{start}'")
+    if end is not None:
+        bounds.append(f"reported_date <= DATE '{end}'")
+    return (
+        f"WITH d AS (SELECT id, CAST({report_ts('reported_datetime')} AS DATE) AS reported_date FROM incidents) "
+        f"SELECT id, reported_date FROM d WHERE {' AND '.join(bounds)}"
+    )
+
 
-SELECTED_CAMPUS_INCIDENTS_SQL = f"""WITH chosen AS (
-  SELECT campus_name FROM campus_catalogue WHERE contains(lower(campus_name), lower('{DEFAULT_CAMPUS_TEXT}'))
-  ORDER BY ordinal LIMIT 1
-),
+def selected_campus_sql(text: str | None = None) -> str:
+    """Reference SQL of ``select_campus`` for the given text."""
+    if text:
+        chosen = (
+            "SELECT campus_name FROM campus_catalogue "
+            f"WHERE contains(lower(campus_name), lower('{text.replace(chr(39), chr(39) * 2)}')) ORDER BY ordinal LIMIT 1"
+        )
+    else:
+        chosen = "SELECT campus_name FROM campus_catalogue"
+    return f"""WITH chosen AS ({chosen}),
 ids AS (
   SELECT DISTINCT c.campus_id, k.campus_name FROM campus_codes k JOIN chosen USING (campus_name)
   JOIN campuses c ON c.campus_code = k.campus_code
 )
 SELECT i.id, ids.campus_name FROM incidents i JOIN ids ON ids.campus_id = i.campus_id"""
 
+
+REPORTED_BETWEEN_SQL = reported_between_sql()
+
+SELECTED_CAMPUS_INCIDENTS_SQL = selected_campus_sql()
+
 LOCATIONS_SQL = f"""WITH p AS (
   SELECT campus_id, {strip("location")} AS location, min(id) AS first_incident_id, count(*) AS incidents
   FROM incidents WHERE campus_id IS NOT NULL AND location IS NOT NULL AND {strip("location")} <> ''
@@ -289,3 +302,9 @@ k AS (
 )
 SELECT class, count(*) AS records, count(DISTINCT incident_number) AS distinct_numbers, min(incident_number) AS example
 FROM k GROUP BY class"""
+
+RECORDS_IN_WINDOW_SQL = f"""WITH {RECORDS_CTE},
+as_of_day AS (SELECT CAST(max(scraped_at) AT TIME ZONE 'UTC' AS DATE) AS d FROM log_records),
+r AS (SELECT batch_id, seq, CAST({report_ts("reported_datetime")} AS DATE) AS reported_date FROM recs)
+SELECT batch_id, seq, reported_date FROM r, as_of_day
+WHERE reported_date BETWEEN as_of_day.d - INTERVAL {FL.DEFAULT_DAYS} DAYS AND as_of_day.d"""

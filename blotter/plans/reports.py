@@ -133,3 +133,16 @@ FROM t ORDER BY ts DESC NULLS LAST, id LIMIT 5"""
 SUMMARY_COUNTS_SQL = """SELECT (SELECT count(*) FROM incidents) AS total_incidents,
        (SELECT count(*) FROM offense_types) AS offense_types,
        (SELECT count(DISTINCT campus_id) FROM incidents) AS campuses_with_data"""
+
+SUMMARY_REPORT_SQL = f"""WITH {_FULL}, {_BY_CAMPUS}, {_FREQ},
+counts AS ({SUMMARY_COUNTS_SQL}),
+top_c AS ({TOP_CAMPUSES_SQL.replace("WITH " + _BY_CAMPUS, "")}),
+top_o AS ({TOP_OFFENSES_SQL.replace("WITH " + _FREQ, "")}),
+recent AS ({RECENT_INCIDENTS_SQL.replace("WITH " + _FULL, "")})
+SELECT 'count' AS section, CAST(NULL AS INTEGER) AS rank, 'total_incidents' AS item, total_incidents AS value, CAST(NULL AS VARCHAR) AS detail FROM counts
+UNION ALL SELECT 'count', NULL, 'offense_types', offense_types, NULL FROM counts
+UNION ALL SELECT 'count', NULL, 'campuses_with_data', campuses_with_data, NULL FROM counts
+UNION ALL SELECT 'campus', rank, campus_name, total_incidents, latest FROM top_c WHERE (SELECT total_incidents FROM counts) > 0
+UNION ALL SELECT 'offense', rank, offense_code, frequency, NULL FROM top_o WHERE (SELECT total_incidents FROM counts) > 0
+UNION ALL SELECT 'recent', rank, incident_number, NULL, concat_ws(' - ', campus, nature, reported_datetime) FROM recent
+  WHERE (SELECT total_incidents FROM counts) > 0"""

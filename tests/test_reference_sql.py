@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from blotter.plans import analysis, cleanup, load, reports
@@ -57,6 +59,8 @@ CASES = {
     "late_listings_by_batch": (analysis.late_listings_by_batch, analysis.LATE_LISTINGS_SQL),
     "alias_code_usage": (analysis.alias_code_usage, analysis.ALIAS_CODE_USAGE_SQL),
     "incident_number_anomalies": (analysis.incident_number_anomalies, analysis.NUMBER_ANOMALIES_SQL),
+    "records_in_window": (analysis.records_in_window, analysis.RECORDS_IN_WINDOW_SQL),
+    "warehouse_summary_report": (reports.warehouse_summary_report, reports.SUMMARY_REPORT_SQL),
 }
 
 
@@ -66,3 +70,18 @@ def test_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     root = table_root(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize(
+    "start,end",
+    [(dt.date(2022, 1, 1), dt.date(2023, 12, 31)), (dt.date(2023, 6, 1), None), (None, dt.date(2021, 3, 31))],
+)
+def test_reported_between_bounds(spark, start, end):
+    root = table_root("sf0.01")
+    assert_same_rows(analysis.reported_between(spark, root, start, end), duck(root), analysis.reported_between_sql(start, end))
+
+
+@pytest.mark.parametrize("text", ["mar", "GLEN", "lake", "Marlow Ctr", "zzz"])
+def test_select_campus_text(spark, text):
+    root = table_root("odd")
+    assert_same_rows(analysis.select_campus(spark, root, text), duck(root), analysis.selected_campus_sql(text))
