@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import load as L
+from blotter.functions.clock import utc_text
 from blotter.plans.common import latest_scrape_text
 from blotter.sources.schemas import SCHEMAS
 from blotter.sources.storage import CommitLog, new_run_dir
@@ -31,8 +32,21 @@ def pending_batches(spark: SparkSession, records: DataFrame, log: CommitLog) ->
     return [r[0] for r in ids.orderBy("batch_id").collect()]
 
 
+def batch_load_times(spark: SparkSession, records: DataFrame) -> dict[int, str]:
+    """Largest scraped_at per batch as UTC text, one small aggregate for all batches."""
+    rows = records.groupBy("batch_id").agg(utc_text(spark, F.max("scraped_at")).alias("t")).collect()
+    return {r["batch_id"]: r["t"] for r in rows}
+
+
 def apply_batch(
-    spark: SparkSession, root: str, records: DataFrame, codes: DataFrame, log: CommitLog, batch_id: int, commit: bool = True
+    spark: SparkSession,
+    root: str,
+    records: DataFrame,
+    codes: DataFrame,
+    log: CommitLog,
+    batch_id: int,
+    commit: bool = True,
+    loaded_at: str | None = None,
 ) -> str:
     """Load one batch on top of the committed warehouse and commit its delta.
 
@@ -42,7 +56,7 @@ def apply_batch(
     before = committed_warehouse(spark, root, log)
     batch = records.where(F.col("batch_id") == F.lit(batch_id))
     scratch = new_run_dir(spark, "incremental_work")
-    result = L.load_batch(batch, before, codes, latest_scrape_text(spark, batch), scratch)
+    result = L.load_batch(batch, before, codes, loaded_at or latest_scrape_text(spark, batch), scratch)
     return append_delta(spark, log, before, result, last_batch_id=batch_id, note="batch", commit=commit)
 
 
@@ -54,8 +68,9 @@ def run_incremental(spark: SparkSession, root: str, folder: str, max_batches: in
     todo = pending_batches(spark, records, log)
     if max_batches is not None:
         todo = todo[:max_batches]
+    stamps = batch_load_times(spark, records) if todo else {}
     for batch_id in todo:
-        apply_batch(spark, root, records, codes, log, batch_id)
+        apply_batch(spark, root, records, codes, log, batch_id, loaded_at=stamps[batch_id])
     return log
 
 

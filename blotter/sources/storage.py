@@ -81,6 +81,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._records: list[dict] | None = None
 
     def version_dir(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -91,14 +92,26 @@ class CommitLog:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
 
+    def records(self) -> list[dict]:
+        """All commit records in version order (one small read, then kept in memory).
+
+        One writer owns a log at a time, so records it appends are tracked
+        without reading the log again.
+        """
+        if self._records is None:
+            rows = self.commits().orderBy("version").collect()
+            self._records = [r.asDict() for r in rows]
+        return self._records
+
     def latest(self) -> dict | None:
-        """The newest committed version as a dict, or None (reads a handful of rows)."""
-        row = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        """The newest committed version as a dict, or None."""
+        recs = self.records()
+        return recs[-1] if recs else None
 
     def commit(self, version: int, path: str, last_batch_id: int | None = None, note: str | None = None) -> None:
         record = self.spark.createDataFrame([(version, path, last_batch_id, note)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{version:08d}")
+        self.records().append({"version": version, "path": path, "last_batch_id": last_batch_id, "note": note})
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -18,7 +18,7 @@ from blotter.sources.tables import Warehouse, read_warehouse
 
 
 def committed_paths(log: CommitLog) -> list[str]:
-    return [r["path"] for r in log.commits().orderBy("version").select("path").collect()]
+    return [r["path"] for r in log.records()]
 
 
 def committed_warehouse(spark: SparkSession, root: str, log: CommitLog) -> Warehouse:

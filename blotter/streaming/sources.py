@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.schemas import SCHEMAS
-from blotter.sources.storage import CommitLog, path_exists
+from blotter.sources.storage import CommitLog
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ class EpochCommits:
         self.spark = spark
 
     def done(self, epoch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.log.folder}/commits/{epoch_id + 1:08d}")
+        return any(r["version"] == epoch_id + 1 for r in self.log.records())
 
     def new_dir(self, epoch_id: int) -> str:
         return self.log.version_dir(epoch_id + 1)
@@ -47,4 +47,4 @@ class EpochCommits:
         self.log.commit(epoch_id + 1, path, last_batch_id=last_batch_id, note=f"epoch {epoch_id}")
 
     def paths(self) -> list[str]:
-        return [r["path"] for r in self.log.commits().orderBy("version").select("path").collect()]
+        return [r["path"] for r in self.log.records()]
