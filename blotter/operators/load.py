@@ -34,6 +34,9 @@ from blotter.sources.tables import Warehouse
 
 CREATED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Column naming the batch (load step) an output row belongs to in a multi-step load.
+STEP = "step_batch"
+
 
 def seed_campuses(campuses: DataFrame, codes: DataFrame) -> DataFrame:
     """The campus table plus every listed code it lacks, with ids after the largest.
@@ -114,6 +117,7 @@ def incident_rows(staged: DataFrame, created_at: Column) -> DataFrame:
         "nature_of_incident",
         "location",
         created_at.alias("created_at"),
+        F.col("batch_id").alias(STEP),
     )
 
 
@@ -125,7 +129,10 @@ def offense_tokens(staged: DataFrame) -> DataFrame:
 
 
 def new_offense_types(tokens: DataFrame, offense_types: DataFrame, scratch: str) -> DataFrame:
-    """Codes the type table lacks, numbered after its largest id in first-seen order."""
+    """Codes the type table lacks, numbered after its largest id in first-seen order.
+
+    Each new code keeps the batch that first carried it as ``STEP``.
+    """
     first_seen = tokens.groupBy("offense_code").agg(F.min(F.struct(*KEY, "pos")).alias("_first"))
     unseen = first_seen.join(offense_types.select("offense_code"), "offense_code", "left_anti").select(
         "offense_code",
@@ -134,13 +141,29 @@ def new_offense_types(tokens: DataFrame, offense_types: DataFrame, scratch: str)
         F.col("_first.pos").alias("_p"),
     )
     numbered = assign_ordered_ids(unseen, ["_b", "_s", "_p"], "offense_id", max_key(offense_types, "offense_id"), scratch)
-    return numbered.select("offense_id", "offense_code", F.lit(None).cast("string").alias("description"))
+    return numbered.select(
+        "offense_id", "offense_code", F.lit(None).cast("string").alias("description"), F.col("_b").alias(STEP)
+    )
 
 
 def link_rows(tokens: DataFrame, all_types: DataFrame) -> DataFrame:
-    """(incident_id, offense_id) pairs; codes are distinct per incident already."""
+    """(incident_id, offense_id, STEP) rows; codes are distinct per incident already."""
     types = small(all_types.select("offense_id", "offense_code"))
-    return tokens.join(types, "offense_code").select(F.col("id").alias("incident_id"), "offense_id").distinct()
+    return (
+        tokens.join(types, "offense_code")
+        .select(F.col("id").alias("incident_id"), "offense_id", F.col("batch_id").alias(STEP))
+        .distinct()
+    )
+
+
+def batch_load_times(records: DataFrame, tz: str) -> DataFrame:
+    """(batch_id, created_at): the largest scraped_at of each batch as UTC text.
+
+    One partial aggregate; the result has one row per batch.
+    """
+    return records.groupBy("batch_id").agg(
+        F.date_format(F.to_utc_timestamp(F.max("scraped_at"), tz), CREATED_AT_FORMAT).alias("created_at")
+    )
 
 
 def format_loaded_at(loaded_at: str | datetime | Column) -> Column:
@@ -199,22 +222,68 @@ def load_batch(
     Inserted rows are written once under ``scratch`` (ids must not change when
     recomputed); the returned tables are lazy and can be written as a version.
     """
+    steps = plan_load(records, wh, codes, format_loaded_at(loaded_at), scratch)
+    return LoadResult(
+        Warehouse(
+            campuses=steps.tables.campuses,
+            incidents=steps.tables.incidents.drop(STEP),
+            offense_types=steps.tables.offense_types.drop(STEP),
+            incident_offenses=steps.tables.incident_offenses.drop(STEP),
+        ),
+        steps.inserted_incidents.drop(STEP),
+        steps.new_offense_types.drop(STEP),
+        steps.new_links.drop(STEP),
+        steps.outcomes,
+    )
+
+
+def load_steps(records: DataFrame, wh: Warehouse, codes: DataFrame, stamps: DataFrame, scratch: str) -> LoadResult:
+    """Plan batch-by-batch loads of ``records`` as one job.
+
+    Applying batches one at a time in ascending ``batch_id`` order, each on the
+    tables the previous one left, adds exactly the rows one load over all of
+    them adds: the first listing wins in (batch_id, seq) order either way, ids
+    and new offense ids continue in that order, and unnumbered records are
+    inserted per batch. Only ``created_at`` differs, and it comes from
+    ``stamps`` (batch_id, created_at). Every added row carries the batch that
+    added it in column ``STEP`` (campuses seeded by the first batch carry null),
+    so the caller can commit one version per batch from a single pass instead
+    of re-planning a load, and re-reading every earlier delta, per batch.
+    """
+    return plan_load(records, wh, codes, F.col("_stamp"), scratch, stamps.withColumnRenamed("created_at", "_stamp"))
+
+
+def plan_load(
+    records: DataFrame,
+    wh: Warehouse,
+    codes: DataFrame,
+    created_at: Column,
+    scratch: str,
+    stamps: DataFrame | None = None,
+) -> LoadResult:
+    """The load plan with every added incident, type and link tagged by its batch in ``STEP``.
+
+    ``stamps`` (batch_id plus the columns ``created_at`` reads) is joined to
+    the inserted rows only, after a size check.
+    """
     campuses = seed_campuses(wh.campuses, codes)
     lookup = CampusLookup(campuses, codes)
     inserting = records_to_insert(records, wh, codes, lookup)
+    if stamps is not None:
+        inserting = inserting.join(small(stamps), "batch_id", "left")
     staged = assign_ordered_ids(inserting, KEY, "id", max_key(wh.incidents, "id"), f"{scratch}/staged")
-    created_at = format_loaded_at(loaded_at)
     new_incidents = incident_rows(staged, created_at)
     tokens = offense_tokens(staged)
     # New types come from rows written once by the id step, so they are stable across reuse.
     added_types = new_offense_types(tokens, wh.offense_types, f"{scratch}/types_ids")
-    all_types = wh.offense_types.select(*SCHEMAS["offense_types"].names).unionByName(added_types)
+    all_types = wh.offense_types.select(*SCHEMAS["offense_types"].names).unionByName(added_types.drop(STEP))
     links = link_rows(tokens, all_types)
     outcomes = load_outcomes(records, lookup, None, staged.select("batch_id"))
+    untagged = F.lit(None).cast("long").alias(STEP)
     tables = Warehouse(
         campuses=campuses,
-        incidents=wh.incidents.select(*SCHEMAS["incidents"].names).unionByName(new_incidents),
-        offense_types=all_types,
-        incident_offenses=wh.incident_offenses.select("incident_id", "offense_id").unionByName(links),
+        incidents=wh.incidents.select(*SCHEMAS["incidents"].names, untagged).unionByName(new_incidents),
+        offense_types=wh.offense_types.select(*SCHEMAS["offense_types"].names, untagged).unionByName(added_types),
+        incident_offenses=wh.incident_offenses.select("incident_id", "offense_id", untagged).unionByName(links),
     )
     return LoadResult(tables, new_incidents, added_types, links, outcomes)

@@ -2,10 +2,16 @@
 
 Loads are insert-only, so each step's new version is stored as a delta: the
 rows the step appended to each table. The committed warehouse is the base
-tables plus every committed delta, in commit order. A step writes its delta
-into a fresh folder and then appends one commit record naming the folder and
-the batch it applied; a step that dies before its commit leaves a folder no
-reader ever opens, and a restart continues after the last committed batch.
+tables plus every committed delta, in commit order.
+
+Applying batches one by one in ascending order adds the same rows as one load
+over all of them, except for each batch's own ``created_at``
+(``blotter.operators.load.load_steps``). So a run plans every pending batch
+as one job (one scan of the records, one shuffle per rule) and writes the
+added rows once, partitioned by batch; it then commits one version per batch,
+naming the batch's partition, with a single commit file. A run that dies
+before that file leaves partitions nobody reads, and a restart continues
+after the last committed batch with a fresh folder.
 """
 
 from __future__ import annotations
@@ -14,50 +20,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import load as L
-from blotter.functions.clock import utc_text
-from blotter.plans.common import latest_scrape_text
 from blotter.sources.schemas import SCHEMAS
 from blotter.sources.storage import CommitLog, new_run_dir
 from blotter.sources.tables import read_table
-from blotter.sources.versions import append_delta, committed_paths, committed_warehouse
+from blotter.sources.versions import append_steps, committed_deltas, committed_warehouse
 
 
 def pending_batches(spark: SparkSession, records: DataFrame, log: CommitLog) -> list[int]:
-    """Batch ids after the last committed one, ascending (one small aggregate)."""
+    """Batch ids after the last committed one, ascending (one row per batch reaches the driver)."""
     latest = log.latest()
     done = latest["last_batch_id"] if latest else None
-    ids = records.select("batch_id").distinct()
+    ids = records.select("batch_id").where(F.col("batch_id").isNotNull())
     if done is not None:
         ids = ids.where(F.col("batch_id") > F.lit(done))
-    return [r[0] for r in ids.orderBy("batch_id").collect()]
+    return [r[0] for r in ids.distinct().orderBy("batch_id").collect()]
 
 
-def batch_load_times(spark: SparkSession, records: DataFrame) -> dict[int, str]:
-    """Largest scraped_at per batch as UTC text, one small aggregate for all batches."""
-    rows = records.groupBy("batch_id").agg(utc_text(spark, F.max("scraped_at")).alias("t")).collect()
-    return {r["batch_id"]: r["t"] for r in rows}
-
-
-def apply_batch(
+def apply_batches(
     spark: SparkSession,
     root: str,
     records: DataFrame,
     codes: DataFrame,
     log: CommitLog,
-    batch_id: int,
+    batches: list[int],
     commit: bool = True,
-    loaded_at: str | None = None,
 ) -> str:
-    """Load one batch on top of the committed warehouse and commit its delta.
+    """Load ``batches`` (ascending, all after the last committed one) as one job; one version per batch.
 
-    With ``commit=False`` the delta is written but not committed, which is
+    With ``commit=False`` the rows are written but not committed, which is
     what a stop between writing and committing leaves behind.
     """
     before = committed_warehouse(spark, root, log)
-    batch = records.where(F.col("batch_id") == F.lit(batch_id))
-    scratch = new_run_dir(spark, "incremental_work")
-    result = L.load_batch(batch, before, codes, loaded_at or latest_scrape_text(spark, batch), scratch)
-    return append_delta(spark, log, before, result, last_batch_id=batch_id, note="batch", commit=commit)
+    todo = records.where(F.col("batch_id").between(batches[0], batches[-1]))
+    stamps = L.batch_load_times(todo, spark.conf.get("spark.sql.session.timeZone"))
+    result = L.load_steps(todo, before, codes, stamps, new_run_dir(spark, "incremental_work"))
+    return append_steps(spark, log, before, result, batches, commit=commit)
 
 
 def run_incremental(spark: SparkSession, root: str, folder: str, max_batches: int | None = None) -> CommitLog:
@@ -68,17 +65,19 @@ def run_incremental(spark: SparkSession, root: str, folder: str, max_batches: in
     todo = pending_batches(spark, records, log)
     if max_batches is not None:
         todo = todo[:max_batches]
-    stamps = batch_load_times(spark, records) if todo else {}
-    for batch_id in todo:
-        apply_batch(spark, root, records, codes, log, batch_id, loaded_at=stamps[batch_id])
+    if todo:
+        apply_batches(spark, root, records, codes, log, todo)
     return log
 
 
 def inserted_incidents(spark: SparkSession, log: CommitLog) -> DataFrame:
-    paths = committed_paths(log)
-    if not paths:
+    frames = committed_deltas(spark, log, "incidents")
+    if not frames:
         return spark.createDataFrame([], SCHEMAS["incidents"])
-    return spark.read.schema(SCHEMAS["incidents"]).parquet(*[f"{p}/incidents.parquet" for p in paths])
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def load_batches_incrementally(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -95,6 +94,6 @@ def resume_load_after_stop(spark: SparkSession, root: str, k: int = 1, out: str
     records = read_table(spark, root, "log_records")
     remaining = pending_batches(spark, records, log)
     if remaining:
-        apply_batch(spark, root, records, read_table(spark, root, "campus_codes"), log, remaining[0], commit=False)
+        apply_batches(spark, root, records, read_table(spark, root, "campus_codes"), log, remaining[:1], commit=False)
     log = run_incremental(spark, root, folder)
     return committed_warehouse(spark, root, log).incidents

@@ -25,6 +25,8 @@ COMMIT_SCHEMA = StructType(
         StructField("path", StringType(), False),
         StructField("last_batch_id", LongType(), True),
         StructField("note", StringType(), True),
+        # Set when a version is one batch's rows of a delta shared by several versions.
+        StructField("step", LongType(), True),
     ]
 )
 
@@ -109,9 +111,18 @@ class CommitLog:
         return recs[-1] if recs else None
 
     def commit(self, version: int, path: str, last_batch_id: int | None = None, note: str | None = None) -> None:
-        record = self.spark.createDataFrame([(version, path, last_batch_id, note)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{version:08d}")
-        self.records().append({"version": version, "path": path, "last_batch_id": last_batch_id, "note": note})
+        self.commit_many([{"version": version, "path": path, "last_batch_id": last_batch_id, "note": note}])
+
+    def commit_many(self, records: list[dict]) -> None:
+        """Commit consecutive versions with one record file, so they become visible together.
+
+        Each record has ``version``, ``path`` and optionally ``last_batch_id``,
+        ``note`` and ``step``.
+        """
+        rows = [dict({"last_batch_id": None, "note": None, "step": None}, **r) for r in records]
+        frame = self.spark.createDataFrame([tuple(r[f] for f in COMMIT_SCHEMA.names) for r in rows], COMMIT_SCHEMA)
+        frame.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{rows[0]['version']:08d}")
+        self.records().extend(rows)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

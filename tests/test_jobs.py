@@ -104,3 +104,29 @@ def test_lag_quantiles_close_to_exact(spark, root):
 
             exact = values[max(0, math.ceil(q * len(values)) - 1)]
             assert abs(est[name][col] - exact) <= max(0.05 * abs(exact), 0.1)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_one_pass_steps_equal_batch_by_batch_loads(spark, name, tmp_path):
+    """One job over all pending batches leaves the same four tables as loading them one at a time."""
+    from blotter.operators import load as L
+    from blotter.plans.common import latest_scrape_text
+    from blotter.sources.schemas import WAREHOUSE_TABLES
+    from blotter.sources.storage import materialize
+    from blotter.sources.tables import Warehouse
+    from blotter.sources.versions import committed_warehouse
+
+    root = table_root(name)
+    records = read_table(spark, root, "log_records")
+    codes = read_table(spark, root, "campus_codes")
+    batches = sorted(r[0] for r in records.select("batch_id").where(F.col("batch_id").isNotNull()).distinct().collect())
+    wh = read_warehouse(spark, root)
+    for i, b in enumerate(batches):
+        batch = records.where(F.col("batch_id") == b)
+        step = L.load_batch(batch, wh, codes, latest_scrape_text(spark, batch), str(tmp_path / f"step{i}"))
+        wh = Warehouse(**{n: materialize(df, str(tmp_path / f"v{i}" / n)) for n, df in step.tables.as_dict().items()})
+    log = incremental.run_incremental(spark, root, str(tmp_path / "one_pass"))
+    assert [r["last_batch_id"] for r in log.records()] == batches
+    got = committed_warehouse(spark, root, log)
+    for table in WAREHOUSE_TABLES:
+        assert _rows(getattr(got, table)) == _rows(getattr(wh, table)), table
