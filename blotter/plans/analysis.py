@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.codes import offense_variant_key
 from blotter.operators import audits as A
 from blotter.operators import filters as FL
 from blotter.operators import records as R
 from blotter.operators import trends as T
 from blotter.operators.resolve import resolve_campus
-from blotter.plans.sql_fragments import RECORDS_CTE, report_ts, strip
+from blotter.plans.sql_fragments import RECORDS_CTE, RESOLVE_CTE, report_ts, strip
 from blotter.plans.common import latest_scrape_date
 from blotter.sources.storage import new_run_dir
 from blotter.sources.tables import read_table, read_warehouse
@@ -102,6 +103,29 @@ def conflicting_listings(spark: SparkSession, root: str) -> DataFrame:
     return A.conflicting_listings(R.distinct_records(read_table(spark, root, "log_records")))
 
 
+def incident_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per incident number, what its later listings changed against the stored first listing."""
+    fields = ["incident_number", *A._REVISED_FIELDS, "offenses"]
+    return A.incident_revisions(R.distinct_records(read_table(spark, root, "log_records"), fields))
+
+
+def listing_delay_by_campus(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from report time to first export per campus name, to size how often to crawl."""
+    recs = R.distinct_records(
+        read_table(spark, root, "log_records").where(F.col("incident_number") != ""),
+        ["campus", "campus_code", "incident_number", "reported_datetime", "scraped_at"],
+    )
+    resolved = resolve_campus(recs, _camp(spark, root), read_table(spark, root, "campus_codes"))
+    return A.listing_delay_by_campus(resolved.where(F.col("campus_id").isNotNull()), _camp(spark, root))
+
+
+def offense_code_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Offense codes equal up to case, accents and punctuation, to propose one canonical list."""
+    return A.offense_code_variants(
+        read_table(spark, root, "offense_types"), read_table(spark, root, "incident_offenses"), offense_variant_key
+    )
+
+
 def repeated_unnumbered_incidents(spark: SparkSession, root: str) -> DataFrame:
     return A.repeated_unnumbered_incidents(_inc(spark, root))
 
@@ -308,3 +332,64 @@ as_of_day AS (SELECT CAST(max(scraped_at) AT TIME ZONE 'UTC' AS DATE) AS d FROM
 r AS (SELECT batch_id, seq, CAST({report_ts("reported_datetime")} AS DATE) AS reported_date FROM recs)
 SELECT batch_id, seq, reported_date FROM r, as_of_day
 WHERE reported_date BETWEEN as_of_day.d - INTERVAL {FL.DEFAULT_DAYS} DAYS AND as_of_day.d"""
+
+INCIDENT_REVISIONS_SQL = f"""WITH {RECORDS_CTE},
+lst AS (
+  SELECT batch_id, seq, incident_number, reported_datetime, occurred_datetime, nature_of_incident, location,
+         list_sort(list_distinct(list_filter(list_transform(string_split(offenses, chr(10)), lambda x: {strip("x")}),
+                                             lambda x: length(x) BETWEEN 1 AND 200))) AS codes
+  FROM recs WHERE incident_number <> ''
+),
+firsts AS (SELECT * FROM lst QUALIFY row_number() OVER (PARTITION BY incident_number ORDER BY batch_id, seq) = 1),
+cmp AS (
+  SELECT l.incident_number, l.batch_id, f.batch_id AS first_batch,
+         (l.reported_datetime <> f.reported_datetime OR l.occurred_datetime <> f.occurred_datetime
+          OR l.nature_of_incident <> f.nature_of_incident OR l.location <> f.location OR l.codes <> f.codes) AS differs,
+         l.nature_of_incident <> f.nature_of_incident AS nat,
+         l.location <> f.location AS loc,
+         (l.reported_datetime <> f.reported_datetime OR l.occurred_datetime <> f.occurred_datetime) AS tim,
+         list_filter(l.codes, lambda x: NOT list_contains(f.codes, x)) AS added,
+         list_filter(f.codes, lambda x: NOT list_contains(l.codes, x)) AS dropped
+  FROM lst l JOIN firsts f USING (incident_number)
+)
+SELECT incident_number, count(*) AS listings, count(*) FILTER (WHERE differs) AS revised,
+       bool_or(nat) AS nature_changed, bool_or(loc) AS location_changed, bool_or(tim) AS times_changed,
+       list_sort(list_distinct(flatten(list(added)))) AS offenses_added,
+       list_sort(list_distinct(flatten(list(dropped)))) AS offenses_dropped,
+       min(first_batch) AS first_batch, max(batch_id) AS last_batch
+FROM cmp GROUP BY incident_number HAVING count(*) FILTER (WHERE differs) > 0"""
+
+LISTING_DELAY_SQL = f"""WITH {RECORDS_CTE}, {RESOLVE_CTE.format(campuses="campuses")},
+kept AS (SELECT * FROM res WHERE campus_id IS NOT NULL AND incident_number <> ''),
+per AS (
+  SELECT incident_number, arg_min(campus_id, (batch_id, seq)) AS campus_id,
+         arg_min(reported_datetime, (batch_id, seq)) AS reported, min(scraped_at) AS first_seen
+  FROM kept GROUP BY incident_number
+),
+d AS (
+  SELECT c.campus_name, (epoch_us(p.first_seen) - epoch_us({report_ts("p.reported")})) / 3600000000.0 AS h
+  FROM per p JOIN campuses c ON c.campus_id = p.campus_id
+  WHERE {report_ts("p.reported")} IS NOT NULL
+)
+SELECT campus_name, count(*) AS incidents, avg(h) AS mean_delay_hours, max(h) AS max_delay_hours,
+       count(*) FILTER (WHERE h > 168) AS over_7_days
+FROM d GROUP BY campus_name"""
+
+OFFENSE_CODE_VARIANTS_SQL = """WITH k AS (
+  SELECT offense_id, offense_code,
+         trim(regexp_replace(lower(strip_accents(offense_code)), '[^\\p{L}\\p{N}]+', ' ', 'g')) AS variant_key
+  FROM offense_types
+),
+g AS (SELECT variant_key, list_sort(list(offense_code)) AS codes FROM k GROUP BY variant_key HAVING count(*) >= 2),
+n AS (
+  SELECT k.variant_key, k.offense_code, count(l.incident_id) AS n
+  FROM k JOIN g USING (variant_key) LEFT JOIN incident_offenses l ON l.offense_id = k.offense_id
+  GROUP BY 1, 2
+),
+i AS (
+  SELECT k.variant_key, count(DISTINCT l.incident_id) AS incidents
+  FROM k JOIN incident_offenses l ON l.offense_id = k.offense_id GROUP BY 1
+)
+SELECT g.variant_key, g.codes, CAST(len(g.codes) AS BIGINT) AS variants, coalesce(i.incidents, 0) AS incidents,
+       (SELECT offense_code FROM n WHERE n.variant_key = g.variant_key ORDER BY n DESC, offense_code LIMIT 1) AS most_used
+FROM g LEFT JOIN i USING (variant_key)"""

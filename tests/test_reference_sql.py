@@ -54,6 +54,9 @@ CASES = {
     "yearly_change_by_campus": (analysis.yearly_change_by_campus, analysis.YEARLY_CHANGE_SQL),
     "offense_cooccurrence": (analysis.offense_cooccurrence, analysis.OFFENSE_PAIRS_SQL),
     "conflicting_listings": (analysis.conflicting_listings, analysis.CONFLICTING_LISTINGS_SQL),
+    "incident_revisions": (analysis.incident_revisions, analysis.INCIDENT_REVISIONS_SQL),
+    "listing_delay_by_campus": (analysis.listing_delay_by_campus, analysis.LISTING_DELAY_SQL),
+    "offense_code_variants": (analysis.offense_code_variants, analysis.OFFENSE_CODE_VARIANTS_SQL),
     "repeated_unnumbered_incidents": (analysis.repeated_unnumbered_incidents, analysis.REPEATED_UNNUMBERED_SQL),
     "warehouse_integrity_check": (analysis.warehouse_integrity_check, analysis.INTEGRITY_VIOLATIONS_SQL),
     "late_listings_by_batch": (analysis.late_listings_by_batch, analysis.LATE_LISTINGS_SQL),
