@@ -101,10 +101,12 @@ def late_listings_by_batch(records: DataFrame) -> DataFrame:
     """Per batch: start, records, records without a report time, late ones, oldest report.
 
     Expects one row per record with ``scraped_at``. Two passes over narrow
-    columns: batch starts (one row per batch, broadcast) and then the counts.
+    columns: batch starts (one row per batch) and then the counts. The starts
+    are not counted up front; adaptive execution broadcasts them once their
+    size is measured, or keeps a shuffle join (skewed batches split) if not.
     """
     with_t = records.select("batch_id", "scraped_at", report_instant_utc("reported_datetime").alias("t"))
-    starts = small(with_t.groupBy("batch_id").agg(F.min("scraped_at").alias("batch_start")))
+    starts = with_t.groupBy("batch_id").agg(F.min("scraped_at").alias("batch_start"))
     late = F.col("t") < (F.col("batch_start") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"))
     return (
         with_t.join(starts, "batch_id")

@@ -237,7 +237,9 @@ def load_batch(
     )
 
 
-def load_steps(records: DataFrame, wh: Warehouse, codes: DataFrame, stamps: DataFrame, scratch: str) -> LoadResult:
+def load_steps(
+    records: DataFrame, wh: Warehouse, codes: DataFrame, stamps: DataFrame, scratch: str, batches: int | None = None
+) -> LoadResult:
     """Plan batch-by-batch loads of ``records`` as one job.
 
     Applying batches one at a time in ascending ``batch_id`` order, each on the
@@ -249,8 +251,10 @@ def load_steps(records: DataFrame, wh: Warehouse, codes: DataFrame, stamps: Data
     added it in column ``STEP`` (campuses seeded by the first batch carry null),
     so the caller can commit one version per batch from a single pass instead
     of re-planning a load, and re-reading every earlier delta, per batch.
+    ``batches``, when given, is the number of batches (rows of ``stamps``).
     """
-    return plan_load(records, wh, codes, F.col("_stamp"), scratch, stamps.withColumnRenamed("created_at", "_stamp"))
+    renamed = stamps.withColumnRenamed("created_at", "_stamp")
+    return plan_load(records, wh, codes, F.col("_stamp"), scratch, renamed, batches)
 
 
 def plan_load(
@@ -260,17 +264,19 @@ def plan_load(
     created_at: Column,
     scratch: str,
     stamps: DataFrame | None = None,
+    stamp_rows: int | None = None,
 ) -> LoadResult:
     """The load plan with every added incident, type and link tagged by its batch in ``STEP``.
 
     ``stamps`` (batch_id plus the columns ``created_at`` reads) is joined to
-    the inserted rows only, after a size check.
+    the inserted rows only; it is broadcast when ``stamp_rows`` (its known
+    row count) or a count says it is small.
     """
     campuses = seed_campuses(wh.campuses, codes)
     lookup = CampusLookup(campuses, codes)
     inserting = records_to_insert(records, wh, codes, lookup)
     if stamps is not None:
-        inserting = inserting.join(small(stamps), "batch_id", "left")
+        inserting = inserting.join(small(stamps, known_rows=stamp_rows), "batch_id", "left")
     staged = assign_ordered_ids(inserting, KEY, "id", max_key(wh.incidents, "id"), f"{scratch}/staged")
     new_incidents = incident_rows(staged, created_at)
     tokens = offense_tokens(staged)

@@ -53,7 +53,7 @@ def apply_batches(
     before = committed_warehouse(spark, root, log)
     todo = records.where(F.col("batch_id").between(batches[0], batches[-1]))
     stamps = L.batch_load_times(todo, spark.conf.get("spark.sql.session.timeZone"))
-    result = L.load_steps(todo, before, codes, stamps, new_run_dir(spark, "incremental_work"))
+    result = L.load_steps(todo, before, codes, stamps, new_run_dir(spark, "incremental_work"), batches=len(batches))
     return append_steps(spark, log, before, result, batches, commit=commit)
 
 
