@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import small
+from blotter.operators.joins import DEFAULT_BROADCAST_ROWS, small
 
 
 def default_code_by_name(codes: DataFrame) -> DataFrame:
@@ -26,10 +26,15 @@ class CampusLookup:
     def __init__(self, campuses: DataFrame, codes: DataFrame):
         ids = small(campuses.select("campus_id", "campus_code"))
         self.by_code = ids.select(F.col("campus_code").alias("_code"), F.col("campus_id").alias("_by_code"))
+        # One row per name whose default code is stored (codes are unique in the campus
+        # table), so never more rows than the code list; that list is counted with a
+        # plain scan instead of counting the grouped and joined frame.
+        code_rows = codes.limit(DEFAULT_BROADCAST_ROWS + 1).count()
         self.by_label = small(
             default_code_by_name(codes)
             .join(ids, F.col("default_code") == F.col("campus_code"))
-            .select(F.col("campus_name").alias("_label"), F.col("campus_id").alias("_by_label"))
+            .select(F.col("campus_name").alias("_label"), F.col("campus_id").alias("_by_label")),
+            known_rows=code_rows,
         )
 
 
