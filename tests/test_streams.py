@@ -52,3 +52,37 @@ def test_stream_load_restart_inserts_nothing_twice(spark, root, tmp_path):
 def test_stream_aggregates_match_sql(spark, job, sql, folder):
     r = table_root(folder)
     assert_same_rows(job(spark, r), duck(r), sql)
+
+
+def test_stream_cutoffs_over_many_landed_files_equal_batch(spark, tmp_path):
+    """Pages landing in several files (runs split across files, pages out of order, a later
+    crawl of two campuses) settle to the same kept pages as the batch job over all of them."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    pages = pq.read_table(os.path.join(table_root("sf0.01"), "log_pages.parquet"))
+    campuses = sorted(set(pages.column("campus").to_pylist()), key=str)
+    first_half = pa.array(campuses[: len(campuses) // 2])
+    in_first = pc.is_in(pages.column("campus"), first_half)
+    even = pc.equal(pc.bit_wise_and(pages.column("page"), 1), 0)
+    # A later, shorter crawl of two campuses (copied rows with a new crawl id), made up for the test.
+    later_rows = pages.filter(pc.and_(pc.is_in(pages.column("campus"), pa.array(campuses[:2])), pc.less(pages.column("page"), 2)))
+    later = later_rows.set_column(later_rows.schema.get_field_index("crawl_id"), "crawl_id", pc.add(later_rows.column("crawl_id"), 1))
+    parts = [
+        pages.filter(pc.and_(in_first, pc.invert(even))),
+        pages.filter(pc.invert(in_first)),
+        pages.filter(pc.and_(in_first, even)),
+        later,
+    ]
+    landing = tmp_path / "root" / "log_pages.parquet"
+    landing.mkdir(parents=True)
+    for i, part in enumerate(parts):
+        path = landing / f"part-{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    root = str(tmp_path / "root")
+    got = streams.stream_page_cutoffs(spark, root, out=str(tmp_path / "out"))
+    assert normalized(got.collect()) == normalized(collect.page_cutoffs(spark, root).collect())
