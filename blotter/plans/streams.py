@@ -8,22 +8,25 @@ where the last committed micro-batch ended.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from blotter.functions.text import blank
 from blotter.functions.times import report_time
 from blotter.operators import extract as X
 from blotter.operators import load as L
 from blotter.operators import pages as P
+from blotter.operators.joins import small
 from blotter.operators.records import KEY, explode_offenses
 from blotter.operators.resolve import resolve_campus
 from blotter.plans.common import latest_scrape_text
 from blotter.plans.sql_fragments import RECORDS_CTE, RESOLVE_CTE, report_ts, strip
 from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
-from blotter.sources.storage import new_run_dir, write_tables
+from blotter.sources.storage import materialize, new_run_dir, write_tables
 from blotter.sources.tables import read_table
 from blotter.sources.versions import committed_warehouse
 from blotter.streaming.sources import EpochCommits, read_stream
@@ -104,61 +107,123 @@ def _page_meta(counted: DataFrame) -> DataFrame:
     return counted.select("crawl_id", "campus", "page", "ok", "has_html", "chars", "block_count", "records", "fetched_at")
 
 
+# Page metadata as stored per micro-batch (partitioned by crawl), and the small state tables.
+_PAGE_META_SCHEMA = StructType(
+    [
+        StructField("campus", StringType(), True),
+        StructField("page", IntegerType(), True),
+        StructField("ok", BooleanType(), True),
+        StructField("has_html", BooleanType(), True),
+        StructField("chars", IntegerType(), True),
+        StructField("block_count", LongType(), True),
+        StructField("records", LongType(), True),
+        StructField("fetched_at", TimestampType(), True),
+        StructField("crawl_id", LongType(), True),
+    ]
+)
+_RUNS_DDL = "crawl_id bigint, campus string"
+_LATEST_DDL = "campus string, latest bigint"
+_EMITTED_DDL = "crawl_id bigint, campus string, page int, records bigint"
+
+
 def stream_page_cutoffs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Track crawl progress and emit each kept page once its place in the run is settled.
 
-    Per micro-batch, page metadata (never HTML) is appended to a progress
-    table and the cutoff rules are re-evaluated for the runs seen so far. A
-    kept page is emitted when its run has ended by a rule (failed, short or
+    A kept page is emitted when its run has ended by a rule (failed, short or
     capped page, or three empty pages), when a later crawl of the same campus
     has started, or when a page with records follows it; trailing empty
     pages wait. When the stream is drained, every run is settled.
+
+    Only runs that can change are re-evaluated in a micro-batch: runs with
+    new pages, and runs still holding unemitted pages whose campus has just
+    started a later crawl. Every other run either emitted all its kept pages
+    already or is waiting on exactly what it waited on before. Per
+    micro-batch the job stores the batch's page metadata (never HTML,
+    partitioned by crawl so a re-evaluation reads only its crawls), the pages
+    it emitted, the runs left open and the latest crawl per campus; the work
+    per micro-batch follows the runs it touches, not the archive's size.
     """
     folder = out or new_run_dir(spark, "stream_cutoffs")
     commits = EpochCommits(spark, f"{folder}/epochs")
 
-    def progress(paths: list[str]) -> DataFrame:
-        frames = [spark.read.parquet(f"{p}/progress.parquet") for p in paths]
-        return _union(frames).dropDuplicates(X.PAGE_KEY)
-
-    def emitted(paths: list[str]) -> DataFrame | None:
-        frames = [spark.read.parquet(f"{p}/emitted.parquet") for p in paths]
-        return _union(frames) if frames else None
-
-    def settle(meta: DataFrame, previous: DataFrame | None, final: bool) -> DataFrame:
-        status = P.page_run_status(meta)
-        later_crawl = meta.groupBy("campus").agg(F.max("crawl_id").alias("_latest"))
-        status = status.join(F.broadcast(later_crawl), "campus")
+    def last(paths: list[str], name: str, ddl: str) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], ddl)
+        return spark.read.schema(ddl).parquet(f"{paths[-1]}/{name}.parquet")
+
+    def runs_state(meta_paths: list[str], emitted_paths: list[str], runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Page metadata and already emitted pages of ``runs`` (a small, stored frame).
+
+        The runs' crawl ids (one per open or touched run) prune the crawl partitions.
+        """
+        runs = small(runs)
+        crawls = [r[0] for r in runs.select("crawl_id").distinct().collect()]
+        wanted = F.col("crawl_id").isin(crawls)
+        frames = [spark.read.schema(_PAGE_META_SCHEMA).parquet(f"{p}/progress.parquet").where(wanted) for p in meta_paths]
+        meta = _union(frames).join(runs, P.RUN_KEY, "left_semi").dropDuplicates(X.PAGE_KEY)
+        previous = [spark.read.schema(_EMITTED_DDL).parquet(f"{p}/emitted.parquet").where(wanted) for p in emitted_paths]
+        emitted = _union(previous).join(runs, P.RUN_KEY, "left_semi") if previous else None
+        return meta, emitted
+
+    def settle(meta: DataFrame, latest: DataFrame, previous: DataFrame | None, final: bool) -> tuple[DataFrame, DataFrame]:
+        """(pages to emit now, runs still holding pages that wait)."""
+        status = P.page_run_status(meta).join(small(latest), "campus")
         ready = (
             F.lit(final)
             | F.col("settled")
-            | (F.col("crawl_id") < F.col("_latest"))
+            | (F.col("crawl_id") < F.col("latest"))
             | (F.col("page") <= F.col("last_nonempty_page"))
         )
         out_rows = status.where(ready).select("crawl_id", "campus", "page", "records")
         if previous is not None:
             out_rows = out_rows.join(previous.select(*X.PAGE_KEY), X.PAGE_KEY, "left_anti")
-        return out_rows
+        waiting = status.where(~ready).select(*P.RUN_KEY).distinct()
+        return out_rows, waiting
 
     def epoch(batch: DataFrame, epoch_id: int) -> None:
         if commits.done(epoch_id):
             return
         path = commits.new_dir(epoch_id)
-        meta = _page_meta(X.with_counts(X.parse_pages(batch)))
-        meta.write.mode("errorifexists").parquet(f"{path}/progress.parquet")
         done = commits.paths()
-        all_meta = progress(done + [path])
-        settle(all_meta, emitted(done), final=False).write.mode("errorifexists").parquet(f"{path}/emitted.parquet")
+        parsed = _page_meta(X.with_counts(X.parse_pages(batch)))
+        parsed.write.partitionBy("crawl_id").mode("errorifexists").parquet(f"{path}/progress.parquet")
+        meta = spark.read.schema(_PAGE_META_SCHEMA).parquet(f"{path}/progress.parquet")
+        before = last(done, "latest", _LATEST_DDL)
+        seen = meta.groupBy("campus").agg(F.max("crawl_id").alias("latest"))
+        latest = materialize(
+            before.unionByName(seen).groupBy("campus").agg(F.max("latest").alias("latest")), f"{path}/latest.parquet"
+        )
+        grown = latest.join(before.withColumnRenamed("latest", "_before"), "campus", "left").where(
+            F.col("_before").isNull() | (F.col("latest") > F.col("_before"))
+        )
+        was_open = last(done, "open", _RUNS_DDL)
+        todo = materialize(
+            meta.select(*P.RUN_KEY)
+            .unionByName(was_open.join(grown.select("campus"), "campus", "left_semi"))
+            .distinct(),
+            f"{path}/todo.parquet",
+        )
+        run_meta, previous = runs_state(done + [path], done, todo)
+        out_rows, waiting = settle(run_meta, latest, previous, final=False)
+        out_rows.write.mode("errorifexists").parquet(f"{path}/emitted.parquet")
+        was_open.join(todo, P.RUN_KEY, "left_anti").unionByName(waiting).write.mode("errorifexists").parquet(
+            f"{path}/open.parquet"
+        )
         commits.commit(epoch_id, path)
 
     stream = read_stream(spark, root, "log_pages", max_files_per_trigger=1)
     _run(stream.writeStream.foreachBatch(epoch), f"{folder}/checkpoint")
     done = commits.paths()
     if not done:
-        return spark.createDataFrame([], "crawl_id bigint, campus string, page int, records bigint")
-    final_path = f"{folder}/final"
-    settle(progress(done), emitted(done), final=True).write.mode("ignore").parquet(final_path)
-    return _union([emitted(done), spark.read.parquet(final_path)]).select("crawl_id", "campus", "page", "records")
+        return spark.createDataFrame([], _EMITTED_DDL)
+    final_path = f"{folder}/final/{uuid.uuid4().hex}"
+    run_meta, previous = runs_state(done, done, last(done, "open", _RUNS_DDL))
+    rows, _ = settle(run_meta, last(done, "latest", _LATEST_DDL), previous, final=True)
+    rows.write.mode("errorifexists").parquet(final_path)
+    emitted = [spark.read.schema(_EMITTED_DDL).parquet(f"{p}/emitted.parquet") for p in done]
+    return _union(emitted + [spark.read.schema(_EMITTED_DDL).parquet(final_path)]).select(
+        "crawl_id", "campus", "page", "records"
+    )
 
 
 # ---- record counts ---------------------------------------------------------
