@@ -1,11 +1,12 @@
-"""CSV and JSON sinks, snapshots and atomic publication."""
+"""CSV and JSON sources and sinks, snapshots and atomic publication."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from blotter.sources.schemas import SCHEMAS
+from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
 from blotter.sources.storage import CommitLog, path_exists, write_tables
 
 # CSV dialect of the exports: header line, fields quoted only when they hold a
@@ -52,6 +53,29 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], folder: str, s
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+# One scraper export: a JSON array of record objects with these text fields.
+RECORD_ARRAY = ArrayType(StructType([StructField(f, StringType(), True) for f in RECORD_FIELDS]))
+
+
+def read_records_json(spark: SparkSession, path: str, batch_id: int, scraped_at=None) -> DataFrame:
+    """Records of one scraper export, a UTF-8 JSON array of objects, in array order.
+
+    Returns ``log_records`` rows: ``seq`` is the 0-based position in the
+    array, missing keys and nulls read as null, and ``scraped_at`` is the
+    given time (null when absent). An array is one JSON value, so the file is
+    read whole by one task; exports landed as JSON Lines are read with
+    ``spark.read.json`` instead and split freely.
+    """
+    text = spark.read.text(path, wholetext=True)
+    rows = text.select(F.posexplode(F.from_json("value", RECORD_ARRAY)).alias("seq", "r"))
+    return rows.select(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.col("seq").cast("long"),
+        *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
+        F.lit(scraped_at).cast("timestamp").alias("scraped_at"),
+    )
+
+
 def write_records_json(records: DataFrame, path: str) -> None:
     """Records as JSON Lines, UTF-8, non-ASCII text unescaped, one object per record."""
     records.write.mode("errorifexists").option("encoding", "UTF-8").option("ignoreNullFields", "false").json(path)
