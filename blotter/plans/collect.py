@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators import extract as X
 from blotter.operators import filters as FL
 from blotter.operators import pages as P
+from blotter.operators.joins import small
 from blotter.sources import sinks
 from blotter.sources.schemas import SCHEMAS
 from blotter.sources.storage import materialize, new_run_dir
@@ -82,6 +83,40 @@ def read_page_archive(spark: SparkSession, path: str, campus: str | None = None)
     return df.select(*SCHEMAS["log_pages"].names)
 
 
+# Saved pages are named after the campus label (spaces as underscores) and the page number.
+HTML_PAGE_FILE = r"([^/]+)_page([0-9]+)\.html$"
+
+
+def read_html_pages(spark: SparkSession, path: str, crawl_id: int, catalogue: DataFrame, fetched_at=None) -> DataFrame:
+    """Pages saved as ``{Campus_Name}_page{n}.html`` files, as ``log_pages`` rows of one crawl.
+
+    Each file is read whole by the task that lists it (files spread over the
+    cluster); the campus comes from the file name, matched to the catalogue
+    label with spaces written as underscores, else the name with underscores
+    read as spaces. A saved page was a successful fetch, so ``ok`` is true.
+    """
+    files = spark.read.option("pathGlobFilter", "*.html").text(path, wholetext=True)
+    named = files.select(
+        F.regexp_extract("_metadata.file_path", HTML_PAGE_FILE, 1).alias("_stem"),
+        F.regexp_extract("_metadata.file_path", HTML_PAGE_FILE, 2).alias("_page"),
+        F.col("value").alias("html"),
+    ).where(F.col("_stem") != "")
+    labels = small(
+        catalogue.select(
+            F.regexp_replace("campus_name", " ", "_").alias("_stem"), F.col("campus_name").alias("_name"), "ordinal"
+        )
+    )
+    return named.join(labels, "_stem", "left").select(
+        F.lit(crawl_id).cast("long").alias("crawl_id"),
+        F.coalesce("_name", F.regexp_replace("_stem", "_", " ")).alias("campus"),
+        F.col("ordinal").cast("int").alias("campus_ord"),
+        F.col("_page").cast("int").alias("page"),
+        F.lit(fetched_at).cast("timestamp").alias("fetched_at"),
+        F.lit(True).alias("ok"),
+        "html",
+    )
+
+
 def collected_records(
     spark: SparkSession,
     pages: DataFrame,

@@ -41,3 +41,25 @@ def test_json_array_round_trip_of_a_whole_batch(spark, tmp_path):
     got = read_records_json(spark, str(path), batch).select("batch_id", "seq", *RECORD_FIELDS)
     expected = [tuple([r["batch_id"], r["seq"]] + [r[f] for f in RECORD_FIELDS]) for r in rows]
     assert normalized(got.collect()) == normalized(expected)
+
+
+def test_saved_html_pages_read_back_as_page_rows(spark, tmp_path):
+    from blotter.plans.collect import read_html_pages
+    from blotter.sources.tables import read_table
+
+    root = table_root("sf0.01")
+    pages = [r for r in pq.read_table(f"{root}/log_pages.parquet").to_pylist() if r["ok"] and r["html"]]
+    chosen = {}
+    for r in pages:
+        chosen.setdefault((r["campus"], r["page"]), r)
+    chosen = dict(list(chosen.items())[:12])
+    folder = tmp_path / "saved"
+    folder.mkdir()
+    for (campus, page), r in chosen.items():
+        (folder / f"{campus.replace(' ', '_')}_page{page}.html").write_text(r["html"], encoding="utf-8")
+    (folder / "notes.txt").write_text("not a page", encoding="utf-8")
+    got = read_html_pages(spark, str(folder), 9, read_table(spark, root, "campus_catalogue")).collect()
+    assert sorted((r["campus"], r["page"], r["campus_ord"], r["html"]) for r in got) == sorted(
+        (c, p, r["campus_ord"], r["html"]) for (c, p), r in chosen.items()
+    )
+    assert {(r["crawl_id"], r["ok"]) for r in got} == {(9, True)}
