@@ -31,7 +31,7 @@ CLASSES[list(b".,;:!?'\"()-")] = 4
 CLASSES[192:] = 6  # lead bytes; continuation bytes count for nothing
 CLASSES[128:192] = 7
 MIN_WORDS = 50
-MAX_DISTANCE = 0.6
+MAX_DISTANCE = 0.3
 
 
 def histograms(text: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
