@@ -2,9 +2,8 @@
 
 Candidates come from PartEnum signatures. Two sets in neighbouring size bands
 that reach the similarity differ in at most ``k`` shingles. The shingle domain
-is cut into more than ``k / 2`` groups of three parts, so in some group at most
-one shingle, hence one part, differs, and the other two parts agree: each set
-emits, per group, one signature for each pair of parts.
+is cut into more than ``k`` parts, so at least one part agrees: each set emits
+one signature per part.
 
 The join never lists all pairs of a group of copies. Equal sets become one node
 first; each signature's nodes are compared with its smallest node; only nodes
@@ -26,7 +25,7 @@ from blotter.llm.hashing import mix, space_words, window_hashes, word_hashes
 from blotter.operators.joins import small
 from blotter.sources.storage import materialize, new_run_dir
 
-# Longs broadcast to pick the texts to verify (16 MB at most).
+# Nodes or signatures broadcast at most, two longs each (32 MB).
 BROADCAST_NODES = 2_000_000
 
 
@@ -54,43 +53,39 @@ def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures of one set for its own size band and the next.
 
-    A signature over two empty parts says nothing, so there are some spare
-    groups: a set with no more empty signatures' groups than spares leaves them
-    out without losing a pair, any other set keeps them.
+    An empty part's signature says nothing, so there are some spare parts: a set
+    with no more empty parts than spares leaves their signatures out without
+    losing a pair, any other set keeps them.
     """
     out = []
     spread = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
     for band, high in size_bands(len(shingles), percent):
         differing = 2 * high * (100 - percent) // (100 + percent)
-        spare = 1 + differing // 100 if differing >= 8 else 0
-        groups = differing // 2 + 1 + spare
-        part = (shingles % np.uint64(3 * groups)).astype(np.int64)
-        counts = np.bincount(part, minlength=3 * groups)
+        spare = 1 + differing // 50 if differing >= 8 else 0
+        parts = differing + 1 + spare
+        part = (shingles % np.uint64(parts)).astype(np.int64)
+        counts = np.bincount(part, minlength=parts)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread[np.argsort(part, kind="stable")], dtype=np.uint64)])
         ends = np.cumsum(counts)
-        parts = mix(sums[ends] - sums[ends - counts]).reshape(groups, 3)
-        filled = counts.reshape(groups, 3)
-        place = np.arange(groups, dtype=np.uint64) * np.uint64(3) + (np.uint64(band) << np.uint64(40))
-        made, empty = [], []
-        for left_out in range(3):
-            a, b = [j for j in range(3) if j != left_out]
-            made.append(mix(mix(parts[:, a] + place + np.uint64(left_out)) + parts[:, b]))
-            empty.append(filled[:, a] + filled[:, b] == 0)
-        made, empty = np.stack(made), np.stack(empty)
-        out.append(made[~empty] if empty.any(axis=0).sum() <= spare else made.ravel())
+        place = np.arange(parts, dtype=np.uint64) + (np.uint64(band) << np.uint64(40))
+        made = mix(mix(sums[ends] - sums[ends - counts]) + place)
+        out.append(made[counts > 0] if (counts == 0).sum() <= spare else made)
     return np.unique(np.concatenate(out))
 
 
 def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd.DataFrame]:
+    """Size, node and signatures of each text; of equal sets in a task only the first gets signatures."""
+    seen: set[int | None] = {None}
     for batch in batches:
-        sets = [shingle_set(t, width) for t in batch]
-        yield pd.DataFrame(
-            {
-                "n_shingles": [len(s) for s in sets],
-                "node": pd.array([set_node(s) if len(s) else None for s in sets], dtype="Int64"),
-                "signatures": [signatures(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets],
-            }
-        )
+        rows = []
+        for text in batch:
+            shingles = shingle_set(text, width)
+            node = set_node(shingles) if len(shingles) else None
+            own = np.empty(0, np.int64) if node in seen else signatures(shingles, percent).view(np.int64)
+            seen.add(node)
+            rows.append((len(shingles), node, own))
+        sizes, nodes, own = zip(*rows) if rows else ((), (), ())
+        yield pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "signatures": own})
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -141,10 +136,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         ),
         f"{folder}/signed",
     )
-    nodes = signed.filter("node is not null").groupBy("node").agg(F.first("signatures").alias("signatures"))
-    keyed = nodes.select("node", F.explode("signatures").alias("signature"))
-    leaders = keyed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader != last")
-    shared = materialize(keyed.join(leaders.select("signature", "leader"), "signature"), f"{folder}/shared")
+    keyed = signed.select("node", F.explode("signatures").alias("signature"))
+    ranges = keyed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    leaders = materialize(ranges.filter("leader != last").select("signature", "leader"), f"{folder}/leaders")
+    shared = materialize(keyed.join(small(leaders, BROADCAST_NODES), "signature"), f"{folder}/shared")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = materialize(pairs, f"{folder}/{name}_pairs")
@@ -168,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     placed = shared.join(components, "node", "left").select("signature", "node", "leader", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    apart = materialize(placed.join(mixed.select("signature"), "signature", "left_semi"), f"{folder}/apart")
+    apart = materialize(placed.join(mixed.select("signature"), "signature", "left_semi").distinct(), f"{folder}/apart")
     left, right = apart.alias("l"), apart.alias("r")
     rest = (
         left.join(right, F.expr("l.signature = r.signature and l.node < r.node and l.component != r.component and l.node != l.leader"))
