@@ -11,6 +11,7 @@ import base64
 from collections.abc import Iterator
 from functools import partial
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from blotter.llm.columns import with_results
 # The published split pattern of these vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,18 +69,23 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(text: str, ranks: dict[bytes, int], known: dict[str, list[int]]) -> list[int]:
-    """Ids of a whole text; ``known`` remembers words already encoded."""
-    ids: list[int] = []
-    for match in SPLIT.finditer(text):
-        word = match[0]
-        found = known.get(word)
-        if found is None:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            found = known[word] = encode_word(word.encode(), ranks)
-        ids += found
-    return ids
+class EncodedWords(dict):
+    """Ids by word, encoding a word when it is first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = tuple(encode_word(word.encode(), self.ranks))
+        return found
+
+
+def encode(text: str, known: EncodedWords) -> np.ndarray:
+    """Ids of a whole text."""
+    return np.fromiter(chain.from_iterable(map(known.__getitem__, SPLIT.findall(text))), np.int32)
 
 
 def decode(ids: list[int], tokens: dict[int, bytes]) -> bytes:
@@ -87,22 +93,20 @@ def decode(ids: list[int], tokens: dict[int, bytes]) -> bytes:
 
 
 def _encode(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[pd.DataFrame]:
-    known: dict[str, list[int]] = {}
+    known = EncodedWords(ranks)
     for batch in batches:
-        yield pd.DataFrame({"ids": [np.array(encode(t or "", ranks, known), np.int32) for t in batch]})
+        yield pd.DataFrame({"ids": [encode(t or "", known) for t in batch]})
 
 
-def _decode(batches: Iterator[pd.Series], tokens: dict[int, bytes]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"decoded": [decode(ids.tolist(), tokens) for ids in batch]})
-
+def _round_trip(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[pd.DataFrame]:
+    tokens = {rank: token for token, rank in ranks.items()}
+    for encoded in _encode(batches, ranks):
+        yield encoded.assign(decoded=[decode(ids.tolist(), tokens) for ids in encoded["ids"]])
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id and ids (array<int>) for every row of ``docs``; null and empty texts have no ids."""
-    return with_results(docs, ["doc_id"], "text", partial(_encode, ranks=ranks), "ids array<int>")
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id, ids and the bytes decoded from them, in one Python worker per task to save memory.
 
-def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the decoded bytes."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    return with_results(encoded, ["doc_id", "ids"], "ids", partial(_decode, tokens=tokens), "decoded binary")
+    Null and empty texts have no ids and decode to no bytes.
+    """
+    return with_results(docs, ["doc_id"], "text", partial(_round_trip, ranks=ranks), "ids array<int>, decoded binary")

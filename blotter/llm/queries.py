@@ -101,8 +101,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(table(spark, root, "documents"), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return byte_bpe.encode_and_decode(table(spark, root, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -40,7 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, with the text decoded from them."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 

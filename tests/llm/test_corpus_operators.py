@@ -96,7 +96,7 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
     texts = [*ODD_TEXTS, "naïve  Straße — 東京 🙂🙂 it's", "x" * 5000, "abcab" * 900, "a\r\n\r\n  b"]
-    rows = byte_bpe.decode_documents(byte_bpe.encode_documents(frame(spark, texts), ranks), ranks).collect()
+    rows = byte_bpe.encode_and_decode(frame(spark, texts), ranks).collect()
     for row in rows:
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text)
