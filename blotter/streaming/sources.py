@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.schemas import SCHEMAS
@@ -16,13 +14,11 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     ``<root>/<name>.parquet`` may be a landing folder that receives one file
     per export or crawl, or a single file; files are taken in arrival order.
     """
-    path = f"{root.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path.removeprefix("file:")):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # A pattern, since Spark then lists a file and a folder alike, in any file system.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 class EpochCommits:
