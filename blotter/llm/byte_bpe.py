@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding from a file of ranked tokens.
 
-Each distinct word of a batch of texts is encoded once, by merging its
-lowest-ranked neighbouring pieces until no pair has a rank; texts then look up
-their words. Decoding concatenates the bytes of the ids.
+The distinct words of a run of texts are encoded together: in each round every
+word merges its lowest-ranked pair of neighbouring pieces, until no pair has a
+rank. Texts then look up their words. Decoding concatenates the bytes of the ids.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from blotter.llm.columns import with_results
 
 # The published split pattern of these vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Distinct words a task remembers before it starts afresh.
-REMEMBERED = 100_000
+# Words of more bytes are merged one by one: together, each round costs the length of the word.
+LONG_WORD = 64
+# Above every rank: the pair cannot merge.
+NEVER = np.int64(1) << 30
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,39 +71,89 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class EncodedWords(dict):
-    """Ids by word, encoding a word when it is first asked for."""
+class Merges:
+    """The ranks as arrays: the id of each byte, and the rank of each pair of ids that can merge."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[word] = tuple(encode_word(word.encode(), self.ranks))
-        return found
-
-
-def encode(text: str, known: EncodedWords) -> np.ndarray:
-    """Ids of a whole text."""
-    return np.fromiter(chain.from_iterable(map(known.__getitem__, SPLIT.findall(text))), np.int32)
+        self.bytes = np.array([ranks.get(bytes([b]), 0) for b in range(256)], np.int64)
+        halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        pairs = np.array([h for h in halves if None not in h] or [(0, 0, NEVER)], np.int64)
+        keys = (pairs[:, 0] << 32) + pairs[:, 1]
+        order = np.argsort(keys)
+        self.keys, self.ranks = keys[order], pairs[order, 2]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = (left << 32) + right
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[found] == keys, self.ranks[found], NEVER)
+
+
+def encode_words(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, and how many each word has. No word is empty."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    first = np.cumsum(sizes) - sizes
+    ids = merges.bytes[np.frombuffer(b"".join(words), np.uint8)]
+    result = np.full(len(ids), -1, np.int64)  # an id stands where its first byte was
+    place = np.arange(len(ids))
+    pair = np.full(len(ids), NEVER)  # rank of an id with the next one of its word
+    pair[:-1] = merges.rank(ids[:-1], ids[1:])
+    pair[first + sizes - 1] = NEVER
+    start = first
+    while len(ids):
+        lowest = np.minimum.reduceat((pair << 32) + np.arange(len(ids)), start)
+        merging = lowest >> 32 < NEVER
+        size = np.diff(start, append=len(ids))
+        going = np.repeat(merging, size)
+        result[place[~going]] = ids[~going]
+        left = lowest[merging] & 0xFFFFFFFF  # one merge in each word that goes on
+        ids[left] = pair[left]
+        going[left + 1] = False
+        left = np.cumsum(going)[left] - 1
+        ids, place, pair = ids[going], place[going], pair[going]
+        size = size[merging] - 1
+        start = np.cumsum(size) - size
+        pair[left] = NEVER
+        for at in (left[left < start + size - 1], left[left > start] - 1):
+            pair[at] = merges.rank(ids[at], ids[at + 1])
+    kept = result >= 0
+    return result[kept], np.add.reduceat(kept, first, dtype=np.int64)
+
+
+def encode(texts: pd.Series, ranks: dict[bytes, int], merges: Merges) -> list[np.ndarray]:
+    """Ids of each whole text; null and empty texts have none."""
+    split = [SPLIT.findall(t) if t else [] for t in texts]
+    ends = np.cumsum([len(words) for words in split])
+    if not ends[-1]:
+        return [np.empty(0, np.int32)] * len(split)
+    word, distinct = pd.factorize(np.array(list(chain.from_iterable(split)), object))
+    coded = [w.encode() for w in distinct]
+    alone = np.array([len(w) > LONG_WORD or w in ranks for w in coded])
+    ids, sizes = [], np.zeros(len(coded), np.int64)
+    if not alone.all():
+        made, sizes[~alone] = encode_words([w for w, a in zip(coded, alone) if not a], merges)
+        ids.append(made)
+    singly = [encode_word(coded[i], ranks) for i in np.flatnonzero(alone)]
+    sizes[alone] = [len(s) for s in singly]
+    ids = np.concatenate([*ids, np.fromiter(chain.from_iterable(singly), np.int64)]).astype(np.int32)
+    order = np.argsort(alone, kind="stable")  # as ``ids`` holds the words
+    start = np.empty(len(coded), np.int64)
+    start[order] = np.cumsum(sizes[order]) - sizes[order]
+    size = sizes[word]
+    through = np.cumsum(size)
+    every = ids[np.repeat(start[word] - through + size, size) + np.arange(through[-1])]
+    stops = np.append(0, through)[ends]
+    return np.split(every, stops[:-1])
 
 
 def decode(ids: list[int], tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, ids))
 
 
-def _encode(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[pd.DataFrame]:
-    known = EncodedWords(ranks)
-    for batch in batches:
-        yield pd.DataFrame({"ids": [encode(t or "", known) for t in batch]})
-
-
-def _round_trip(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[pd.DataFrame]:
+def _round_trip(batches: Iterator[pd.Series], ranks: dict[bytes, int], merges: Merges) -> Iterator[pd.DataFrame]:
     tokens = {rank: token for token, rank in ranks.items()}
-    for encoded in _encode(batches, ranks):
-        yield encoded.assign(decoded=[decode(ids.tolist(), tokens) for ids in encoded["ids"]])
+    for texts in batches:
+        ids = encode(texts, ranks, merges)
+        yield pd.DataFrame({"ids": ids, "decoded": [decode(i.tolist(), tokens) for i in ids]})
 
 
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -109,4 +161,4 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null and empty texts have no ids and decode to no bytes.
     """
-    return with_results(docs, ["doc_id"], "text", partial(_round_trip, ranks=ranks), "ids array<int>, decoded binary")
+    return with_results(docs, ["doc_id"], "text", partial(_round_trip, ranks=ranks, merges=Merges(ranks)), "ids array<int>, decoded binary")

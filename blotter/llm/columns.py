@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Characters a Python worker works on at a time; a longer text stands alone.
+PIECE_CHARS = 2_000_000
+
+
+def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same texts in the same order, in runs of bounded length, so that results stay small in memory."""
+    for batch in batches:
+        run = np.cumsum([len(t) if t else 0 for t in batch]) // PIECE_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.iloc[start:end]
+
 
 def with_results(docs: DataFrame, keep: list[str], column: str, function: Callable, schema: str) -> DataFrame:
     """``keep`` columns of every row, and the columns of ``schema`` that ``function`` makes.
@@ -17,7 +30,7 @@ def with_results(docs: DataFrame, keep: list[str], column: str, function: Callab
     """
 
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        yield from function(batches)
+        yield from function(pieces(batches))
 
     made = F.pandas_udf(apply, schema)(F.col(column)).alias("made_columns")
     return docs.select(*keep, made).select(*keep, "made_columns.*")
