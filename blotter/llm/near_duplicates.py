@@ -6,8 +6,14 @@ is cut into more than ``k`` parts, so at least one part agrees: each set emits
 one signature per part.
 
 The join never lists all pairs of a group of copies. Equal sets become one node
-first; each signature's nodes are compared with its smallest node; only nodes
-that are still in different components are then compared with each other.
+first; each node is compared with one node that shares a signature and comes
+first there; only nodes that are still in different components are then
+compared with each other.
+
+A shared signature is weak evidence where texts share a long passage. So each
+set carries a sketch: the parity of its shingles in each of 512 buckets. Two
+sketches differ in no more bits than the sets do in shingles, so pairs that
+differ in too many bits are left out without losing a link.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import with_results
@@ -27,6 +33,7 @@ from blotter.sources.storage import materialize, new_run_dir
 
 # Nodes or signatures broadcast at most, two longs each (32 MB).
 BROADCAST_NODES = 2_000_000
+SKETCH_LONGS = 8
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -73,19 +80,36 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each bucket is odd, as bits of a few longs."""
+    bits = 64 * SKETCH_LONGS
+    odd = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def maybe_similar(a: str, b: str, percent: int) -> Column:
+    """False only if the sizes or sketches of ``a`` and ``b`` rule the similarity out."""
+    small_side, large_side = f"least({a}.n_shingles, {b}.n_shingles)", f"greatest({a}.n_shingles, {b}.n_shingles)"
+    differing = " + ".join(f"bit_count({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range(SKETCH_LONGS))
+    return F.expr(
+        f"100 * {small_side} >= {percent} * {large_side}"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * ({a}.n_shingles + {b}.n_shingles)"
+    )
+
+
 def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd.DataFrame]:
-    """Size, node and signatures of each text; of equal sets in a task only the first gets signatures."""
+    """Size, node, sketch and signatures of each text; of equal sets in a task only the first gets the last two."""
     seen: set[int | None] = {None}
     for batch in batches:
         rows = []
         for text in batch:
             shingles = shingle_set(text, width)
             node = set_node(shingles) if len(shingles) else None
-            own = np.empty(0, np.int64) if node in seen else signatures(shingles, percent).view(np.int64)
+            new = node not in seen
             seen.add(node)
-            rows.append((len(shingles), node, own))
-        sizes, nodes, own = zip(*rows) if rows else ((), (), ())
-        yield pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "signatures": own})
+            rows.append((len(shingles), node, sketch(shingles) if new else None, signatures(shingles, percent).view(np.int64) if new else None))
+        sizes, nodes, sketches, own = zip(*rows) if rows else ((), (), (), ())
+        yield pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches, "signatures": own})
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -132,7 +156,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = docs.select("doc_id", "text")
     signed = materialize(
         with_results(
-            texts, ["doc_id"], "text", partial(_sign, width=width, percent=percent), "n_shingles long, node long, signatures array<long>"
+            texts,
+            ["doc_id"],
+            "text",
+            partial(_sign, width=width, percent=percent),
+            "n_shingles long, node long, sketch array<long>, signatures array<long>",
         ),
         f"{folder}/signed",
     )
@@ -144,8 +172,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = materialize(pairs, f"{folder}/{name}_pairs")
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        # One or a few texts of each wanted set, found by id, so that Python sees no others.
+        holders = signed.filter("sketch is not null").join(small(wanted, BROADCAST_NODES), "node", "left_semi")
+        holders = small(holders.select(F.col("doc_id").alias("holder")).distinct(), BROADCAST_NODES)
+        chosen = texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
         sets = materialize(
-            texts.mapInPandas(partial(_sets, width=width), "node long, shingles array<long>")
+            chosen.mapInPandas(partial(_sets, width=width), "node long, shingles array<long>")
             .join(small(wanted, BROADCAST_NODES), "node", "left_semi")
             .groupBy("node")
             .agg(F.first("shingles").alias("shingles")),
@@ -157,16 +189,36 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("total"))
         return materialize(common.filter(f"100 * n >= {percent} * (total - n)").select("a", "b"), f"{folder}/{name}_links")
 
-    stars = shared.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = verified(stars, "star")
+    in_question = shared.select("node").distinct()
+    nodes = materialize(
+        signed.filter("sketch is not null")
+        .join(small(in_question, BROADCAST_NODES), "node", "left_semi")
+        .groupBy("node")
+        .agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        f"{folder}/nodes",
+    )
+    stars = shared.filter("node != leader").select("leader", "node").distinct()
+    first = (
+        stars.join(nodes.alias("b"), "node")
+        .join(nodes.withColumnRenamed("node", "leader").alias("a"), "leader")
+        .filter(maybe_similar("a", "b", percent))
+        .groupBy(F.col("node").alias("b"))
+        .agg(F.min("leader").alias("a"))
+    )
+    links = verified(first.select("a", "b"), "star")
     components = connected_components(links, f"{folder}/first")
 
-    placed = shared.join(components, "node", "left").select("signature", "node", "leader", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    apart = materialize(placed.join(mixed.select("signature"), "signature", "left_semi").distinct(), f"{folder}/apart")
-    left, right = apart.alias("l"), apart.alias("r")
+    apart = materialize(
+        placed.join(mixed.select("signature"), "signature", "left_semi").distinct().join(nodes, "node"), f"{folder}/apart"
+    )
     rest = (
-        left.join(right, F.expr("l.signature = r.signature and l.node < r.node and l.component != r.component and l.node != l.leader"))
+        apart.alias("l")
+        .join(
+            apart.alias("r"),
+            F.expr("l.signature = r.signature and l.node < r.node and l.component != r.component") & maybe_similar("l", "r", percent),
+        )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()
     )
