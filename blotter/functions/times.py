@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit month, day, hour (01-12) and minute, four-digit year, AM or PM.
-REPORT_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
+REPORT_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 
 
 def _parts(col: Column):
@@ -21,7 +21,7 @@ def _parts(col: Column):
 
     matched = col.rlike(REPORT_TIME_PATTERN)
     hour12 = part(4).try_cast("int")
-    pm = F.upper(part(6)) == "PM"
+    pm = part(6) == "PM"
     hour24 = F.when(hour12.between(1, 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
     return matched, part(3).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"), hour24, part(5).try_cast("int")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import report_date
@@ -14,7 +14,7 @@ from blotter.operators.joins import small
 DEFAULT_DAYS = 1095
 
 
-def reported_between(df: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def reported_between(df: DataFrame, start: dt.date | Column | None = None, end: dt.date | Column | None = None) -> DataFrame:
     """Rows whose report date lies in [start, end]; a missing bound is open.
 
     Rows without a report date fail any given bound and pass when both are absent.
@@ -28,9 +28,9 @@ def reported_between(df: DataFrame, start: dt.date | None = None, end: dt.date |
     return out
 
 
-def last_n_days(df: DataFrame, as_of: dt.date, days: int = DEFAULT_DAYS) -> DataFrame:
+def last_n_days(df: DataFrame, as_of: dt.date | Column, days: int = DEFAULT_DAYS) -> DataFrame:
     """Rows reported in [as_of - days, as_of] (days + 1 dates); rows without a date drop out."""
-    return reported_between(df, as_of - dt.timedelta(days=days), as_of)
+    return reported_between(df, F.date_sub(F.lit(as_of), days), as_of)
 
 
 def choose_campus(catalogue: DataFrame, text: str | None) -> DataFrame:

@@ -130,8 +130,10 @@ def collected_records(
     """Pages -> records with page cutoffs, the empty-record filter, campus codes and the window.
 
     Each crawl is one batch (batch_id = crawl_id); seq orders records by
-    campus ordinal, page and block. The date window is applied last, so pages
-    it would empty never end a run early.
+    campus ordinal, page and block; campuses outside the catalogue come after
+    it, placed by a hash of their name. The date window ends at ``as_of``, else
+    at each crawl's own last fetch, so a later crawl never takes records from an
+    earlier one. It is applied last, so pages it would empty never end a run early.
     """
     chosen = FL.choose_campus(catalogue, campus_text).select(F.col("campus_name").alias("campus"))
     pages = pages.join(F.broadcast(chosen), "campus", "left_semi") if campus_text else pages
@@ -139,9 +141,12 @@ def collected_records(
     kept = P.page_cutoffs(counted).select(*X.PAGE_KEY)
     recs = X.page_records(counted.join(kept, X.PAGE_KEY, "left_semi"), codes)
     if as_of is None:
-        as_of = counted.agg(F.to_date(F.max("fetched_at"))).first()[0] or dt.date.today()
-    recs = FL.last_n_days(recs, as_of, days)
-    seq = F.shiftleft(F.col("campus_ord").cast("long"), 40) + F.shiftleft(F.col("page").cast("long"), 20) + F.col("block")
+        crawled = counted.groupBy("crawl_id").agg(F.coalesce(F.to_date(F.max("fetched_at")), F.current_date()).alias("crawl_date"))
+        recs = FL.last_n_days(recs.join(crawled, "crawl_id"), F.col("crawl_date"), days)
+    else:
+        recs = FL.last_n_days(recs, as_of, days)
+    uncatalogued = F.lit(1024) + F.pmod(F.xxhash64("campus"), F.lit(1 << 22))
+    seq = F.shiftleft(F.coalesce(F.col("campus_ord").cast("long"), uncatalogued), 40) + F.shiftleft(F.col("page").cast("long"), 20) + F.col("block")
     return recs.select(
         F.col("crawl_id").alias("batch_id"),
         seq.alias("seq"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +113,7 @@ def run_load(spark: SparkSession, root: str, loaded_at: str | None = None, out:
     stamp = loaded_at or latest_scrape_text(spark, records)
     log = CommitLog(spark, f"{folder}/warehouse")
     before = committed_warehouse(spark, root, log)
-    result = L.load_batch(records, before, read_table(spark, root, "campus_codes"), stamp, f"{folder}/work")
+    result = L.load_batch(records, before, read_table(spark, root, "campus_codes"), stamp, f"{folder}/work/{uuid.uuid4().hex}")
     append_delta(spark, log, before, result)
     return result
 

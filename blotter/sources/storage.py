@@ -75,9 +75,10 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
 class CommitLog:
     """Append-only log of committed versions of a table set under one folder.
 
-    ``<folder>/versions/<n>/`` holds version n; ``<folder>/commits/<n>/`` is
-    its commit record, written only after every table of the version is
-    complete. Version folders without a commit record are ignored.
+    ``<folder>/versions/<n>/`` holds version n; ``<folder>/commits/<n>-<id>/``
+    is its commit record, written only after every table of the version is
+    complete. Version folders without a commit record are ignored, and a commit
+    that was cut short never stands in the way of the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -121,7 +122,7 @@ class CommitLog:
         """
         rows = [dict({"last_batch_id": None, "note": None, "step": None}, **r) for r in records]
         frame = self.spark.createDataFrame([tuple(r[f] for f in COMMIT_SCHEMA.names) for r in rows], COMMIT_SCHEMA)
-        frame.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{rows[0]['version']:08d}")
+        frame.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{rows[0]['version']:08d}-{uuid.uuid4().hex[:8]}")
         self.records().extend(rows)
 
 
