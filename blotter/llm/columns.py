@@ -19,7 +19,7 @@ def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         run = np.cumsum([len(t) if t else 0 for t in batch]) // PIECE_CHARS
         cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
-            yield batch.iloc[start:end]
+            yield batch.iloc[start:end].reset_index(drop=True)
 
 
 def with_results(docs: DataFrame, keep: list[str], column: str, function: Callable, schema: str) -> DataFrame:
