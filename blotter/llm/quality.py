@@ -31,7 +31,8 @@ CLASSES[list(b".,;:!?'\"()-")] = 4
 CLASSES[192:] = 6  # lead bytes; continuation bytes count for nothing
 CLASSES[128:192] = 7
 MIN_WORDS = 50
-MAX_DISTANCE = 0.3
+# Labelled texts that pass the counts: the distance with the smallest sum of both error rates, good texts dropped and bad ones kept.
+MAX_DISTANCE = 0.215
 
 
 def histograms(text: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -176,6 +176,17 @@ def test_quality_counts_and_verdict(spark):
     assert kept[80] and not kept[100]
 
 
+def test_rows_of_table_cells_are_no_prose(spark):
+    rng = random.Random(6)
+    common = "the of and to in is that for it was".split()
+    good = [" ".join(w for _ in range(60) for w in (rng.choice(common), "".join(rng.choices("aeinorst", k=6)))) + "." for _ in range(20)]
+    # Made-up table rows for the test: the same words between bars.
+    cells = [" | ".join(text.split()) for text in good]
+    rows = quality.quality_verdicts(frame(spark, good + cells), quality.language_references(frame(spark, good))).collect()
+    assert [r["kept"] for r in sorted(rows)] == [True] * 20 + [False] * 20
+    assert not any(r["base_failed"] for r in rows)
+
+
 def test_licence_notices_survive_small_changes():
     found = license_scan.find_licenses("Prose.\nlicensed under the APACHE license version 2.0\nMore prose.", 0.85)
     assert [name for name, _, _ in found] == ["Apache-2.0"]
