@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -88,14 +88,50 @@ def feature(machine, text: str | None) -> float:
     return found_weight(machine, folded) / np.log2(8 + folded.count(" ")) if len(machine) else 0.0
 
 
-def _count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def words_under(folded: str, beginnings: frozenset[str]) -> set[str]:
+    """Whole words of a text that start with one of the beginnings."""
+    words = {f" {word[:40]} " for word in folded.split()}
+    return {w for w in words if any(w[: n + 1] in beginnings for n in range(SHORTEST, LONGEST + 1))}
+
+
+def _count_entries(batches: Iterator[pd.DataFrame], find: Callable[[str], set[str]]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for toxic, rows in batch.groupby("toxic"):
             counts: Counter = Counter()
             for text in rows["text"]:
-                counts.update(entries(fold(text)))
-            counts[""] = len(rows)
-            yield pd.DataFrame({"entry": list(counts), "toxic": int(toxic), "n": list(counts.values())})
+                counts.update(find(fold(text)))
+            if counts:
+                yield pd.DataFrame({"entry": list(counts), "toxic": int(toxic), "n": list(counts.values())})
+
+
+def entry_odds(rows: DataFrame, find: Callable[[str], set[str]], bad: int, good: int) -> DataFrame:
+    """entry, toxic texts with it, and log-odds of toxic against other texts, for what ``find`` finds."""
+    counts = rows.mapInPandas(partial(_count_entries, find=find), "entry string, toxic int, n long")
+    table = counts.groupBy("entry").agg(
+        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
+        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
+    )
+    odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
+    return table.select("entry", "bad", odds.alias("w"))
+
+
+def without_nested(strong: dict[str, tuple[int, float]]) -> dict[str, float]:
+    """Weights of the entries to keep of (toxic texts, weight) by entry.
+
+    A beginning gives way to the beginnings one letter longer when these are in
+    as many toxic texts; otherwise it stands for every entry under it.
+    """
+    longer: Counter = Counter()
+    for entry, (bad, _) in strong.items():
+        if entry[-1] != " ":
+            longer[entry[:-1]] += bad
+    weights: dict[str, float] = {}
+    for entry in sorted(strong, key=lambda e: (len(e), e)):
+        bad, weight = strong[entry]
+        covered = any(entry[:n] in weights for n in range(SHORTEST + 1, len(entry)))
+        if not covered and (entry[-1] == " " or longer[entry] < bad):
+            weights[entry] = weight
+    return weights
 
 
 def _features(batches: Iterator[pd.DataFrame], weights: dict[str, float]) -> Iterator[pd.DataFrame]:
@@ -121,31 +157,19 @@ def train_toxicity(labelled: DataFrame, min_share: float = 0.01, min_log_odds: f
 
     An entry is in at least ``min_share`` of the toxic texts (so the lexicon's
     size has a bound) and far commoner there than elsewhere. Of nested word
-    beginnings the shortest that qualifies stays. Words under an entry that
-    are mostly harmless become exceptions.
+    beginnings the longest that cover the same toxic texts stay. Words under an
+    entry that are no commoner in toxic texts than elsewhere become exceptions.
     """
     rows = labelled.select("text", "toxic").filter("toxic is not null")
-    counts = rows.mapInPandas(_count_entries, "entry string, toxic int, n long")
-    table = counts.groupBy("entry").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
-    )
-    totals = table.filter("entry = ''").first()
-    if totals is None or not totals["bad"]:
+    totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    bad, good = totals.get(1, 0), totals.get(0, 0)
+    if not bad:
         return ToxicityModel({}, 1.0, -5.0)
-    bad, good = totals["bad"], totals["good"]
-    odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    strong = (
-        table.filter((F.col("entry") != "") & (F.col("bad") >= max(3.0, min_share * bad)))
-        .withColumn("w", odds)
-        .filter(F.col("w") >= min_log_odds)
-        .select("entry", "w")
-        .collect()
-    )
-    weights: dict[str, float] = {}
-    for row in sorted(strong, key=lambda r: (len(r["entry"]), r["entry"])):
-        if not any(row["entry"][:n] in weights for n in range(SHORTEST + 1, len(row["entry"]))):
-            weights[row["entry"]] = row["w"]
+    strong = entry_odds(rows, entries, bad, good).filter((F.col("bad") >= max(3.0, min_share * bad)) & (F.col("w") >= min_log_odds)).collect()
+    weights = without_nested({r["entry"]: (r["bad"], r["w"]) for r in strong})
+    beginnings = frozenset(e for e in weights if e[-1] != " ")
+    harmless = entry_odds(rows, partial(words_under, beginnings=beginnings), bad, good).filter(F.col("w") <= 0).collect()
+    weights |= {r["entry"]: 0.0 for r in harmless}
     weights |= {f" {phrase} ": 0.0 for phrase in EXCEPTION_PHRASES}
     points = rows.mapInPandas(partial(_features, weights=weights), "x double, toxic int").groupBy("x", "toxic").count().toPandas()
     slope, offset = fit_logistic(points["x"].to_numpy(float), points["toxic"].to_numpy(float), points["count"].to_numpy(float))

@@ -138,6 +138,18 @@ def test_toxic_words_are_found_when_disguised(spark):
     assert min(scores[:2]) > 0.5 > max(scores[2:])
 
 
+def test_harmless_words_that_begin_like_toxic_ones_do_not_count(spark):
+    # Made-up sentences for the test.
+    insults = ["worthless", "pathetic", "an idiot", "disgusting", "a disgrace", "dumb"]
+    rows = [(f"you are {insults[i % 6]} and number {i}", 1) for i in range(120)]
+    rows += [(f"a calm day with {'a dumbbell' if i % 40 == 0 else 'number'} {i}", 0) for i in range(400)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    harmless = ["This is worth reading.", "The path is long.", "An idiom.", "He came in disguise.", "Lift the dumbbell."]
+    texts = harmless + [f"You are {insult}." for insult in insults] + ["Such idiots."]
+    scores = [r["score"] for r in sorted(toxicity.toxicity_scores(frame(spark, texts), model).collect())]
+    assert max(scores[:5]) < 0.3 < min(scores[5:])
+
+
 def test_surrogates_keep_format_identity_and_turn_back(spark):
     # Made-up personal data for the test.
     text = "Mail a.b7@mail.example.com or +1 (476) 555-6291, from 10.0.0.7, card 4111111111111111, Mrs Anna Berg. Again a.b7@mail.example.com"
