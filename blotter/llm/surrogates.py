@@ -20,9 +20,15 @@ from pyspark.sql import DataFrame
 
 from blotter.llm.columns import with_results
 
+# What stands before a secret: a key's name, with any prefix, and a separator.
+SECRET_LABEL = (
+    r"(?=[TtSsPpAaCcEe])(?i:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|(?:api|access|secret|private|auth|account|encryption)[_ -]?key)"
+    r"[\"']?\]?[ \t]*(?::=|=>|[:=])[ \t]*"
+)
 DETECTORS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<=token = \")[0-9a-fA-F]{16,}(?=\")",
+    # Between quotes anything is a secret; without them it needs a digit, as prose and code follow such names too.
+    "secret": SECRET_LABEL + r"""(?:"(?:[^"\\\n]|\\.)+"|'(?:[^'\\\n]|\\.)+'|(?=[^\s\d"'<>(),;]*\d)[^\s"'<>(),;]{6,})""",
     "phone": r"(?<![\w+])\+\d{1,3} ?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",
     "card": r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
@@ -36,6 +42,8 @@ FIRST_NAMES = {
 # Characters that replace each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèêâôûäöü", "çñß", "ÁÉÍÓÚÀÈÊÂÔÛÄÖÜ", "ÇÑ"]
 HEX = ["0123456789abcdef", "ABCDEF"]
+HEX_KEY = re.compile(r"[\"']?[0-9a-fA-F]{16,}[\"']?")
+LABEL = re.compile(SECRET_LABEL)
 LETTERS = [*ALPHABETS, "абвгдежзиклмнопрстуфхцчшщэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 ROUNDS = 6
 
@@ -84,8 +92,15 @@ def surrogate(kind: str, value: str, key: bytes, back: bool = False) -> str:
     key = hashlib.sha256(key + kind.encode()).digest()
     if kind == "ip":
         return ".".join(map(str, permute([int(p) for p in value.split(".")], [256] * 4, key, back)))
-    if kind == "secret":
-        return replace_characters(value, key, HEX, back)
+    if kind == "secret":  # the label stays
+        start = LABEL.match(value).end()
+        label, value = value[:start], value[start:]
+        if HEX_KEY.fullmatch(value):
+            return label + replace_characters(value, key, HEX, back)
+        while True:  # hexadecimal keys are taken by hexadecimal keys
+            value = replace_characters(value, key, LETTERS, back)
+            if not HEX_KEY.fullmatch(value):
+                return label + value
     if kind == "phone":  # the country code stays
         code = re.match(r"\+\d{1,3}(?=[ (])|\+\d", value)[0]
         return code + replace_characters(value[len(code) :], key, ALPHABETS, back)

@@ -164,6 +164,29 @@ def test_surrogates_keep_format_identity_and_turn_back(spark):
     assert [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == ODD_TEXTS
 
 
+def test_secrets_are_replaced_in_every_usual_form():
+    # Made-up credentials for the test.
+    secrets = {
+        'TOKEN = "{}"': "0123456789abcdef0123456789abcdef01234567",
+        'token = "{}"': "0123456789abcdef0123456789abcdef01234567",
+        "password: '{}'": "correct horse",
+        '{{"api_key": "{}"}}': "sk-Zx81_qwPLm",
+        "export DB_PASSWORD={}": "hunter2hunter",
+        "aws_secret_access_key = {}": "wJalr/K7MDENG+bPxRfi",
+    }
+    made = []
+    for line, secret in secrets.items():
+        text = line.format(secret)
+        new, found = surrogates.replace_entities(text, b"key")
+        assert found == 1 and secret not in new and len(new) == len(text)
+        start = text.index(secret)
+        assert new[:start] == text[:start] and new[start + len(secret) :] == text[start + len(secret) :]
+        made.append(new[start : start + len(secret)])
+    assert made[0] == made[1]
+    for text in ("Password: ask the office.", "token = next_token(line)", "The secret: patience."):
+        assert surrogates.replace_entities(text, b"key") == (text, 0)
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = (
         "<html><head><title>T</title><script>'</p>'</script></head><body><nav><a href='/'>Home</a></nav>"
