@@ -1,8 +1,9 @@
-"""Finds licence notices: lines and paragraphs compared with templates by Dice coefficient.
+"""Finds licence notices, headers and texts: passages compared with templates by Dice coefficient.
 
 Text is normalised to words; two texts are as similar as twice their common
-word bigrams over the sum of their bigrams. A template is only compared with
-passages whose size lets the coefficient reach the threshold.
+word bigrams over the sum of their bigrams. A passage is any run of sentences
+and lines. A template is only compared with passages whose size and common
+bigrams let the coefficient reach the threshold.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from blotter.llm.columns import with_results
+from blotter.llm.license_texts import LONG_TEXTS
 
 # Short notices by SPDX identifier.
 NOTICES = [
@@ -34,42 +37,60 @@ NOTICES = [
 ]
 FIELDS = ("license", "score", "passage")
 WORD = re.compile(r"[^\W_]+")
+# Up to the end of a sentence or line.
+SENTENCE = re.compile(r"[^\n]+?(?:[.!?:;](?=\s)|(?=\n)|\Z)")
 
 
-def bigrams(text: str) -> Counter:
-    words = ["", *WORD.findall(text.lower()), ""]
-    return Counter(zip(words, words[1:])) if len(words) > 2 else Counter()
+def bigrams(words: list[str]) -> Counter:
+    return Counter(zip(["", *words], [*words, ""]))
 
 
 def dice(a: Counter, b: Counter) -> float:
     return 2 * sum((a & b).values()) / max(a.total() + b.total(), 1)
 
 
-TEMPLATES = [(name, bigrams(text)) for name, text in NOTICES]
+TEMPLATES = [(name, bigrams(WORD.findall(text.lower()))) for name, text in NOTICES + LONG_TEXTS]
+KNOWN = frozenset(pair for _, template in TEMPLATES for pair in template)
 
 
-def passages(text: str) -> Iterator[str]:
-    """Each line, and each run of lines between empty ones."""
-    for paragraph in re.split(r"\n\s*\n", text):
-        lines = paragraph.split("\n")
-        yield from lines
-        if len(lines) > 1:
-            yield paragraph
+def similar_runs(sentences: list[list[str]], template: Counter, threshold: float) -> Iterator[tuple[float, int, int]]:
+    """(coefficient, first, end) of the runs of sentences that reach the threshold."""
+    words = [w for sentence in sentences for w in sentence]
+    starts = [0, *accumulate(map(len, sentences))]
+    common = [0, *accumulate(pair in template for pair in zip(words, [*words[1:], ""]))]
+    size, low = template.total(), threshold / (2 - threshold)
+    for first in range(len(sentences)):
+        # A run without a common bigram up to its second sentence is better without its first.
+        if common[starts[first + 1]] == common[starts[first]]:
+            continue
+        for end in range(first + 1, len(sentences) + 1):
+            own = starts[end] - starts[first] + 1
+            if own * low > size:
+                break
+            # Both edges may match too.
+            if own >= low * size and 2 * (common[starts[end]] - common[starts[first]] + 2) >= threshold * (own + size):
+                score = dice(bigrams(words[starts[first] : starts[end]]), template)
+                if score >= threshold:
+                    yield score, first, end
 
 
 def find_licenses(text: str | None, threshold: float) -> list[tuple[str, float, str]]:
-    """(licence, coefficient, passage) of each passage's best template, once per licence."""
-    longest = max(t.total() for _, t in TEMPLATES) * (2 - threshold) / threshold
+    """(licence, coefficient, passage) of each licence's best passage; a passage counts for its best licence only."""
+    words = WORD.findall((text or "").lower())
+    held = KNOWN.intersection(zip(words, words[1:]))
+    low = threshold / (2 - threshold)
+    near = [(name, t) for name, t in TEMPLATES if sum(n for pair, n in t.items() if pair in held or "" in pair) >= low * t.total()]
+    if not near:
+        return []
+    spans = [(m.span(), found) for m in SENTENCE.finditer(text) if (found := WORD.findall(m[0].lower()))]
+    sentences = [found for _, found in spans]
+    runs = [(-score, first, end, name) for name, t in near for score, first, end in similar_runs(sentences, t, threshold)]
+    taken = bytearray(len(spans))
     best: dict[str, tuple[float, str]] = {}
-    for passage in passages(text or ""):
-        # More words than the longest template allows bigrams.
-        if len(passage.split(None, int(longest) + 1)) > longest + 1 or not (own := bigrams(passage)):
-            continue
-        size, low = own.total(), threshold / (2 - threshold)
-        near = [(dice(own, t), name) for name, t in TEMPLATES if low * size <= t.total() <= size / low]
-        score, name = max(near, default=(0.0, ""))
-        if score >= threshold and score > best.get(name, (0.0, ""))[0]:
-            best[name] = (score, passage)
+    for score, first, end, name in sorted(runs):
+        if not any(taken[first:end]):
+            taken[first:end] = b"\1" * (end - first)
+            best.setdefault(name, (-score, text[spans[first][0][0] : spans[end - 1][0][1]].strip()))
     return [(name, *found) for name, found in sorted(best.items())]
 
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+import textwrap
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from blotter.llm import (
     decontamination,
     language_id,
     license_scan,
+    license_texts,
     main_text,
     near_duplicates,
     quality,
@@ -222,6 +224,15 @@ def test_rows_of_table_cells_are_no_prose(spark):
     assert not any(r["base_failed"] for r in rows)
 
 
+def test_whole_licence_texts_and_notices_within_a_line_are_found():
+    for name, text in license_texts.LONG_TEXTS:
+        lines = textwrap.wrap(text, 70)
+        comment = "Prose before it.\n\n# Copyright 2020 X\n#\n# " + "\n# ".join([*lines[:3], "", *lines[3:]]) + "\n\nProse after it."
+        assert [f[0] for f in license_scan.find_licenses(comment, 0.85)] == [name]
+    found = license_scan.find_licenses("Copyright 2020 X. Released under the MIT License. Have fun.", 0.85)
+    assert found == [("MIT", 1.0, "Released under the MIT License.")]
+
+
 def test_licence_notices_survive_small_changes():
     found = license_scan.find_licenses("Prose.\nlicensed under the APACHE license version 2.0\nMore prose.", 0.85)
     assert [name for name, _, _ in found] == ["Apache-2.0"]
