@@ -9,13 +9,10 @@ DataFrame operations on the small parsed rows.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -31,6 +28,7 @@ from pyspark.sql.types import (
 from blotter.functions.codes import code_from_number
 from blotter.operators.html_blocks import FIELDS, parse_blocks
 from blotter.operators.resolve import default_code_for_label
+from blotter.sources.packaging import ship_package
 
 PAGE_KEY = ["crawl_id", "campus", "page"]
 
@@ -101,28 +99,6 @@ def _arrow_type(field: StructField) -> pa.DataType:
     return pa.list_(pa.field("element", _ARROW_BLOCK, False))
 
 
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per SparkContext)."""
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="blotter-pyfiles-")
-    archive = os.path.join(folder, "blotter.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.join("blotter", os.path.relpath(full, pkg_dir)))
-    # Spark serves the archive from this path for the life of the context.
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page copy with its parsed blocks (``PARSED_PAGE_SCHEMA``).
 

@@ -66,6 +66,31 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one run, in a fresh folder under the shared work folder.
+
+    ``drop`` deletes a table after its last use, so a long job never holds all
+    its steps on disk at once. It only knows tables that this run has written.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self.folder = new_run_dir(spark, job)
+        self._written: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back, cutting its lineage."""
+        path = f"{self.folder}/{len(self._written):03d}_{name}"
+        self._written[name] = path
+        return materialize(df, path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that no unfinished step reads any more."""
+        for name in names:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._written[name])
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
     """Write a set of tables as ``<folder>/<name>.parquet``; fails if any exists."""
     for name, df in tables.items():
