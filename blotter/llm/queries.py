@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from blotter.llm import (
     byte_bpe,
     decontamination,
+    embedding_duplicates,
     language_id,
     license_scan,
     main_text,
     near_duplicates,
     quality,
+    ranked_search,
     surrogates,
     token_counts,
     toxicity,
@@ -107,3 +109,13 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of 0.98 or more."""
+    return embedding_duplicates.embedding_groups(table(spark, root, "embeddings"), cosine=0.98)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.ranked_search(table(spark, root, "documents"), table(spark, root, "benchmark"), top=50)
