@@ -27,7 +27,7 @@ from blotter.sources.storage import Scratch
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 # Words that a task counts before it hands them on.
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 100_000
 # Grams of one kind that are compared directly.
 CROWDED = 200
 

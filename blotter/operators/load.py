@@ -41,9 +41,11 @@ STEP = "step_batch"
 def seed_campuses(campuses: DataFrame, codes: DataFrame) -> DataFrame:
     """The campus table plus every listed code it lacks, with ids after the largest.
 
-    New rows are numbered in ascending ordinal. Seeding twice equals seeding once.
+    New rows are numbered in ascending ordinal; a repeated code counts once, at
+    its lowest ordinal. Seeding twice equals seeding once.
     """
-    missing = codes.join(campuses.select("campus_code"), "campus_code", "left_anti")
+    listed = codes.groupBy("campus_code").agg(F.min("ordinal").alias("ordinal"), F.min_by("campus_name", "ordinal").alias("campus_name"))
+    missing = listed.join(campuses.select("campus_code"), "campus_code", "left_anti")
     start = max_key(campuses, "campus_id")
     added = missing.crossJoin(start).select(
         (F.col("_max") + F.row_number().over(Window.orderBy("ordinal"))).cast("long").alias("campus_id"),
@@ -152,7 +154,6 @@ def link_rows(tokens: DataFrame, all_types: DataFrame) -> DataFrame:
     return (
         tokens.join(types, "offense_code")
         .select(F.col("id").alias("incident_id"), "offense_id", F.col("batch_id").alias(STEP))
-        .distinct()
     )
 
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.clock import utc_wall_clock
 from blotter.operators import extract as X
 from blotter.operators import filters as FL
 from blotter.operators import pages as P
 from blotter.operators.joins import small
 from blotter.sources import sinks
+from blotter.sources.files import write_files
+from blotter.sources.packaging import ship_package
 from blotter.sources.schemas import SCHEMAS
-from blotter.sources.storage import materialize, new_run_dir
+from blotter.sources.storage import Scratch, materialize, new_run_dir
 from blotter.sources.tables import read_table
 
 RECORD_COLUMNS = [
@@ -85,29 +90,34 @@ def read_page_archive(spark: SparkSession, path: str, campus: str | None = None)
 
 # Saved pages are named after the campus label (spaces as underscores) and the page number.
 HTML_PAGE_FILE = r"([^/]+)_page([0-9]+)\.html$"
+SAVED_CRAWL_FILE = r"/([0-9]+)/[^/]+\.html$"
 
 
-def read_html_pages(spark: SparkSession, path: str, crawl_id: int, catalogue: DataFrame, fetched_at=None) -> DataFrame:
-    """Pages saved as ``{Campus_Name}_page{n}.html`` files, as ``log_pages`` rows of one crawl.
+def read_html_pages(spark: SparkSession, path: str, crawl_id: int | None, catalogue: DataFrame, fetched_at=None) -> DataFrame:
+    """Pages saved as ``{Campus_Name}_page{n}.html`` files, as ``log_pages`` rows.
 
-    Each file is read whole by the task that lists it (files spread over the
-    cluster); the campus comes from the file name, matched to the catalogue
-    label with spaces written as underscores, else the name with underscores
-    read as spaces. A saved page was a successful fetch, so ``ok`` is true.
+    ``path`` holds the files of crawl ``crawl_id`` or, without one, a folder per
+    crawl named after its number. Each file is read whole by the task that lists
+    it (files spread over the cluster); the campus comes from the file name,
+    matched to the catalogue label with spaces written as underscores, else the
+    name with underscores read as spaces. A saved page was a successful fetch,
+    so ``ok`` is true.
     """
-    files = spark.read.option("pathGlobFilter", "*.html").text(path, wholetext=True)
+    files = spark.read.option("pathGlobFilter", "*.html").option("recursiveFileLookup", crawl_id is None).text(path, wholetext=True)
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     named = files.select(
-        F.regexp_extract("_metadata.file_path", HTML_PAGE_FILE, 1).alias("_stem"),
-        F.regexp_extract("_metadata.file_path", HTML_PAGE_FILE, 2).alias("_page"),
+        F.regexp_extract(name, HTML_PAGE_FILE, 1).alias("_stem"),
+        F.regexp_extract(name, HTML_PAGE_FILE, 2).alias("_page"),
+        (F.regexp_extract(name, SAVED_CRAWL_FILE, 1).try_cast("long") if crawl_id is None else F.lit(crawl_id).cast("long")).alias("crawl_id"),
         F.col("value").alias("html"),
-    ).where(F.col("_stem") != "")
+    ).where((F.col("_stem") != "") & F.col("crawl_id").isNotNull())
     labels = small(
-        catalogue.select(
-            F.regexp_replace("campus_name", " ", "_").alias("_stem"), F.col("campus_name").alias("_name"), "ordinal"
+        catalogue.groupBy(F.regexp_replace("campus_name", " ", "_").alias("_stem")).agg(
+            F.min_by("campus_name", "ordinal").alias("_name"), F.min("ordinal").alias("ordinal")
         )
     )
     return named.join(labels, "_stem", "left").select(
-        F.lit(crawl_id).cast("long").alias("crawl_id"),
+        "crawl_id",
         F.coalesce("_name", F.regexp_replace("_stem", "_", " ")).alias("campus"),
         F.col("ordinal").cast("int").alias("campus_ord"),
         F.col("_page").cast("int").alias("page"),
@@ -117,6 +127,63 @@ def read_html_pages(spark: SparkSession, path: str, crawl_id: int, catalogue: Da
     )
 
 
+def save_html_pages(pages: DataFrame, folder: str) -> int:
+    """Save every fetched page unchanged as ``<folder>/<crawl_id>/{Campus_Name}_page{n}.html``; returns their number.
+
+    The tasks that hold the pages write them, so ``folder`` must be one that all
+    executors reach. A task that runs again writes the same files again.
+    """
+    ship_package(pages.sparkSession)
+    fetched = pages.where(F.col("ok") & F.col("html").isNotNull())
+    stem = F.concat(F.regexp_replace("campus", " ", "_"), F.lit("_page"), "page", F.lit(".html"))
+    named = fetched.select(F.col("crawl_id").cast("string").alias("crawl"), stem.alias("file"), "html")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return write_files(batches, folder)
+
+    return named.mapInArrow(write, "files bigint").agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
+def kept_page_records(pages: DataFrame, codes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Records on the pages that the page cutoffs keep."""
+    counted = scratch.keep(X.with_counts(X.distinct_parsed_pages(pages)), "parsed_pages")
+    kept = P.page_cutoffs(counted).select(*X.PAGE_KEY)
+    return X.page_records(counted.join(kept, X.PAGE_KEY, "left_semi"), codes).select(*RECORD_COLUMNS)
+
+
+def collect_saved_html(spark: SparkSession, folder: str, catalogue: DataFrame, codes: DataFrame) -> DataFrame:
+    """Collect records again from pages that ``save_html_pages`` saved, without the site or the archive."""
+    return kept_page_records(read_html_pages(spark, folder, None, catalogue), codes, Scratch(spark, "collect_saved_html"))
+
+
+def collect_campus_history(
+    spark: SparkSession,
+    root: str,
+    text: str | None = "mar",
+    days: int = 60,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Records of the campus that ``text`` names (none: of all) from every crawl, written as JSON.
+
+    Each crawl has its own window of report dates: the ``days`` before the day it
+    began, and that day. ``start`` or ``end`` replaces a bound. The window
+    never ends a page run early.
+    """
+    pages = _pages(spark, root)
+    began = F.to_date(utc_wall_clock(spark, F.min("fetched_at")))
+    crawls = pages.groupBy("crawl_id").agg(began.alias("crawl_date"))
+    chosen = FL.choose_campus(read_table(spark, root, "campus_catalogue"), text).select(F.col("campus_name").alias("campus"))
+    scratch = Scratch(spark, "collect_campus_history")
+    records = kept_page_records(pages.join(small(chosen), "campus", "left_semi"), read_table(spark, root, "campus_codes"), scratch)
+    first = F.date_sub("crawl_date", days) if start is None else F.lit(start)
+    windowed = FL.reported_between(records.join(crawls, "crawl_id"), first, F.col("crawl_date") if end is None else F.lit(end)).select(*RECORD_COLUMNS)
+    target = f"{out or scratch.folder}/records.json"
+    sinks.write_records_json(windowed, target)
+    return spark.read.schema(windowed.schema).json(target)
+
+
 def collected_records(
     spark: SparkSession,
     pages: DataFrame,
@@ -132,7 +199,7 @@ def collected_records(
     Each crawl is one batch (batch_id = crawl_id); seq orders records by
     campus ordinal, page and block; campuses outside the catalogue come after
     it, placed by a hash of their name. The date window ends at ``as_of``, else
-    at each crawl's own last fetch, so a later crawl never takes records from an
+    on the day each crawl began, so a later crawl never takes records from an
     earlier one. It is applied last, so pages it would empty never end a run early.
     """
     chosen = FL.choose_campus(catalogue, campus_text).select(F.col("campus_name").alias("campus"))
@@ -141,7 +208,7 @@ def collected_records(
     kept = P.page_cutoffs(counted).select(*X.PAGE_KEY)
     recs = X.page_records(counted.join(kept, X.PAGE_KEY, "left_semi"), codes)
     if as_of is None:
-        crawled = counted.groupBy("crawl_id").agg(F.coalesce(F.to_date(F.max("fetched_at")), F.current_date()).alias("crawl_date"))
+        crawled = counted.groupBy("crawl_id").agg(F.coalesce(F.to_date(F.min("fetched_at")), F.current_date()).alias("crawl_date"))
         recs = FL.last_n_days(recs.join(crawled, "crawl_id"), F.col("crawl_date"), days)
     else:
         recs = FL.last_n_days(recs, as_of, days)

@@ -101,18 +101,21 @@ def new_incidents(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("batch_id", "seq", "incident_number", F.col("campus_id").cast("long"))
 
 
-def run_load(spark: SparkSession, root: str, loaded_at: str | None = None, out: str | None = None) -> L.LoadResult:
-    """Load every record batch on top of the warehouse under ``root`` and commit the rows it adds.
-
-    The new version is the base tables plus this load's delta under
-    ``<out>/warehouse`` (see ``blotter.sources.versions``); nothing already
-    stored is rewritten.
+def run_load(
+    spark: SparkSession, root: str, loaded_at: str | None = None, out: str | None = None, base: str | None = None
+) -> L.LoadResult:
+    """Load every record batch under ``root`` on top of a warehouse and commit the rows it adds.
+
+    The warehouse is the one whose base tables lie under ``base``, or under
+    ``root``; it starts empty where there are none. The new version is the base
+    plus this load's delta under ``<out>/warehouse`` (see
+    ``blotter.sources.versions``); nothing already stored is rewritten.
     """
     records = _records(spark, root)
     folder = out or new_run_dir(spark, "load")
     stamp = loaded_at or latest_scrape_text(spark, records)
     log = CommitLog(spark, f"{folder}/warehouse")
-    before = committed_warehouse(spark, root, log)
+    before = committed_warehouse(spark, base or root, log)
     result = L.load_batch(records, before, read_table(spark, root, "campus_codes"), stamp, f"{folder}/work/{uuid.uuid4().hex}")
     append_delta(spark, log, before, result)
     return result
@@ -123,6 +126,17 @@ def load_records_batch(spark: SparkSession, root: str, loaded_at: str | None = N
     return run_load(spark, root, loaded_at).inserted_incidents
 
 
+def first_warehouse_load(spark: SparkSession, root: str, loaded_at: str | None = None, out: str | None = None) -> DataFrame:
+    """Create a warehouse from the code list and all record batches alone; returns its incidents.
+
+    All four tables and the outcomes per batch land under ``out`` (a fresh
+    folder by default). Calling it again with the same ``out`` continues that
+    warehouse, as any later load does.
+    """
+    folder = out or new_run_dir(spark, "first_warehouse_load")
+    return run_load(spark, root, loaded_at, folder, base=f"{folder}/base").inserted_incidents
+
+
 def load_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: records inserted, rejected as unresolved, or skipped as duplicates."""
     wh = read_warehouse(spark, root)
@@ -193,6 +207,13 @@ SELECT id, nullif(incident_number, '') AS incident_number, campus_id, reported_d
        nature_of_incident, location, {LOADED_AT_SQL} AS created_at
 FROM staged"""
 
+# The same load where no warehouse exists yet: its tables are there, but empty.
+_NEW_WAREHOUSE_CTE = """campuses AS (SELECT CAST(0 AS BIGINT) AS campus_id, '' AS campus_code, '' AS campus_name WHERE false),
+incidents AS (SELECT CAST(0 AS BIGINT) AS id, '' AS incident_number WHERE false),
+offense_types AS (SELECT CAST(0 AS BIGINT) AS offense_id, '' AS offense_code, '' AS description WHERE false)"""
+
+FIRST_LOAD_SQL = LOADED_INCIDENTS_SQL.replace("WITH ", f"WITH {_NEW_WAREHOUSE_CTE}, ", 1)
+
 UPSERTED_OFFENSE_TYPES_SQL = f"""WITH {INSERTED_CTE} SELECT * FROM all_types"""
 
 NEW_LINKS_SQL = f"""WITH {INSERTED_CTE}

@@ -16,24 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from blotter.functions.text import blank
-from blotter.functions.times import report_time
+from blotter.functions.times import report_instant_utc, report_time
 from blotter.operators import extract as X
 from blotter.operators import load as L
 from blotter.operators import pages as P
 from blotter.operators.joins import small
 from blotter.operators.records import KEY, explode_offenses
-from blotter.operators.resolve import resolve_campus
+from blotter.operators.resolve import CampusLookup, resolve_campus
 from blotter.plans.common import latest_scrape_text
 from blotter.plans.sql_fragments import RECORDS_CTE, RESOLVE_CTE, report_ts, strip
 from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
-from blotter.sources.storage import materialize, new_run_dir, write_tables
+from blotter.sources.storage import CommitLog, materialize, new_run_dir
 from blotter.sources.tables import read_table
-from blotter.sources.versions import committed_warehouse
+from blotter.sources.versions import append_delta, committed_deltas, committed_warehouse
 from blotter.streaming.sources import EpochCommits, read_stream
+from blotter.streaming.whole_batches import MAX_BYTES, WholeBatches
 
-# Late-listing allowance of the weekly counts, in days.
+# How late a listing may arrive to count or to be announced, in days.
 LATENESS_DAYS = 30
 
+_LATEST_TIME_DDL = "batch_id bigint, latest timestamp_ntz"
+_NUMBERS_DDL = "campus_id bigint, week date, incident_number string"
+_ANNOUNCED_DDL = "incident_number string, reported_at timestamp"
+_FEED_FIELDS = ["campus", "nature_of_incident", "location"]
+
 
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -47,43 +53,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ---- load ------------------------------------------------------------------
 
 
-def stream_load_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_load_records(spark: SparkSession, root: str, out: str | None = None, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Load record batches as they land; returns every incident inserted so far.
 
-    Copies of a record (same batch_id and seq) are dropped by the stream's own
-    de-duplication state, so a copy arriving in a later micro-batch inserts
-    nothing. Each micro-batch is one load on top of the committed warehouse,
-    committed once per epoch.
+    Only complete batches are loaded, in order, so neither files that cut a batch
+    up nor restarts change a row. Each step is one load on top of the committed
+    warehouse and becomes visible with its commit.
     """
     folder = out or new_run_dir(spark, "stream_load")
-    commits = EpochCommits(spark, f"{folder}/warehouse")
+    log = CommitLog(spark, f"{folder}/warehouse")
     codes = read_table(spark, root, "campus_codes")
 
-    def load_epoch(batch: DataFrame, epoch_id: int) -> None:
-        if commits.done(epoch_id):
-            return
-        before = committed_warehouse(spark, root, commits.log)
-        path = commits.new_dir(epoch_id)
-        result = L.load_batch(batch, before, codes, latest_scrape_text(spark, batch), f"{path}/work")
-        seeded = result.tables.campuses.join(before.campuses.select("campus_id"), "campus_id", "left_anti")
-        write_tables(
-            {
-                "campuses": seeded,
-                "incidents": result.inserted_incidents,
-                "offense_types": result.new_offense_types,
-                "incident_offenses": result.new_links,
-            },
-            path,
-        )
-        result.outcomes.write.mode("errorifexists").parquet(f"{path}/load_outcomes.parquet")
-        commits.commit(epoch_id, path)
+    def load(records: DataFrame, version: int) -> None:
+        before = committed_warehouse(spark, root, log)
+        result = L.load_batch(records, before, codes, latest_scrape_text(spark, records), f"{folder}/work/{uuid.uuid4().hex}")
+        append_delta(spark, log, before, result, note="stream", version=version)
 
-    stream = read_stream(spark, root, "log_records", max_files_per_trigger=1).dropDuplicates(KEY)
-    _run(stream.writeStream.foreachBatch(load_epoch), f"{folder}/checkpoint")
-    paths = commits.paths()
-    if not paths:
-        return spark.createDataFrame([], SCHEMAS["incidents"])
-    return spark.read.schema(SCHEMAS["incidents"]).parquet(*[f"{p}/incidents.parquet" for p in paths])
+    WholeBatches(spark, folder, log, load).run(root, max_bytes)
+    loaded = committed_deltas(spark, log, "incidents")
+    return _union(loaded) if loaded else spark.createDataFrame([], SCHEMAS["incidents"])
 
 
 # ---- pages -----------------------------------------------------------------
@@ -309,78 +297,96 @@ def stream_new_offense_alerts(spark: SparkSession, root: str, out: str | None =
     return spark.read.parquet(path)
 
 
-def stream_weekly_counts_late_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_weekly_counts_late_rows(spark: SparkSession, root: str, out: str | None = None, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Weekly incidents per campus from the record stream, dropping listings that arrive too late.
 
     A batch's watermark is the latest report time of all earlier batches minus
-    ``LATENESS_DAYS``; records reported before it are dropped and counted.
-    The running maximum is kept as state between micro-batches; numbers
-    already counted for a (campus, week) are remembered so a later listing of
-    the same number adds nothing.
+    ``LATENESS_DAYS``; records reported before it are dropped and counted. Each
+    step takes complete batches, keeps their latest report time, and remembers
+    the numbers counted for a (campus, week), so a later listing adds nothing.
     """
     folder = out or new_run_dir(spark, "stream_weekly_counts")
-    commits = EpochCommits(spark, f"{folder}/epochs")
-
-    def epoch(batch: DataFrame, epoch_id: int) -> None:
-        if commits.done(epoch_id):
-            return
-        path = commits.new_dir(epoch_id)
-        done = commits.paths()
-        prior_max = (
-            _union([spark.read.parquet(f"{p}/max_time.parquet") for p in done]).agg(F.max("max_t").alias("m")).first()["m"]
-            if done
-            else None
-        )
-        rows = batch.withColumn("t", report_time("reported_datetime")).where(F.col("t").isNotNull())
-        rows = rows.select("batch_id", "campus_id", "incident_number", "t")
-        per_batch = rows.groupBy("batch_id").agg(F.max("t").alias("bt"))
-        earlier = F.max("bt").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-        prior = F.lit(prior_max).cast("timestamp_ntz") if prior_max is not None else F.lit(None).cast("timestamp_ntz")
-        marks = per_batch.select(
-            "batch_id",
-            (F.greatest(earlier, prior) - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")).alias("wm"),
-        )
-        # One row per batch in this micro-batch: small and bounded, broadcast.
-        tagged = rows.join(F.broadcast(marks), "batch_id").withColumn(
-            "late", F.coalesce(F.col("t") < F.col("wm"), F.lit(False))
-        ).withColumn("week", F.to_date(F.date_trunc("week", "t")))
-        kept = tagged.where(~F.col("late"))
-        seen_numbers = (
-            _union([spark.read.parquet(f"{p}/numbers.parquet") for p in done]) if done else None
-        )
-        numbers = kept.where(F.col("incident_number") != "").select("campus_id", "week", "incident_number").distinct()
-        if seen_numbers is not None:
-            numbers = numbers.join(seen_numbers, ["campus_id", "week", "incident_number"], "left_anti")
-        numbers.write.mode("errorifexists").parquet(f"{path}/numbers.parquet")
-        fresh = spark.read.parquet(f"{path}/numbers.parquet").groupBy("campus_id", "week").agg(F.count(F.lit(1)).alias("n"))
-        unnumbered = kept.where(F.col("incident_number") == "").groupBy("campus_id", "week").agg(F.count(F.lit(1)).alias("u"))
-        late = tagged.where("late").groupBy("campus_id", "week").agg(F.count(F.lit(1)).alias("l"))
-        counts = (
-            fresh.join(unnumbered, ["campus_id", "week"], "full")
-            .join(late, ["campus_id", "week"], "full")
-            .select(
-                "campus_id",
-                "week",
-                (F.coalesce("n", F.lit(0)) + F.coalesce("u", F.lit(0))).alias("incidents"),
-                F.coalesce("l", F.lit(0)).alias("late_dropped"),
-            )
+    log = CommitLog(spark, f"{folder}/steps")
+    lookup = CampusLookup(read_table(spark, root, "campuses"), read_table(spark, root, "campus_codes"))
+
+    def stored(name: str, ddl: str) -> DataFrame:
+        paths = [f"{r['path']}/{name}.parquet" for r in log.records()]
+        return spark.read.schema(ddl).parquet(*paths) if paths else spark.createDataFrame([], ddl)
+
+    def count(records: DataFrame, version: int) -> None:
+        path = log.version_dir(version)
+        rows = L.resolved_records(records, lookup, None, numbered=None).where("campus_id is not null")
+        rows = rows.select("batch_id", F.col("campus_id").cast("long"), "incident_number", report_time("reported_datetime").alias("t")).where("t is not null")
+        rows = materialize(rows, f"{path}/rows.parquet")
+        earlier = stored("latest", _LATEST_TIME_DDL)
+        latest = materialize(rows.groupBy("batch_id").agg(F.max("t").alias("latest")), f"{path}/latest.parquet")
+        # One row per batch ever read, so the running maximum is small work.
+        before = F.max("latest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        marks = earlier.unionByName(latest).groupBy("batch_id").agg(F.max("latest").alias("latest"))
+        marks = marks.select("batch_id", (before - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")).alias("mark"))
+        tagged = rows.join(small(marks), "batch_id").select(
+            "campus_id", F.to_date(F.date_trunc("week", "t")).alias("week"), "incident_number", F.coalesce(F.col("t") < F.col("mark"), F.lit(False)).alias("late")
         )
+        kept = tagged.where("not late")
+        key = ["campus_id", "week", "incident_number"]
+        numbers = kept.where("incident_number != ''").select(*key).distinct().join(stored("numbers", _NUMBERS_DDL), key, "left_anti")
+        numbers = materialize(numbers, f"{path}/numbers.parquet")
+        counted = numbers.unionByName(kept.where("incident_number = ''").select(*key)).select("campus_id", "week", F.lit(1).alias("incidents"), F.lit(0).alias("late_dropped"))
+        dropped = tagged.where("late").select("campus_id", "week", F.lit(0).alias("incidents"), F.lit(1).alias("late_dropped"))
+        counts = counted.unionByName(dropped).groupBy("campus_id", "week").agg(F.sum("incidents").alias("incidents"), F.sum("late_dropped").alias("late_dropped"))
         counts.write.mode("errorifexists").parquet(f"{path}/counts.parquet")
-        rows.agg(F.max("t").alias("max_t")).write.mode("errorifexists").parquet(f"{path}/max_time.parquet")
-        commits.commit(epoch_id, path)
+        log.commit(version, path)
 
-    stream = _resolved_stream(spark, root).dropDuplicates(KEY)
-    _run(stream.writeStream.foreachBatch(epoch), f"{folder}/checkpoint")
-    done = commits.paths()
-    if not done:
-        return spark.createDataFrame([], "campus_id bigint, week date, incidents bigint, late_dropped bigint")
-    return (
-        _union([spark.read.parquet(f"{p}/counts.parquet") for p in done])
-        .groupBy("campus_id", "week")
-        .agg(F.sum("incidents").cast("long").alias("incidents"), F.sum("late_dropped").cast("long").alias("late_dropped"))
-        .select(F.col("campus_id").cast("long"), "week", "incidents", "late_dropped")
-    )
+    WholeBatches(spark, folder, log, count).run(root, max_bytes)
+    counts = stored("counts", "campus_id bigint, week date, incidents bigint, late_dropped bigint")
+    return counts.groupBy("campus_id", "week").agg(F.sum("incidents").alias("incidents"), F.sum("late_dropped").alias("late_dropped"))
+
+
+def stream_incident_feed(spark: SparkSession, root: str, out: str | None = None, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Announce each newly reported incident once, with memory that stays bounded however long the feed runs.
 
+    A batch's limit is the latest export time up to and including it, minus
+    ``LATENESS_DAYS``. Records reported before the limit are late: they are
+    counted per batch and never announced. An incident is its number with its
+    report time, so a corrected time is announced anew. The limit never falls,
+    so each step remembers only announcements not older than it.
+    """
+    folder = out or new_run_dir(spark, "stream_incident_feed")
+    log = CommitLog(spark, f"{folder}/steps")
+
+    def state(name: str, ddl: str) -> DataFrame:
+        latest = log.latest()
+        return spark.read.schema(ddl).parquet(f"{latest['path']}/{name}.parquet") if latest else spark.createDataFrame([], ddl)
+
+    def announce(records: DataFrame, version: int) -> None:
+        path = log.version_dir(version)
+        reached = state("reached", "scraped_at timestamp").agg(F.max("scraped_at")).first()[0]
+        batches = records.groupBy("batch_id").agg(F.max("scraped_at").alias("scraped_at"))
+        so_far = F.greatest(F.max("scraped_at").over(Window.orderBy("batch_id")), F.lit(reached).cast("timestamp"))
+        # One row per batch of this step.
+        limits = materialize(batches.select("batch_id", so_far.alias("reached"), (so_far - F.expr(f"INTERVAL {24 * LATENESS_DAYS} HOURS")).alias("limit")), f"{path}/limits.parquet")
+        rows = records.where("incident_number != ''").select(
+            *KEY, "incident_number", report_instant_utc("reported_datetime").alias("reported_at"), *[blank(c).alias(c) for c in _FEED_FIELDS]
+        )
+        rows = rows.where("reported_at is not null").join(small(limits), "batch_id").withColumn("late", F.col("reported_at") < F.col("limit"))
+        late = rows.where("late").dropDuplicates(KEY).groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_records"))
+        late.write.mode("errorifexists").parquet(f"{path}/late_records.parquet")
+
+        known = state("remembered", _ANNOUNCED_DDL)
+        incident = ["incident_number", "reported_at"]
+        first = rows.where("not late").groupBy(*incident).agg(F.min(F.struct(*KEY, *_FEED_FIELDS)).alias("first")).select(*incident, "first.*")
+        fresh = materialize(first.join(known, incident, "left_anti"), f"{path}/announced.parquet")
+        reached = limits.agg(F.max("reached").alias("scraped_at"))
+        reached.write.mode("errorifexists").parquet(f"{path}/reached.parquet")
+        current = limits.agg(F.max("limit")).first()[0]
+        remembered = known.unionByName(fresh.select(*incident)).where(F.col("reported_at") >= F.lit(current))
+        remembered.write.mode("errorifexists").parquet(f"{path}/remembered.parquet")
+        log.commit(version, path)
+
+    WholeBatches(spark, folder, log, announce).run(root, max_bytes)
+    paths = [f"{r['path']}/announced.parquet" for r in log.records()]
+    ddl = f"{_ANNOUNCED_DDL}, batch_id bigint, seq bigint, campus string, nature_of_incident string, location string"
+    return spark.read.schema(ddl).parquet(*paths) if paths else spark.createDataFrame([], ddl)
 
 
 # ---- DuckDB reference SQL (final results once the whole stream has arrived) --
@@ -419,3 +425,12 @@ SELECT campus_id, week,
        count(DISTINCT nullif(incident_number, '')) FILTER (WHERE NOT late) + count(*) FILTER (WHERE NOT late AND incident_number = '') AS incidents,
        count(*) FILTER (WHERE late) AS late_dropped
 FROM tagged GROUP BY campus_id, week"""
+
+# The rules of stream_incident_feed over all records at once.
+INCIDENT_FEED_SQL = f"""WITH {RECORDS_CTE},
+b AS (SELECT batch_id, max(scraped_at) AS reached FROM recs GROUP BY batch_id),
+limits AS (SELECT batch_id, max(reached) OVER (ORDER BY batch_id) - INTERVAL {24 * LATENESS_DAYS} HOURS AS lim FROM b),
+timed AS (SELECT *, {report_ts("reported_datetime")} AT TIME ZONE 'UTC' AS reported_at FROM recs WHERE incident_number <> '')
+SELECT incident_number, reported_at, batch_id, seq, campus, nature_of_incident, location
+FROM timed JOIN limits USING (batch_id) WHERE reported_at >= lim
+QUALIFY row_number() OVER (PARTITION BY incident_number, reported_at ORDER BY batch_id, seq) = 1"""

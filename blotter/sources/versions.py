@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from blotter.operators.load import STEP
-
 from blotter.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
-from blotter.sources.storage import CommitLog, write_tables
-from blotter.sources.tables import Warehouse, read_warehouse
+from blotter.sources.storage import CommitLog, path_exists, write_tables
+from blotter.sources.tables import Warehouse, empty_table, read_warehouse, table_path
 
 
 def committed_paths(log: CommitLog) -> list[str]:
@@ -50,8 +49,15 @@ def committed_deltas(spark: SparkSession, log: CommitLog, name: str) -> list[Dat
 
 
 def committed_warehouse(spark: SparkSession, root: str, log: CommitLog) -> Warehouse:
-    """Base tables under ``root`` plus every committed delta of ``log``."""
-    base = read_warehouse(spark, root).as_dict()
+    """Base tables under ``root`` plus every committed delta of ``log``.
+
+    Where none of the base tables exists, the warehouse starts empty. A base
+    that has only some of them is damaged, and reading it fails.
+    """
+    if any(path_exists(spark, table_path(root, name)) for name in WAREHOUSE_TABLES):
+        base = read_warehouse(spark, root).as_dict()
+    else:
+        base = {name: empty_table(spark, name) for name in WAREHOUSE_TABLES}
     tables = {}
     for name in WAREHOUSE_TABLES:
         parts = [base[name].select(*SCHEMAS[name].names)] + committed_deltas(spark, log, name)
@@ -97,10 +103,11 @@ def append_delta(
     last_batch_id: int | None = None,
     note: str = "load",
     commit: bool = True,
+    version: int | None = None,
 ) -> str:
-    """Write a load's appended rows as the next version and commit it (unless ``commit`` is False)."""
+    """Write a load's appended rows as the next version, or as ``version``, and commit it (unless ``commit`` is False)."""
     latest = log.latest()
-    version = (latest["version"] if latest else 0) + 1
+    version = version or (latest["version"] if latest else 0) + 1
     path = log.version_dir(version)
     seeded = result.tables.campuses.join(before.campuses.select("campus_id"), "campus_id", "left_anti")
     write_tables(
