@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.text import blank
 from blotter.operators import cleanup as C
 from blotter.operators import records as R
 from blotter.plans.sql_fragments import RECORDS_CTE
 from blotter.sources import sinks
-from blotter.sources.schemas import WAREHOUSE_TABLES
-from blotter.sources.storage import new_run_dir, path_exists, read_tables_if_present
+from blotter.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
+from blotter.sources.storage import new_run_dir, read_tables_if_present
 from blotter.sources.tables import read_table, read_warehouse
 
 
@@ -53,11 +56,13 @@ def cleaned_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_record_codes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fix alias codes in the records and write every record back out as JSON."""
+    """Fix alias codes in the records and write every record back out as JSON, all other fields untouched."""
     target = out or f"{new_run_dir(spark, 'clean_record_codes')}/records.json"
-    sinks.write_records_json(cleaned_records(spark, root), target)
-    written = spark.read.schema(cleaned_records(spark, root).schema).json(target)
-    return written.select("batch_id", "seq", "campus", "campus_code", "fixed")
+    records = read_table(spark, root, "log_records").dropDuplicates(R.KEY)
+    fixed = C.clean_record_codes(records, read_table(spark, root, "code_aliases"), read_table(spark, root, "campus_codes"))
+    sinks.write_records_json(fixed.select(*SCHEMAS["log_records"].names, "fixed"), target)
+    written = spark.read.schema(fixed.select(*R.KEY, "campus", "campus_code", "fixed").schema).json(target)
+    return written.withColumn("campus_code", blank("campus_code"))
 
 
 def code_fix_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +82,16 @@ def export_tables_csv(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def export_raw_snapshot_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Snapshot tables and records (never overwritten), then export raw CSVs of tables present."""
+    """Snapshot tables and records (never overwritten), then export raw CSVs of tables present.
+
+    Each run writes its CSVs to a folder of its own below ``<out>/csv``.
+    """
     folder = out or new_run_dir(spark, "raw_snapshot")
     sinks.snapshot(spark, _raw_tables(spark, root), f"{folder}/snapshot")
-    snap = read_tables_if_present(spark, f"{folder}/snapshot", WAREHOUSE_TABLES)
+    snap = sinks.read_snapshot(spark, f"{folder}/snapshot", WAREHOUSE_TABLES)
     if not snap:
         return spark.createDataFrame([], "table_name string, rows bigint")
-    return sinks.export_csv(spark, snap, f"{folder}/csv", suffix="_raw")
+    return sinks.export_csv(spark, snap, f"{folder}/csv/{uuid.uuid4().hex}", suffix="_raw")
 
 
 def cleaned_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -107,14 +115,16 @@ def publish_clean_tables(spark: SparkSession, root: str, out: str | None = None)
 def run_cleanup(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """The whole cleanup: snapshot, raw CSVs, clean, audit, export, publish.
 
-    Returns the audit frames by name. ``out`` receives snapshot/, raw_csv/,
-    cleaned/ (versioned), csv/ and published/.
+    Returns the audit frames by name. ``out`` receives snapshot/, which later
+    runs leave alone, cleaned/ and published/ (versioned), and a folder for each
+    run below runs/ with raw_csv/, csv/ and reports/.
     """
+    run = f"{out}/runs/{uuid.uuid4().hex}"
     aliases = read_table(spark, root, "code_aliases")
     before = read_warehouse(spark, root)
     sinks.snapshot(spark, _raw_tables(spark, root), f"{out}/snapshot")
-    snap = read_tables_if_present(spark, f"{out}/snapshot", WAREHOUSE_TABLES)
-    raw_counts = sinks.export_csv(spark, snap, f"{out}/raw_csv", suffix="_raw") if snap else None
+    snap = sinks.read_snapshot(spark, f"{out}/snapshot", WAREHOUSE_TABLES)
+    raw_counts = sinks.export_csv(spark, snap, f"{run}/raw_csv", suffix="_raw") if snap else None
     cleaned_path = sinks.publish(spark, cleaned_tables(spark, root), f"{out}/cleaned", note="cleanup")
     cleaned = {n: spark.read.parquet(f"{cleaned_path}/{n}.parquet") for n in WAREHOUSE_TABLES}
     audit = C.cleanup_audit(before.incidents, before.campuses, aliases)
@@ -122,13 +132,13 @@ def run_cleanup(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame
         C.orphan_counts(cleaned["incidents"], cleaned["campuses"], "after")
     )
     listing = C.campus_list(cleaned["campuses"])
-    csv_counts = sinks.export_csv(spark, cleaned, f"{out}/csv")
+    csv_counts = sinks.export_csv(spark, cleaned, f"{run}/csv")
     sinks.publish(spark, cleaned, f"{out}/published")
     reports = {"cleanup_audit": audit, "orphan_incidents": orphans, "campus_list": listing, "export_counts": csv_counts}
     if raw_counts is not None:
         reports["raw_export_counts"] = raw_counts
     for name, df in reports.items():
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{out}/reports/{name}.parquet")
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{run}/reports/{name}.parquet")
     return {**reports, "incidents": cleaned["incidents"], "campuses": cleaned["campuses"]}
 
 

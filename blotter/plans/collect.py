@@ -6,8 +6,9 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.functions.clock import utc_wall_clock
 from blotter.operators import extract as X
@@ -21,6 +22,9 @@ from blotter.sources.schemas import SCHEMAS
 from blotter.sources.storage import Scratch, materialize, new_run_dir
 from blotter.sources.tables import read_table
 
+# Partition column of a page archive.
+ARCHIVE_FOLDER = "archive_folder"
+
 RECORD_COLUMNS = [
     "crawl_id",
     "campus",
@@ -41,8 +45,8 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counted_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct parsed pages with block and record counts."""
-    return X.with_counts(X.distinct_parsed_pages(_pages(spark, root)))
+    """Distinct pages with block and record counts; page text never leaves the task that reads it."""
+    return X.with_counts(X.parse_pages(_pages(spark, root))).drop("blocks").dropDuplicates(X.PAGE_KEY)
 
 
 def extract_page_records(spark: SparkSession, root: str) -> DataFrame:
@@ -69,12 +73,23 @@ def selector_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write one copy of every page to an archive partitioned by campus and read it back."""
+    """Write one copy of every page to an archive partitioned by campus and read it back.
+
+    Copies are found by their keys and places in the files, so page text is only
+    read and written.
+    """
     target = out or f"{new_run_dir(spark, 'page_archive')}/pages"
-    pages = _pages(spark, root).dropDuplicates(X.PAGE_KEY)
-    pages.write.mode("errorifexists").partitionBy("campus").parquet(target)
+    place = ["file_path", "row_index"]
+    pages = _pages(spark, root).select("*", *[F.col(f"_metadata.{c}").alias(c) for c in place])
+    order = Window.partitionBy(*X.PAGE_KEY).orderBy(*place)
+    numbered = pages.select(*X.PAGE_KEY, *place).withColumn("copy", F.row_number().over(order))
+    numbered = materialize(numbered, f"{new_run_dir(spark, 'page_archive')}/copies")
+    copies = small(numbered.where("copy > 1").select(*place))
+    # The folder's name is a text of its own, since an empty one would read as null.
+    rows = pages.join(copies, place, "left_anti").drop(*place).withColumn(ARCHIVE_FOLDER, F.concat(F.lit("campus "), "campus"))
+    rows.write.mode("errorifexists").partitionBy(ARCHIVE_FOLDER).parquet(target)
     archived = read_page_archive(spark, target)
-    written, expected = archived.count(), pages.count()
+    written, expected = archived.count(), numbered.where("copy = 1").count()
     if written != expected:
         raise RuntimeError(f"page archive holds {written} rows, expected {expected}")
     return archived
@@ -82,9 +97,10 @@ def archive_pages(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def read_page_archive(spark: SparkSession, path: str, campus: str | None = None) -> DataFrame:
     """Read a campus-partitioned page archive; a campus filter prunes to that folder."""
-    df = spark.read.schema(SCHEMAS["log_pages"]).parquet(path)
+    schema = StructType([*SCHEMAS["log_pages"].fields, StructField(ARCHIVE_FOLDER, StringType())])
+    df = spark.read.schema(schema).parquet(path)
     if campus is not None:
-        df = df.where(F.col("campus") == campus)
+        df = df.where((F.col(ARCHIVE_FOLDER) == f"campus {campus}") & (F.col("campus") == campus))
     return df.select(*SCHEMAS["log_pages"].names)
 
 

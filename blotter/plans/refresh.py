@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,27 +21,31 @@ from blotter.sources.tables import read_table, read_warehouse
 def refresh(spark: SparkSession, root: str, out: str, as_of: dt.date | None = None, loaded_at: str | None = None) -> dict[str, DataFrame]:
     """Run every stage over the inputs under ``root``; everything lands under ``out``.
 
+    A later run into the same ``out`` loads on top of the warehouse that the
+    earlier ones left there. What belongs to one run has a folder below runs/.
+
     Stages: collect records from archived pages (written as JSON), load them
     into a new warehouse version, clean alias campuses (snapshot, raw CSVs,
     cleaned version, CSVs, publication) and build the summary report.
     """
+    run = f"{out}/runs/{uuid.uuid4().hex}"
     pages = read_table(spark, root, "log_pages")
     codes = read_table(spark, root, "campus_codes")
-    records = collected_records(spark, pages, read_table(spark, root, "campus_catalogue"), codes, f"{out}/collect_work", as_of)
-    records = materialize(records, f"{out}/records.parquet")
-    sinks.write_records_json(records, f"{out}/records.json")
+    records = collected_records(spark, pages, read_table(spark, root, "campus_catalogue"), codes, f"{run}/collect_work", as_of)
+    records = materialize(records, f"{run}/records.parquet")
+    sinks.write_records_json(records, f"{run}/records.json")
 
     stamp = loaded_at or _pages_time(spark, pages)
     log = CommitLog(spark, f"{out}/warehouse")
-    before = read_warehouse(spark, root)
-    loaded = L.load_batch(records, before, codes, stamp, f"{out}/load_work")
+    before = committed_warehouse(spark, root, log)
+    loaded = L.load_batch(records, before, codes, stamp, f"{run}/load_work")
     loaded_path = append_delta(spark, log, before, loaded)
 
     # Cleanup works on the committed warehouse plus the alias map from the inputs.
     aliases = read_table(spark, root, "code_aliases")
     wh = committed_warehouse(spark, root, log)
-    sinks.snapshot(spark, {**wh.as_dict(), "log_records": records}, f"{out}/snapshot")
-    sinks.export_csv(spark, wh.as_dict(), f"{out}/raw_csv", suffix="_raw")
+    sinks.snapshot(spark, {**wh.as_dict(), "log_records": records}, f"{run}/snapshot")
+    sinks.export_csv(spark, wh.as_dict(), f"{run}/raw_csv", suffix="_raw")
     cleaned = {
         "campuses": C.drop_alias_campuses(wh.campuses, aliases),
         "incidents": C.cleaned_incidents(wh.incidents, wh.campuses, aliases),
@@ -49,7 +54,7 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: dt.date | None = No
     }
     clean_path = sinks.publish(spark, cleaned, f"{out}/cleaned", note="cleanup")
     clean = read_warehouse(spark, clean_path)
-    sinks.export_csv(spark, clean.as_dict(), f"{out}/csv")
+    sinks.export_csv(spark, clean.as_dict(), f"{run}/csv")
     sinks.publish(spark, clean.as_dict(), f"{out}/published")
 
     full = O.incidents_full(clean.incidents, clean.campuses, clean.offense_types, clean.incident_offenses)
@@ -59,9 +64,9 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: dt.date | None = No
         O.top_offenses(O.offense_frequency(clean.incident_offenses, clean.offense_types)),
         O.recent_incidents(full),
     )
-    report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary_report.parquet")
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{run}/summary_report.parquet")
     return {
-        "summary_report": spark.read.parquet(f"{out}/summary_report.parquet"),
+        "summary_report": spark.read.parquet(f"{run}/summary_report.parquet"),
         "outcomes": spark.read.parquet(f"{loaded_path}/load_outcomes.parquet"),
         "cleanup_audit": C.cleanup_audit(wh.incidents, wh.campuses, aliases),
     }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import repair as R
 from blotter.operators.dataset import analysis_rows
+from blotter.plans.sql_fragments import RECORDS_CTE, RESOLVE_CTE, report_ts, strip
 from blotter.sources.storage import new_run_dir
 from blotter.sources.schemas import SCHEMAS
 from blotter.sources.tables import read_table, read_warehouse
@@ -53,3 +54,43 @@ def export_analysis_dataset(spark: SparkSession, root: str, out: str | None = No
 
 
 # ---- DuckDB reference SQL --------------------------------------------------
+
+REPAIRED_INCIDENTS_SQL = f"""WITH {RECORDS_CTE}, {RESOLVE_CTE.format(campuses="campuses")},
+listed AS (
+  SELECT incident_number, campus_id FROM res WHERE campus_id IS NOT NULL AND incident_number <> ''
+  QUALIFY row_number() OVER (PARTITION BY incident_number ORDER BY batch_id, seq) = 1
+),
+restored AS (
+  SELECT i.* REPLACE (CASE WHEN own.campus_id IS NULL THEN coalesce(code.campus_id, l.campus_id, i.campus_id) ELSE i.campus_id END AS campus_id)
+  FROM incidents i LEFT JOIN campuses own ON own.campus_id = i.campus_id
+  LEFT JOIN campuses code ON code.campus_code = regexp_extract(i.incident_number, '^[0-9]{{2}}([A-Z]{{2,3}})', 1)
+  LEFT JOIN listed l ON l.incident_number = i.incident_number
+),
+merged AS (
+  SELECT r.* REPLACE (coalesce(c.campus_id, r.campus_id) AS campus_id)
+  FROM restored r LEFT JOIN campuses a ON a.campus_id = r.campus_id LEFT JOIN code_aliases m ON m.alias_code = a.campus_code
+  LEFT JOIN campuses c ON c.campus_code = m.canonical_code
+),
+grouped AS (
+  SELECT *, CASE WHEN coalesce(incident_number, '') <> '' THEN id ELSE min(id) OVER (
+    PARTITION BY coalesce(incident_number, '') = '', campus_id, reported_datetime, occurred_start, occurred_end, nature_of_incident, location
+  ) END AS kept FROM merged
+),
+survivors AS (
+  SELECT kept, count(DISTINCT g.id) AS copies, count(DISTINCT l.offense_id) AS offense_count
+  FROM (SELECT id, CASE WHEN coalesce(incident_number, '') <> '' THEN id ELSE kept END AS kept FROM grouped) g
+  LEFT JOIN incident_offenses l ON l.incident_id = g.id GROUP BY kept
+)
+SELECT m.id, m.incident_number, m.campus_id, m.reported_datetime, m.occurred_start, m.occurred_end, m.nature_of_incident, m.location,
+       m.created_at, s.copies, s.offense_count
+FROM merged m JOIN survivors s ON s.kept = m.id"""
+
+ANALYSIS_ROWS_SQL = f"""WITH codes AS (
+  SELECT l.incident_id AS id, list_sort(list_distinct(list(o.offense_code))) AS offenses
+  FROM incident_offenses l JOIN offense_types o USING (offense_id) GROUP BY 1
+)
+SELECT i.id, nullif({strip("i.incident_number")}, '') AS incident_number, coalesce(a.canonical_code, c.campus_code) AS campus_code, c.campus_name,
+       {report_ts("i.reported_datetime")} AT TIME ZONE 'UTC' AS reported_at, {report_ts("i.occurred_start")} AT TIME ZONE 'UTC' AS occurred_from,
+       {report_ts("i.occurred_end")} AT TIME ZONE 'UTC' AS occurred_to, nullif({strip("i.nature_of_incident")}, '') AS nature_of_incident,
+       nullif({strip("i.location")}, '') AS location, coalesce(d.offenses, []) AS offenses
+FROM incidents i LEFT JOIN campuses c USING (campus_id) LEFT JOIN code_aliases a ON a.alias_code = c.campus_code LEFT JOIN codes d ON d.id = i.id"""

@@ -70,6 +70,25 @@ expecting AS (
 )
 SELECT *, coalesce(incidents > greatest(expected, 1) + 3 * sqrt(greatest(expected, 1)) AND expected IS NOT NULL, false) AS spike FROM expecting"""
 
+# Counts the incidents that cover each stretch between two times at which one starts or ends.
+UNDER_WAY_SQL = f"""WITH named AS (
+  SELECT c.campus_name, coalesce(incident_number, '') AS number, coalesce(reported_datetime, '') AS r, coalesce(occurred_start, '') AS s,
+         coalesce(occurred_end, '') AS e, coalesce(nature_of_incident, '') AS n, coalesce(location, '') AS l
+  FROM incidents JOIN campuses c USING (campus_id)
+),
+once AS (SELECT * FROM named WHERE number <> '' UNION ALL SELECT DISTINCT * FROM named WHERE number = ''),
+spans AS (
+  SELECT campus_name, {report_ts("s")} AT TIME ZONE 'UTC' AS a, {report_ts("e")} AT TIME ZONE 'UTC' AS b FROM once
+  WHERE {report_ts("e")} > {report_ts("s")}
+),
+points AS (SELECT campus_name, a AS t FROM spans UNION SELECT campus_name, b FROM spans),
+stretches AS (SELECT campus_name, t, lead(t) OVER (PARTITION BY campus_name ORDER BY t) AS next FROM points),
+levels AS (
+  SELECT *, (SELECT count(*) FROM spans WHERE spans.campus_name = stretches.campus_name AND a <= t AND b > t) AS under_way FROM stretches
+)
+SELECT campus_name, under_way, CAST(sum(date_diff('minute', t, next)) AS BIGINT) AS minutes, min(t) AS first_at
+FROM levels WHERE under_way > 0 GROUP BY campus_name, under_way"""
+
 YEARLY_TOTALS_SQL = f"""WITH coded AS (
   SELECT l.incident_id AS id, o.offense_code FROM incident_offenses l JOIN offense_types o USING (offense_id)
 ),

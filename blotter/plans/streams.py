@@ -80,9 +80,9 @@ def stream_load_records(spark: SparkSession, root: str, out: str | None = None,
 def stream_extract_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Extract records from pages as they land; a page copy that arrives again yields nothing."""
     folder = out or new_run_dir(spark, "stream_extract")
-    pages = read_stream(spark, root, "log_pages", max_files_per_trigger=1).dropDuplicates(X.PAGE_KEY)
-    pages = pages.where(F.col("ok") & F.col("html").isNotNull())
-    records = X.page_records(X.parse_pages(pages), read_table(spark, root, "campus_codes"))
+    pages = read_stream(spark, root, "log_pages", max_bytes=MAX_BYTES).where(F.col("ok") & F.col("html").isNotNull())
+    # Parsed first, so that no raw page is shuffled to find its copies.
+    records = X.page_records(X.parse_pages(pages).dropDuplicates(X.PAGE_KEY), read_table(spark, root, "campus_codes"))
     cols = [
         "crawl_id", "campus", "page", "block", "incident_number", "campus_code", "reported_datetime",
         "occurred_datetime", "nature_of_incident", "offenses", "location",

@@ -64,4 +64,3 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 WAREHOUSE_TABLES = ["campuses", "incidents", "offense_types", "incident_offenses"]
-PROFILE_TABLES = ["campus_catalogue", "campus_codes", "code_aliases"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from blotter.sources.schemas import RECORD_FIELDS, SCHEMAS
-from blotter.sources.storage import CommitLog, path_exists, write_tables
+from blotter.sources.storage import CommitLog, read_tables_if_present, write_tables
 
 # CSV dialect of the exports: header line, fields quoted only when they hold a
 # comma, quote or newline, quotes doubled, null and '' both an empty field,
@@ -29,13 +29,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.csv(path)
-
-
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], folder: str, suffix: str = "") -> DataFrame:
     """Write each table as a CSV data set ``<folder>/<name><suffix>`` and report rows written.
 
@@ -76,28 +69,35 @@ def read_records_json(spark: SparkSession, path: str, batch_id: int, scraped_at=
     )
 
 
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_records_json(records: DataFrame, path: str) -> None:
-    """Records as JSON Lines, UTF-8, non-ASCII text unescaped, one object per record."""
-    records.write.mode("errorifexists").option("encoding", "UTF-8").option("ignoreNullFields", "false").json(path)
+    """Records as JSON Lines, UTF-8, non-ASCII text unescaped, one object per record, nulls and fractions of seconds kept."""
+    records.write.mode("errorifexists").options(encoding="UTF-8", ignoreNullFields="false", timestampFormat=JSON_TIME_FORMAT).json(path)
 
 
 def snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> bool:
     """Write an immutable snapshot; returns False (writing nothing) if one already exists.
 
-    The snapshot is complete only once its marker is written, so a crashed
-    first attempt is redone rather than mistaken for a snapshot.
+    Each attempt writes to a folder of its own, which its commit record names, so
+    what a crashed attempt left behind is never part of a snapshot.
     """
-    marker = f"{folder}/_snapshot_complete"
-    if path_exists(spark, marker):
+    log = CommitLog(spark, folder)
+    if log.latest():
         return False
+    path = log.version_dir(1)
     for name, df in tables.items():
-        target = f"{folder}/{name}.parquet"
-        if not path_exists(spark, target):
-            df.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(sorted(tables),)], "tables array<string>").coalesce(1).write.mode("errorifexists").json(marker)
+        df.write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
+    log.commit(1, path, note="snapshot")
     return True
 
 
+def read_snapshot(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """Those of the named tables that the snapshot under ``folder`` holds."""
+    return read_tables_if_present(spark, CommitLog(spark, folder).latest()["path"], names)
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str, note: str = "publish") -> str:
     """Write all tables as the next version under ``folder``; switch readers only after all succeed."""
     log = CommitLog(spark, folder)

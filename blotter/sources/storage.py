@@ -171,7 +171,3 @@ def read_tables_if_present(spark: SparkSession, folder: str, names: list[str]) -
         if _exists(spark, path):
             out[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
     return out
-
-
-def literal_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    return spark.createDataFrame(rows, ddl)

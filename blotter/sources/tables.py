@@ -37,20 +37,3 @@ class Warehouse:
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(*(read_table(spark, root, name) for name in WAREHOUSE_TABLES))
-
-
-@dataclass(frozen=True)
-class Dimensions:
-    """The campus profile: catalogue, code list and alias map."""
-
-    catalogue: DataFrame
-    codes: DataFrame
-    aliases: DataFrame
-
-
-def read_dimensions(spark: SparkSession, root: str) -> Dimensions:
-    return Dimensions(
-        read_table(spark, root, "campus_catalogue"),
-        read_table(spark, root, "campus_codes"),
-        read_table(spark, root, "code_aliases"),
-    )

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from blotter.plans import analysis, cleanup, load, reports
+from blotter.plans import analysis, cleanup, history, load, repair, reports, safety
 from tests.conftest import assert_same_rows, duck, table_root
 
 CASES = {
@@ -22,6 +22,14 @@ CASES = {
     "upsert_offense_types": (load.upsert_offense_types, load.UPSERTED_OFFENSE_TYPES_SQL),
     "link_offenses": (load.link_offenses, load.NEW_LINKS_SQL),
     "load_outcomes": (load.load_outcomes, load.LOAD_OUTCOMES_SQL),
+    "first_warehouse_load": (load.first_warehouse_load, load.FIRST_LOAD_SQL),
+    "incident_history": (history.incident_history, history.LISTING_VERSIONS_SQL),
+    "repair_warehouse": (repair.repair_warehouse, repair.REPAIRED_INCIDENTS_SQL),
+    "export_analysis_dataset": (repair.export_analysis_dataset, repair.ANALYSIS_ROWS_SQL),
+    "near_repeat_incidents": (safety.near_repeat_incidents, safety.NEAR_REPEATS_SQL),
+    "weekly_incident_spikes": (safety.weekly_incident_spikes, safety.WEEKLY_SPIKES_SQL),
+    "simultaneous_incidents": (safety.simultaneous_incidents, safety.UNDER_WAY_SQL),
+    "yearly_safety_report": (safety.yearly_safety_report, safety.YEARLY_TOTALS_SQL),
     "incidents_full": (reports.incidents_full, reports.INCIDENTS_FULL_SQL),
     "offense_list": (reports.offense_list, reports.OFFENSE_LIST_SQL),
     "incidents_by_campus": (reports.incidents_by_campus, reports.INCIDENTS_BY_CAMPUS_SQL),
