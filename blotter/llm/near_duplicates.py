@@ -14,6 +14,11 @@ A shared signature is weak evidence where texts share a long passage. So each
 set carries a sketch: the parity of its shingles in each of 512 buckets. Two
 sketches differ in no more bits than the sets do in shingles, so pairs that
 differ in too many bits are left out without losing a link.
+
+Similar sets share many signatures, but are to be compared once. Each set also
+carries its smallest signature of each of a few kinds. The first one that two
+sets have in common is where they meet; their other shared signatures then
+bring up no pair. Two sets without such a meeting place meet at all of them.
 """
 
 from __future__ import annotations
@@ -25,15 +30,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from blotter.llm.columns import with_results
 from blotter.llm.hashing import mix, space_words, window_hashes, word_hashes
 from blotter.operators.joins import small
-from blotter.sources.storage import materialize, new_run_dir
+from blotter.sources.packaging import ship_package
+from blotter.sources.storage import Scratch, materialize
 
 # Nodes or signatures broadcast at most, two longs each (32 MB).
 BROADCAST_NODES = 2_000_000
 SKETCH_LONGS = 8
+# Kinds of signatures whose smallest a set remembers.
+MEETINGS = 8
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -87,6 +96,21 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def meeting_places(own: np.ndarray, node: int) -> np.ndarray:
+    """The smallest signature of each kind; where there is none the set's own name, which no other set has."""
+    places = np.full(MEETINGS, node, np.int64)
+    kinds = own % np.uint64(MEETINGS)
+    for kind in np.unique(kinds):
+        places[int(kind)] = own[kinds == kind].min().view(np.int64)
+    return places
+
+
+def met_elsewhere(a: str, b: str) -> Column:
+    """Whether ``a`` and ``b`` meet at another signature than that of ``a``'s row."""
+    common = ", ".join(f"case when {a}.meetings[{i}] = {b}.meetings[{i}] then {a}.meetings[{i}] end" for i in range(MEETINGS))
+    return F.expr(f"coalesce(coalesce({common}) != {a}.signature, false)")
+
+
 def maybe_similar(a: str, b: str, percent: int) -> Column:
     """False only if the sizes or sketches of ``a`` and ``b`` rule the similarity out."""
     small_side, large_side = f"least({a}.n_shingles, {b}.n_shingles)", f"greatest({a}.n_shingles, {b}.n_shingles)"
@@ -98,18 +122,21 @@ def maybe_similar(a: str, b: str, percent: int) -> Column:
 
 
 def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd.DataFrame]:
-    """Size, node, sketch and signatures of each text; of equal sets in a task only the first gets the last two."""
+    """Size, node, sketch, meeting places and signatures of each text; of equal sets in a task only the first gets the last three."""
     seen: set[int | None] = {None}
     for batch in batches:
         rows = []
         for text in batch:
             shingles = shingle_set(text, width)
             node = set_node(shingles) if len(shingles) else None
-            new = node not in seen
+            if node in seen:
+                rows.append((len(shingles), node, None, None, None))
+                continue
             seen.add(node)
-            rows.append((len(shingles), node, sketch(shingles) if new else None, signatures(shingles, percent).view(np.int64) if new else None))
-        sizes, nodes, sketches, own = zip(*rows) if rows else ((), (), (), ())
-        yield pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches, "signatures": own})
+            own = signatures(shingles, percent)
+            rows.append((len(shingles), node, sketch(shingles), meeting_places(own, node), own.view(np.int64)))
+        sizes, nodes, sketches, meetings, signed = zip(*rows) if rows else ((), (), (), (), ())
+        yield pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches, "meetings": meetings, "signatures": signed})
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -151,51 +178,47 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Repeated rows each return a row. A null doc_id never names a component
     unless the whole component has none. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "near_duplicates")
+    ship_package(docs.sparkSession)
+    scratch = Scratch(docs.sparkSession, "near_duplicates")
     texts = docs.select("doc_id", "text")
-    signed = materialize(
-        with_results(
-            texts,
-            ["doc_id"],
-            "text",
-            partial(_sign, width=width, percent=percent),
-            "n_shingles long, node long, sketch array<long>, signatures array<long>",
-        ),
-        f"{folder}/signed",
-    )
+    made = "n_shingles long, node long, sketch array<long>, meetings array<long>, signatures array<long>"
+    signed = scratch.keep(with_results(texts, ["doc_id"], "text", partial(_sign, width=width, percent=percent), made), "signed")
+    group = Window.partitionBy("signature")
     keyed = signed.select("node", F.explode("signatures").alias("signature"))
-    ranges = keyed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = materialize(ranges.filter("leader != last").select("signature", "leader"), f"{folder}/leaders")
-    shared = materialize(keyed.join(small(leaders, BROADCAST_NODES), "signature"), f"{folder}/shared")
+    keyed = keyed.withColumns({"leader": F.min("node").over(group), "last": F.max("node").over(group)})
+    shared = scratch.keep(keyed.filter("leader != last").drop("last"), "shared")
+    signed = scratch.keep(signed.drop("signatures"), "sets")
+    scratch.drop("signed")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = materialize(pairs, f"{folder}/{name}_pairs")
+        pairs = scratch.keep(pairs, f"{name}_pairs")
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # One or a few texts of each wanted set, found by id, so that Python sees no others.
         holders = signed.filter("sketch is not null").join(small(wanted, BROADCAST_NODES), "node", "left_semi")
         holders = small(holders.select(F.col("doc_id").alias("holder")).distinct(), BROADCAST_NODES)
         chosen = texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-        sets = materialize(
+        sets = scratch.keep(
             chosen.mapInPandas(partial(_sets, width=width), "node long, shingles array<long>")
             .join(small(wanted, BROADCAST_NODES), "node", "left_semi")
             .groupBy("node")
             .agg(F.first("shingles").alias("shingles")),
-            f"{folder}/{name}_sets",
+            f"{name}_sets",
         )
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
         )
         common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("total"))
-        return materialize(common.filter(f"100 * n >= {percent} * (total - n)").select("a", "b"), f"{folder}/{name}_links")
+        links = scratch.keep(common.filter(f"100 * n >= {percent} * (total - n)").select("a", "b"), f"{name}_links")
+        scratch.drop(f"{name}_pairs", f"{name}_sets")
+        return links
 
     in_question = shared.select("node").distinct()
-    nodes = materialize(
+    nodes = scratch.keep(
         signed.filter("sketch is not null")
         .join(small(in_question, BROADCAST_NODES), "node", "left_semi")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
-        f"{folder}/nodes",
+        .agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("meetings").alias("meetings")),
+        "nodes",
     )
     stars = shared.filter("node != leader").select("leader", "node").distinct()
     first = (
@@ -206,25 +229,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.min("leader").alias("a"))
     )
     links = verified(first.select("a", "b"), "star")
-    components = connected_components(links, f"{folder}/first")
+    components = connected_components(links, f"{scratch.folder}/first")
 
     placed = shared.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    apart = materialize(
-        placed.join(mixed.select("signature"), "signature", "left_semi").distinct().join(nodes, "node"), f"{folder}/apart"
-    )
+    apart = scratch.keep(placed.join(mixed.select("signature"), "signature", "left_semi").distinct().join(nodes, "node"), "apart")
+    scratch.drop("shared", "nodes")
     rest = (
         apart.alias("l")
         .join(
             apart.alias("r"),
-            F.expr("l.signature = r.signature and l.node < r.node and l.component != r.component") & maybe_similar("l", "r", percent),
+            F.expr("l.signature = r.signature and l.node < r.node and l.component != r.component") & maybe_similar("l", "r", percent)
+            & ~met_elsewhere("l", "r"),
         )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()
     )
     more = verified(rest, "rest")
     if not more.isEmpty():
-        components = connected_components(links.union(more), f"{folder}/second")
+        components = connected_components(links.union(more), f"{scratch.folder}/second")
 
     member = signed.select("doc_id", "n_shingles", "node").join(components, "node", "left")
     member = member.withColumn("component", F.coalesce("component", "node"))
