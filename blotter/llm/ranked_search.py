@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from blotter.llm.hashing import terms
 from blotter.sources.packaging import ship_package
 from blotter.sources.storage import Scratch
 
@@ -38,16 +39,10 @@ SCAN_TERMS = 500_000
 TOP_CONTRIBUTION = 1_000_000
 NO_ID = -(2**63)
 
-_TO_TERMS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def terms(text: str | None) -> list[bytes]:
-    """Runs of digits, letters and non-ASCII characters, with A-Z lower-cased; null has none."""
-    return (text or "").encode().translate(_TO_TERMS).split()
-
-
 def text_terms(text: Column) -> Column:
     """``terms`` as a column expression."""
     return F.filter(F.split(F.translate(text, UPPER, LOWER), BETWEEN_TERMS), lambda t: t != "")

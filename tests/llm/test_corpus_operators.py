@@ -237,3 +237,9 @@ def test_licence_notices_survive_small_changes():
     found = license_scan.find_licenses("Prose.\nlicensed under the APACHE license version 2.0\nMore prose.", 0.85)
     assert [name for name, _, _ in found] == ["Apache-2.0"]
     assert license_scan.find_licenses(None, 0.85) == license_scan.find_licenses("the license of the version", 0.85) == []
+
+
+def test_benchmark_ids_are_never_rounded(spark):
+    benchmark = spark.createDataFrame([(9007199254740993, "one two three"), (None, "four five six")], "item_id long, text string")
+    rows = decontamination.benchmark_hits(frame(spark, ["ONE two, three four", "x four five-six x"]), benchmark).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == {0: (4, 3, ["9007199254740993"]), 1: (5, 3, ["null"])}
