@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key() -> str:
+    """The secret in SURROGATE_KEY; without one a new random key, so that nobody can turn surrogates back."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def held_out() -> Column:
     """A quarter of the documents, which no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -47,8 +53,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with the lexicon learned from the labelled documents not held out."""
     docs = table(spark, root, "documents")
-    labels = table(spark, root, "labels").select("doc_id", "toxic").filter(~held_out())
-    model = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity(toxicity.labelled_texts(docs, table(spark, root, "labels").filter(~held_out())))
     scores = toxicity.toxicity_scores(docs, model)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -66,8 +71,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced; the key comes from SURROGATE_KEY."""
-    return surrogates.with_surrogates(table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", "corpus"))
+    """Every document with its personal data replaced."""
+    return surrogates.with_surrogates(table(spark, root, "documents"), surrogate_key())
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from math import prod
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.llm.columns import with_results
 
@@ -30,8 +31,12 @@ DETECTORS = {
     # Between quotes anything is a secret; without them it needs a digit, as prose and code follow such names too.
     "secret": SECRET_LABEL + r"""(?:"(?:[^"\\\n]|\\.)+"|'(?:[^'\\\n]|\\.)+'|(?=[^\s\d"'<>(),;]*\d)[^\s"'<>(),;]{6,})""",
     "phone": r"(?<![\w+])\+\d{1,3} ?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",
+    "domestic": r"(?<![\w(+.-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\w-]|\.\d)",
+    "social": r"(?<![\w.-])(?!000|666|9)\d{3}-\d{2}-\d{4}(?![\w-])",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?(?!\w)|(?<!\w)[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?!\w)",
     "card": r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "name": r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? [A-ZÀ-ÞА-Я][^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
 }
 # First names by gender; a first name is replaced within its own list.
@@ -108,32 +113,79 @@ def surrogate(kind: str, value: str, key: bytes, back: bool = False) -> str:
         name, dot, top = value.rpartition(".")
         return replace_characters(name, key, ALPHABETS, back) + dot + top
     if kind == "name":
-        title, first, *last = value.split(" ")
-        pool = next((p for p in FIRST_NAMES.values() if first in p), None)
-        if pool:
-            first = pool[permute([pool.index(first)], [len(pool)], key, back)[0]]
-            return " ".join([title, first, *(replace_characters(n, key, LETTERS, back) for n in last)])
-        names = " ".join([first, *last])
-        while True:  # listed first names are taken by listed first names
-            names = replace_characters(names, key, LETTERS, back)
-            if not any(names.split(" ")[0] in p for p in FIRST_NAMES.values()):
-                return f"{title} {names}"
-    return replace_characters(value, key, ALPHABETS, back)
+        title, *names = value.split(" ")
+        return " ".join([title, *(name_surrogate(n, key, back) for n in names)])
+    if kind == "iban":
+        return iban_surrogate(value, key, back)
+    if kind == "card" and check_digit_holds(value):  # the new number's check digit holds as well
+        new = replace_characters(value[:-1], key, ALPHABETS, back)
+        return next(new + d for d in "0123456789" if check_digit_holds(new + d))
+    if kind == "ipv6":
+        return replace_characters(value, key, HEX, back)
+    while True:
+        value = replace_characters(value, key, ALPHABETS, back)
+        if kind != "card" or not check_digit_holds(value):
+            return value
+
+
+def name_surrogate(name: str, key: bytes, back: bool = False) -> str:
+    """One word of a name: a listed first name for one of its own gender, any other word for a word of its form."""
+    pool = next((p for p in FIRST_NAMES.values() if name in p), None)
+    if pool:
+        return pool[permute([pool.index(name)], [len(pool)], key, back)[0]]
+    while True:  # listed first names are taken by listed first names
+        name = replace_characters(name, key, LETTERS, back)
+        if not any(name in p for p in FIRST_NAMES.values()):
+            return name
+
+
+def check_digit_holds(number: str) -> bool:
+    """Whether a card number's last digit fits the others."""
+    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+def iban_remainder(country: str, check: str, account: str) -> int:
+    return int("".join(str(int(c, 36)) for c in account.replace(" ", "") + country + check)) % 97
+
+
+def is_iban(value: str) -> bool:
+    return iban_remainder(value[:2], value[2:4], value[4:]) == 1
+
+
+def iban_surrogate(value: str, key: bytes, back: bool = False) -> str:
+    """Another account of the same country and format, with check digits that hold."""
+    country, account = value[:2], replace_characters(value[4:], key, ALPHABETS, back)
+    return f"{country}{98 - iban_remainder(country, '00', account):02d}{account}"
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
-    """The text with every detected entity replaced, and how many there were."""
-    found = 0
+    """The text with every detected entity replaced, and how many there were.
+
+    A person found by their title is also replaced where the text names them
+    without it, by the same names.
+    """
+    found, out, end = 0, [], 0
+    matches = [m for m in ENTITY.finditer(text) if m.lastgroup != "iban" or is_iban(m[0])]
+    people = {name for m in matches if m.lastgroup == "name" for name in m[0].split(" ")[1:] if len(name) > 2}
+    mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(people, key=len, reverse=True)))})(?!\w)") if people else None
+    name_key = hashlib.sha256(key + b"name").digest()
 
-    def swap(match: re.Match) -> str:
+    def between(part: str) -> str:
         nonlocal found
-        found += 1
+        if mention is None:
+            return part
+        new, n = mention.subn(lambda m: name_surrogate(m[0], name_key), part)
+        found += n
+        return new
+
+    for match in matches:
         new = surrogate(match.lastgroup, match[0], key)
         if surrogate(match.lastgroup, new, key, back=True) != match[0]:
             raise ValueError(f"a surrogate of kind {match.lastgroup} is not distinct")
-        return new
-
-    return ENTITY.sub(swap, text), found
+        out += [between(text[end : match.start()]), new]
+        found, end = found + 1, match.end()
+    return "".join([*out, between(text[end:])]), found
 
 
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, pattern in DETECTORS.items()))
@@ -155,7 +207,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
 
 def replace_in_column(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with personal data in text replaced; every other column stays as it is."""
-    kept = [c for c in docs.columns if c != "text"]
-    made = with_results(docs, kept, "text", partial(_replace, key=key.encode()), "replaced_text string, n_entities int")
-    return made.select(*[made["replaced_text"].alias("text") if c == "text" else made[c] for c in docs.columns])
+    """``docs`` with personal data in text replaced; every other column stays as it is, whatever its name."""
+    places = [f"column_{i}" for i in range(len(docs.columns))]
+    text = places[docs.columns.index("text")]
+    made = with_results(docs.toDF(*places), places, text, partial(_replace, key=key.encode()), "replaced_text string, n_entities int")
+    return made.select(*[F.col("replaced_text" if place == text else place).alias(name) for place, name in zip(places, docs.columns)])

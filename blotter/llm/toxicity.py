@@ -18,10 +18,12 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import with_results
+from blotter.sources.packaging import ship_package
+from blotter.sources.storage import Scratch
 
 # Letters of other scripts, digits and signs that are written for Latin letters.
 LOOKALIKES = str.maketrans(
@@ -32,6 +34,10 @@ GAPS = re.compile(r"[\W_]+")
 # Harmless phrases around words that insult elsewhere.
 EXCEPTION_PHRASES = ["trash can", "trash bin", "clown fish", "pond scum", "sore loser", "trash collection"]
 SHORTEST, LONGEST = 4, 8
+# Labelled texts that a model is fitted on at most.
+SAMPLE_TEXTS = 40_000
+# Chance that any of the lexicon's entries is there by accident.
+ERROR = 0.01
 
 
 @dataclass(frozen=True)
@@ -105,14 +111,32 @@ def _count_entries(batches: Iterator[pd.DataFrame], find: Callable[[str], set[st
 
 
 def entry_odds(rows: DataFrame, find: Callable[[str], set[str]], bad: int, good: int) -> DataFrame:
-    """entry, toxic texts with it, and log-odds of toxic against other texts, for what ``find`` finds."""
+    """entry, toxic and other texts with it, and log-odds of toxic against other texts, for what ``find`` finds."""
     counts = rows.mapInPandas(partial(_count_entries, find=find), "entry string, toxic int, n long")
     table = counts.groupBy("entry").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
     )
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    return table.select("entry", "bad", odds.alias("w"))
+    return table.select("entry", "bad", "good", odds.alias("w"))
+
+
+def surprise(bad: int, good: int) -> Column:
+    """How little chance explains an entry's share of toxic texts: minus the logarithm of a bound on its probability."""
+    n, usual = F.col("bad") + F.col("good"), bad / (bad + good)
+    share = F.col("bad") / n
+    rest = F.when(F.col("good") > 0, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    return F.when(share > usual, n * (share * F.log(share / usual) + rest)).otherwise(0.0)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """(text, toxic) of at most ``texts`` labelled documents, chosen by a hash of their ids.
+
+    Only the chosen ids are sent to the tasks that hold the documents.
+    """
+    known = labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def without_nested(strong: dict[str, tuple[int, float]]) -> dict[str, float]:
@@ -152,26 +176,31 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, fl
     return float(w[0]), float(w[1])
 
 
-def train_toxicity(labelled: DataFrame, min_share: float = 0.01, min_log_odds: float = 2.5) -> ToxicityModel:
-    """Learn the lexicon from every row (text, toxic 0/1); null labels are ignored.
+def train_toxicity(labelled: DataFrame, min_log_odds: float = 2.5) -> ToxicityModel:
+    """Learn the lexicon from every row (text, toxic 0/1) of a bounded sample; null labels are ignored.
 
-    An entry is in at least ``min_share`` of the toxic texts (so the lexicon's
-    size has a bound) and far commoner there than elsewhere. Of nested word
+    An entry is far commoner in toxic texts than elsewhere, and so often that
+    chance doesn't explain it, given how many entries were tried. Of nested word
     beginnings the longest that cover the same toxic texts stay. Words under an
     entry that are no commoner in toxic texts than elsewhere become exceptions.
     """
-    rows = labelled.select("text", "toxic").filter("toxic is not null")
+    ship_package(labelled.sparkSession)
+    scratch = Scratch(labelled.sparkSession, "toxicity")
+    rows = scratch.keep(labelled.select("text", "toxic").filter("toxic is not null"), "texts")
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
-    if not bad:
-        return ToxicityModel({}, 1.0, -5.0)
-    strong = entry_odds(rows, entries, bad, good).filter((F.col("bad") >= max(3.0, min_share * bad)) & (F.col("w") >= min_log_odds)).collect()
+    if not bad or not good:
+        return ToxicityModel({}, 1.0, -5.0 if not bad else 5.0)
+    tried = scratch.keep(entry_odds(rows, entries, bad, good), "entries")
+    needed = float(np.log(max(1, tried.count()) / ERROR))
+    strong = tried.filter((F.col("w") >= min_log_odds) & (surprise(bad, good) >= needed)).collect()
     weights = without_nested({r["entry"]: (r["bad"], r["w"]) for r in strong})
     beginnings = frozenset(e for e in weights if e[-1] != " ")
     harmless = entry_odds(rows, partial(words_under, beginnings=beginnings), bad, good).filter(F.col("w") <= 0).collect()
     weights |= {r["entry"]: 0.0 for r in harmless}
     weights |= {f" {phrase} ": 0.0 for phrase in EXCEPTION_PHRASES}
     points = rows.mapInPandas(partial(_features, weights=weights), "x double, toxic int").groupBy("x", "toxic").count().toPandas()
+    scratch.drop("texts", "entries")
     slope, offset = fit_logistic(points["x"].to_numpy(float), points["toxic"].to_numpy(float), points["count"].to_numpy(float))
     return ToxicityModel(weights, slope, offset)
 

@@ -243,3 +243,43 @@ def test_benchmark_ids_are_never_rounded(spark):
     benchmark = spark.createDataFrame([(9007199254740993, "one two three"), (None, "four five six")], "item_id long, text string")
     rows = decontamination.benchmark_hits(frame(spark, ["ONE two, three four", "x four five-six x"]), benchmark).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == {0: (4, 3, ["9007199254740993"]), 1: (5, 3, ["null"])}
+
+
+def test_people_stay_the_same_person_throughout_a_text():
+    # Made-up personal data for the test.
+    new, found = surrogates.replace_entities("Mrs Anna Berg met Anna Berg. Anna stayed, Dr Berg left; an annal on bergs.", b"key")
+    words = new.replace(".", "").replace(",", "").replace(";", "").split()
+    first, last = words[1:3]
+    assert (first, last) != ("Anna", "Berg") and first in surrogates.FIRST_NAMES["female"]
+    assert words[4:6] == [first, last] and words[6] == first and words[9] == last
+    assert new.endswith("an annal on bergs.") and found == 5
+
+
+def test_numbers_of_people_and_accounts_are_replaced_in_their_format():
+    # Made-up numbers for the test; the account and card numbers have check digits that hold.
+    values = ["(555) 123-4567", "555-123-4567", "219-09-9999", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "2001:db8:85a3::8a2e:370:7334", "4111 1111 1111 1111"]
+    for value in values:
+        new, found = surrogates.replace_entities(f"It is {value}, they say.", b"key")
+        own = new.removeprefix("It is ").removesuffix(", they say.")
+        assert found == 1 and own != value and len(own) == len(value), value
+        assert [c for c in own if c in " -():"] == [c for c in value if c in " -():"]
+        assert surrogates.replace_entities(new, b"key")[1] == 1
+    assert surrogates.is_iban(surrogates.surrogate("iban", values[3], b"key"))
+    assert surrogates.check_digit_holds(surrogates.surrogate("card", values[6], b"key"))
+    for text in ("DE00 3704 0044 0532 0130 00", "At 12:30:45 in room 555-12.", "Version 1.2.3"):
+        assert surrogates.replace_entities(text, b"key") == (text, 0)
+
+
+def test_replaced_texts_keep_columns_of_any_name(spark):
+    # A made-up address for the test.
+    docs = spark.createDataFrame([(1, "a@b.example.com", 7, "x")], "doc_id long, text string, n_entities int, replaced_text string")
+    row = surrogates.replace_in_column(docs, "key").first()
+    assert (row["doc_id"], row["n_entities"], row["replaced_text"]) == (1, 7, "x") and row["text"] != "a@b.example.com"
+
+
+def test_chance_words_of_toxic_texts_stay_out_of_the_lexicon(spark):
+    # Made-up sentences for the test: one insult, and random words that no text shares on purpose.
+    rng = random.Random(7)
+    rows = [(" ".join(["you idiot" if toxic else "good day", *prose(rng, 30, 3000)]), int(toxic)) for toxic in [True] * 60 + [False] * 400]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {entry for entry, weight in model.weights.items() if weight} == {" idiot"}
