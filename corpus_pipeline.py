@@ -7,13 +7,11 @@ never costs more than the running stage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe, decontamination, language_id, near_duplicates, surrogates
-from blotter.llm.queries import held_out, table, tokenizer_file
+from blotter.llm.queries import held_out, surrogate_key, table, tokenizer_file
 from blotter.sources.storage import materialize, new_run_dir
 
 
@@ -34,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by surrogates; n_chars follows the new text."""
-    return surrogates.replace_in_column(docs, os.environ.get("SURROGATE_KEY", "corpus")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return surrogates.replace_in_column(docs, surrogate_key()).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
