@@ -24,7 +24,6 @@ FEATURES = 1 << 16
 # Texts per language that the weights are fitted on.
 SAMPLE_PER_LANGUAGE = 800
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 PIECE = 1 << 20
 
@@ -127,9 +126,10 @@ def train_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_
     df[seen["feature"]] = seen["n"]
     idf = (np.log((1 + total) / (1 + df)) + 1).astype(np.float32)
 
-    hashed = usable.select("lang", F.xxhash64("text").alias("h"))
+    # Copies count once, so that no group of them fills a language's sample.
+    hashed = usable.select("lang", F.xxhash64("text").alias("h")).distinct()
     first = Window.partitionBy("lang").orderBy("h")
-    chosen = hashed.withColumn("r", F.row_number().over(first)).filter(F.col("r") <= sample_per_language).select("lang", "h").distinct()
+    chosen = hashed.withColumn("r", F.row_number().over(first)).filter(F.col("r") <= sample_per_language).select("lang", "h")
     picked = (
         usable.withColumn("h", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "h"], "left_semi").dropDuplicates(["lang", "h"])
     )
@@ -152,7 +152,7 @@ def _predict(batches: Iterator[pd.Series], model: LanguageModel | None) -> Itera
     for batch in batches:
         rows = []
         for text in batch:
-            if model is None or text is None or not LETTER.search(text):
+            if model is None or text is None or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0))
                 continue
             index, counts = ngram_counts(text)

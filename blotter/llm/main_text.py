@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from blotter.llm.columns import with_results
 
 PIECES = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -96,8 +96,10 @@ def blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             if tag in ("p", "li", *HEADINGS) and open_ and open_[-1][0] == tag:
                 open_.pop()
-            names = {w for m in NAMES.finditer(piece[4]) for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
             in_article = any(n for _, _, n in open_)
+            # Within an article only a whole name tells, as parts of names also occur in those of its sections.
+            parts = r"\s+" if in_article else r"[\W_]+"
+            names = {w for m in NAMES.finditer(piece[4]) for w in re.split(parts, (m[1] or m[2] or m[3] or "").lower())}
             aside = tag in ASIDE or (tag == "header" and not in_article) or (bool(names & ASIDE_NAMES) and tag not in ("html", "body", *ARTICLE))
             articles += tag in ARTICLE
             open_.append((tag, aside, articles if tag in ARTICLE else 0))
@@ -113,8 +115,8 @@ def first_label(block: Block) -> bool | None:
     stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
     if len(words) >= SHORT and stops >= 0.1 and not block.heading:
         return True
-    if len(words) >= LONG and block.linked > 0.2 * len(block.text):
-        return False
+    if len(words) >= LONG:  # long enough to tell by its links, in any language
+        return block.linked <= 0.2 * len(block.text)
     return None
 
 

@@ -32,6 +32,13 @@ def _starts(tokenizer: Tokenizer, chunk: str, offset: int) -> list[int]:
     return [offset + a for a, _ in tokenizer.encode(chunk, add_special_tokens=False).offsets]
 
 
+def always_splits(before: str, after: str) -> bool:
+    """Whether no token can reach from one character to the next: letters, digits and what follows them never mix."""
+    if before.isalpha():
+        return not after.isalpha()
+    return after.isalpha() if before.isdecimal() else after.isspace() and not before.isspace()
+
+
 def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Tokens of one text of any length, equal to encoding it at once."""
     if len(text) <= chunk:
@@ -44,7 +51,7 @@ def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: i
             from_, to = max(begin, end - width), min(len(text), end - width + chunk + width)
             following = _starts(tokenizer, text[from_:to], from_)
             common = set(starts) & set(following)
-            splice = next((i for i in range(end - 2, from_, -1) if text[i].isspace() and not text[i - 1].isspace() and i in common), None)
+            splice = next((i for i in range(end - 2, from_, -1) if i in common and always_splits(text[i - 1], text[i])), None)
             if splice is not None or from_ == begin:
                 break
             width *= 4

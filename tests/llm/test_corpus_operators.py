@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
+import time
 
 import pytest
-import textwrap
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -217,8 +218,8 @@ def test_rows_of_table_cells_are_no_prose(spark):
     rng = random.Random(6)
     common = "the of and to in is that for it was".split()
     good = [" ".join(w for _ in range(60) for w in (rng.choice(common), "".join(rng.choices("aeinorst", k=6)))) + "." for _ in range(20)]
-    # Made-up table rows for the test: the same words between bars.
-    cells = [" | ".join(text.split()) for text in good]
+    # Made-up table rows for the test: the same words, with a bar after every few cells of signs.
+    cells = [" ".join(f"{w} |{''.join(rng.choices('|-+=/#', k=5))}|" for w in text.split()) for text in good]
     rows = quality.quality_verdicts(frame(spark, good + cells), quality.language_references(frame(spark, good))).collect()
     assert [r["kept"] for r in sorted(rows)] == [True] * 20 + [False] * 20
     assert not any(r["base_failed"] for r in rows)
@@ -283,3 +284,30 @@ def test_chance_words_of_toxic_texts_stay_out_of_the_lexicon(spark):
     rows = [(" ".join(["you idiot" if toxic else "good day", *prose(rng, 30, 3000)]), int(toxic)) for toxic in [True] * 60 + [False] * 400]
     model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     assert {entry for entry, weight in model.weights.items() if weight} == {" idiot"}
+
+
+def test_sections_of_an_article_and_other_languages_stay():
+    # Made-up pages for the test.
+    kept = [f"{name} is a part of the article and it has a text of its own for the test." for name in ("One", "Two", "Three")]
+    names = ["section-header", "notice-period", "social-history"]
+    article = "".join(f"<div class='{n}'><p>{t}</p></div>" for n, t in zip(names, kept))
+    assert main_text.main_text(f"<article>{article}<div class='share'>Share this</div></article>") == "\n\n".join(kept)
+    polish = "Dawno temu żył sobie król który miał trzy córki " * 5
+    assert main_text.main_text(f"<nav><a href='/'>Dom</a></nav><div><p>{polish}</p></div><footer>Stopka</footer>") == polish.strip()
+
+
+def test_broken_pages_and_texts_without_spaces_take_no_longer_than_others():
+    """Time grows with the length, not with its square: each would take minutes otherwise."""
+    began = time.monotonic()
+    assert main_text.main_text("<article><p>It was the best of times, it was the worst of times.</p></article>" + "<a " * 200_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = token_counts.load(f.read())
+    text = "".join(random.Random(3).choices("abcdefgh12345", k=1_500_000))
+    assert token_counts.count_tokens(tokenizer, text) > 100_000
+    assert time.monotonic() - began < 60
+
+
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, f"the words of number {i} are here", "en", "x") for i in range(40)], DOCS)
+    model = language_id.train_language_model(docs)
+    assert [r["lang_pred"] for r in language_id.predict_language(frame(spark, ["² ½ ①"]), model).collect()] == ["und"]
