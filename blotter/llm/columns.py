@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import small
 from blotter.sources.packaging import ship_package
+from blotter.sources.storage import Scratch
 
 # Characters a Python worker works on at a time; a longer text stands alone.
 PIECE_CHARS = 2_000_000
@@ -24,6 +26,19 @@ def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield batch.iloc[start:end].reset_index(drop=True)
 
 
+# Ids sent to every task at most, some 16 MB.
+SENT_IDS = 2_000_000
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among ``ids`` (doc_id); rows without an id stay.
+
+    The ids go to the documents, so texts are not shuffled unless there are too many ids to send.
+    """
+    found = Scratch(docs.sparkSession, "rejected_ids").keep(ids.select("doc_id").distinct(), "ids")
+    return docs.join(small(found, SENT_IDS), "doc_id", "left_anti").select(*docs.columns)
+
+
 def with_results(docs: DataFrame, keep: list[str], column: str, function: Callable, schema: str) -> DataFrame:
     """``keep`` columns of every row, and the columns of ``schema`` that ``function`` makes.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.columns import with_results
+from blotter.llm.columns import with_results, without_ids
 from blotter.llm.hashing import WordHashes, terms, window_hashes
 from blotter.operators.joins import small
 from blotter.sources.packaging import ship_package
@@ -130,5 +130,4 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; rows without an id stay."""
-    hit = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, benchmark_hits(docs, benchmark, window).filter("n_hit > 0"))

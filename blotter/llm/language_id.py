@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.columns import with_results
+from blotter.llm.columns import with_results, without_ids
 from blotter.llm.hashing import mix
 
 FEATURES = 1 << 16
@@ -174,5 +174,4 @@ def known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` without the texts whose language cannot be told (null or no letter); no model rejects nothing."""
     if model is None:
         return docs
-    unknown = predict_language(docs, model).filter(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, predict_language(docs, model).filter(F.col("lang_pred") == UNKNOWN))

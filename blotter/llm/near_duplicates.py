@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.columns import with_results
+from blotter.llm.columns import with_results, without_ids
 from blotter.llm.hashing import mix, space_words, window_hashes, word_hashes
 from blotter.operators.joins import small
 from blotter.sources.packaging import ship_package
@@ -262,6 +262,10 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     Repeated rows of one document count once; documents without words or id stay.
     """
-    groups = near_duplicate_groups(docs, width, percent)
-    copies = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    groups = near_duplicate_groups(docs, width, percent).select("doc_id", "component_id")
+    groups = Scratch(docs.sparkSession, "one_per_group").keep(groups, "groups")
+    firsts = without_ids(docs, groups.filter("component_id != doc_id"))
+    repeated = groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    # Only rows of ids that occur more than once are compared with each other.
+    again = firsts.join(small(repeated, BROADCAST_NODES), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_ids(firsts, repeated).unionByName(again.select(*docs.columns))
