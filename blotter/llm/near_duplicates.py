@@ -23,8 +23,9 @@ bring up no pair. Two sets without such a meeting place meet at all of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -66,6 +67,21 @@ def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
     return [(band, high), (band + 1, (high + 1) * 100 // percent)]
 
 
+@cache
+def parts_and_spares(high: int, percent: int) -> tuple[int, int]:
+    """Parts for a band of sets up to ``high`` shingles, and how many of them are spare.
+
+    There are as many spares as parts that a set of the band may well leave empty.
+    """
+    differing = 2 * high * (100 - percent) // (100 + percent)
+    spare = 0
+    for _ in range(3 if differing else 0):
+        parts = differing + 1 + spare
+        empty = parts * math.exp(-high * percent / 100 / parts)
+        spare = math.ceil(empty + 4 * math.sqrt(empty))
+    return differing + 1 + spare, spare
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures of one set for its own size band and the next.
 
@@ -76,9 +92,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     out = []
     spread = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
     for band, high in size_bands(len(shingles), percent):
-        differing = 2 * high * (100 - percent) // (100 + percent)
-        spare = 1 + differing // 50 if differing >= 8 else 0
-        parts = differing + 1 + spare
+        parts, spare = parts_and_spares(high, percent)
         part = (shingles % np.uint64(parts)).astype(np.int64)
         counts = np.bincount(part, minlength=parts)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread[np.argsort(part, kind="stable")], dtype=np.uint64)])
