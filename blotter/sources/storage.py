@@ -85,10 +85,15 @@ class Scratch:
         return materialize(df, path)
 
     def drop(self, *names: str) -> None:
-        """Delete tables that no unfinished step reads any more."""
+        """Delete tables that no unfinished step reads any more.
+
+        Spark removes the shuffle files of finished steps once the driver's JVM has
+        collected their plans, so that is asked for as well.
+        """
         for name in names:
             path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._written[name])
             path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._spark.sparkContext._jvm.System.gc()
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
