@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -26,7 +26,7 @@ def fold_code_text(text: str) -> str:
     """Comparison form of an offense code: accents dropped, lower case, punctuation runs as one space."""
     decomposed = unicodedata.normalize("NFD", text)
     bare = unicodedata.normalize("NFC", "".join(ch for ch in decomposed if not unicodedata.combining(ch)))
-    return regex.sub(r"[^\p{L}\p{N}]+", " ", bare.lower()).strip()
+    return re.sub(r"[\W_]+", " ", bare.lower()).strip()
 
 
 def offense_variant_key(code: Column | str) -> Column:

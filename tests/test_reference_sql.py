@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from blotter.plans import analysis, cleanup, history, load, repair, reports, safety
+from blotter.plans import analysis, cleanup, corrections, history, load, repair, reports, safety
 from tests.conftest import assert_same_rows, duck, table_root
 
 CASES = {
@@ -26,6 +26,10 @@ CASES = {
     "incident_history": (history.incident_history, history.LISTING_VERSIONS_SQL),
     "repair_warehouse": (repair.repair_warehouse, repair.REPAIRED_INCIDENTS_SQL),
     "export_analysis_dataset": (repair.export_analysis_dataset, repair.ANALYSIS_ROWS_SQL),
+    "apply_latest_listings": (corrections.apply_latest_listings, corrections.CORRECTED_INCIDENTS_SQL),
+    "recover_incident_numbers": (corrections.recover_incident_numbers, corrections.RECOVERED_NUMBERS_SQL),
+    "standardize_offenses": (corrections.standardize_offenses, corrections.STANDARD_OFFENSES_SQL),
+    "publish_private_counts": (corrections.publish_private_counts, corrections.PRIVATE_COUNTS_SQL),
     "near_repeat_incidents": (safety.near_repeat_incidents, safety.NEAR_REPEATS_SQL),
     "weekly_incident_spikes": (safety.weekly_incident_spikes, safety.WEEKLY_SPIKES_SQL),
     "simultaneous_incidents": (safety.simultaneous_incidents, safety.UNDER_WAY_SQL),
