@@ -13,7 +13,9 @@ compared with each other.
 A shared signature is weak evidence where texts share a long passage. So each
 set carries a sketch: the parity of its shingles in each of 512 buckets. Two
 sketches differ in no more bits than the sets do in shingles, so pairs that
-differ in too many bits are left out without losing a link.
+differ in too many bits are left out without losing a link. Large sets fill 512
+buckets, so before whole sets travel for the exact check, each pair is looked at
+again with sketches that grow with the set.
 
 Similar sets share many signatures, but are to be compared once. Each set also
 carries its smallest signature of each of a few kinds. The first one that two
@@ -103,13 +105,29 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     """Whether the number of shingles in each bucket is odd, as bits of a few longs."""
-    bits = 64 * SKETCH_LONGS
+    bits = 64 * longs
     odd = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch with one to two buckets for each shingle, a power of two."""
+    return sketch(shingles, 1 << max(0, (len(shingles) - 1).bit_length() - 6))
+
+
+def fine_difference(x: str, y: str) -> Column:
+    """Bits in which two fine sketches differ; the longer is folded until both are of one length.
+
+    A bucket of a sketch of half the length holds the shingles of two buckets that lie half a sketch apart.
+    """
+    halves = "slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2)"
+    folded = "if(size({0}) > size({1}), zip_with(" + halves + ", (p, q) -> p ^ q), {0})"
+    bits = f"zip_with({folded.format(x, y)}, {folded.format(y, x)}, (p, q) -> bit_count(p ^ q))"
+    return F.expr(f"aggregate({bits}, 0, (total, n) -> total + n)")
+
+
 def meeting_places(own: np.ndarray, node: int) -> np.ndarray:
     """The smallest signature of each kind; where there is none the set's own name, which no other set has."""
     places = np.full(MEETINGS, node, np.int64)
@@ -156,7 +174,8 @@ def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [s for s in (shingle_set(t, width) for t in batch["text"]) if len(s)]
-        yield pd.DataFrame({"node": np.array([set_node(s) for s in sets], np.int64), "shingles": [s.view(np.int64) for s in sets]})
+        nodes = np.array([set_node(s) for s in sets], np.int64)
+        yield pd.DataFrame({"node": nodes, "fine": [fine_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -212,18 +231,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         holders = small(holders.select(F.col("doc_id").alias("holder")).distinct(), BROADCAST_NODES)
         chosen = texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
         sets = scratch.keep(
-            chosen.mapInPandas(partial(_sets, width=width), "node long, shingles array<long>")
+            chosen.mapInPandas(partial(_sets, width=width), "node long, fine array<long>, shingles array<long>")
             .join(small(wanted, BROADCAST_NODES), "node", "left_semi")
             .groupBy("node")
-            .agg(F.first("shingles").alias("shingles")),
+            .agg(F.first("fine").alias("fine"), F.first("shingles").alias("shingles")),
             f"{name}_sets",
         )
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
+        sketched = pairs.join(sets.select(F.col("node").alias("a"), F.col("fine").alias("x"), F.size("shingles").alias("m")), "a").join(
+            sets.select(F.col("node").alias("b"), F.col("fine").alias("y"), F.size("shingles").alias("n")), "b"
+        )
+        close = (100 + percent) * fine_difference("x", "y") <= (100 - percent) * (F.col("m") + F.col("n"))
+        # Sets of very different sizes, which only a low similarity allows, have no comparable sketches.
+        likely = scratch.keep(sketched.filter(F.coalesce(close, F.lit(True))).select("a", "b"), f"{name}_likely")
+        both = likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
         )
         common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("total"))
         links = scratch.keep(common.filter(f"100 * n >= {percent} * (total - n)").select("a", "b"), f"{name}_links")
-        scratch.drop(f"{name}_pairs", f"{name}_sets")
+        scratch.drop(f"{name}_pairs", f"{name}_likely", f"{name}_sets")
         return links
 
     in_question = shared.select("node").distinct()
