@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.columns import with_results, without_ids
+from blotter.llm.columns import pieces, with_results, without_ids
 from blotter.llm.hashing import mix, space_words, window_hashes, word_hashes
 from blotter.operators.joins import small
 from blotter.sources.packaging import ship_package
@@ -172,8 +172,8 @@ def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [s for s in (shingle_set(t, width) for t in batch["text"]) if len(s)]
+    for texts in pieces(batch["text"] for batch in batches):
+        sets = [s for s in (shingle_set(t, width) for t in texts) if len(s)]
         nodes = np.array([set_node(s) for s in sets], np.int64)
         yield pd.DataFrame({"node": nodes, "fine": [fine_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
