@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans import collect, load, streams
+from blotter.sources.storage import CommitLog
+from blotter.streaming.whole_batches import MAX_BYTES
 from tests.conftest import assert_same_rows, duck, normalized, table_root
 
 
@@ -86,3 +92,35 @@ def test_stream_cutoffs_over_many_landed_files_equal_batch(spark, tmp_path):
     root = str(tmp_path / "root")
     got = streams.stream_page_cutoffs(spark, root, out=str(tmp_path / "out"))
     assert normalized(got.collect()) == normalized(collect.page_cutoffs(spark, root).collect())
+
+
+@pytest.fixture(scope="module")
+def landed_records(tmp_path_factory):
+    """The records of a folder in four files, the last of which repeats rows of the others."""
+    root = tmp_path_factory.mktemp("landed")
+    for name in os.listdir(table_root("odd")):
+        if name != "log_records.parquet":
+            (root / name).symlink_to(os.path.join(table_root("odd"), name))
+    records = pq.read_table(os.path.join(table_root("odd"), "log_records.parquet"))
+    third = records.num_rows // 3
+    parts = [records.slice(0, third), records.slice(third, third), records.slice(2 * third)]
+    (root / "log_records.parquet").mkdir()
+    for i, part in enumerate([*parts, pa.concat_tables([p.slice(0, 500) for p in parts])]):
+        pq.write_table(part, root / "log_records.parquet" / f"part-{i}.parquet")
+        os.utime(root / "log_records.parquet" / f"part-{i}.parquet", (1_700_000_000 + i * 100,) * 2)
+    return str(root)
+
+
+@pytest.mark.parametrize("max_bytes,steps", [(MAX_BYTES, 1), (1, 4)], ids=["together", "one_by_one"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.stream_campus_counts, streams.CAMPUS_COUNTS_SQL),
+    ],
+    ids=["campus_counts"],
+)
+def test_files_that_landed_are_counted_together(spark, landed_records, tmp_path, job, sql, max_bytes, steps):
+    out = str(tmp_path / "out")
+    assert_same_rows(job(spark, landed_records, out=out, max_bytes=max_bytes), duck(table_root("odd")), sql)
+    assert len(CommitLog(spark, f"{out}/epochs").records()) == steps
+    assert_same_rows(job(spark, landed_records, out=out, max_bytes=max_bytes), duck(table_root("odd")), sql)
