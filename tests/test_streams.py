@@ -116,8 +116,9 @@ def landed_records(tmp_path_factory):
     "job,sql",
     [
         (streams.stream_campus_counts, streams.CAMPUS_COUNTS_SQL),
+        (streams.stream_new_offense_alerts, streams.NEW_OFFENSE_ALERTS_SQL),
     ],
-    ids=["campus_counts"],
+    ids=["campus_counts", "offense_alerts"],
 )
 def test_files_that_landed_are_counted_together(spark, landed_records, tmp_path, job, sql, max_bytes, steps):
     out = str(tmp_path / "out")
