@@ -63,11 +63,7 @@ def test_stream_aggregates_match_sql(spark, job, sql, folder):
 def test_stream_cutoffs_over_many_landed_files_equal_batch(spark, tmp_path):
     """Pages landing in several files (runs split across files, pages out of order, a later
     crawl of two campuses) settle to the same kept pages as the batch job over all of them."""
-    import os
-
-    import pyarrow as pa
     import pyarrow.compute as pc
-    import pyarrow.parquet as pq
 
     pages = pq.read_table(os.path.join(table_root("sf0.01"), "log_pages.parquet"))
     campuses = sorted(set(pages.column("campus").to_pylist()), key=str)
@@ -90,8 +86,12 @@ def test_stream_cutoffs_over_many_landed_files_equal_batch(spark, tmp_path):
         pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
     root = str(tmp_path / "root")
-    got = streams.stream_page_cutoffs(spark, root, out=str(tmp_path / "out"))
-    assert normalized(got.collect()) == normalized(collect.page_cutoffs(spark, root).collect())
+    expected = normalized(collect.page_cutoffs(spark, root).collect())
+    # Files that have landed are read together; a small limit reads them one by one.
+    for max_bytes, steps in ((MAX_BYTES, 1), (1, len(parts))):
+        out = str(tmp_path / f"out-{steps}")
+        assert normalized(streams.stream_page_cutoffs(spark, root, out=out, max_bytes=max_bytes).collect()) == expected
+        assert len(CommitLog(spark, f"{out}/epochs").records()) == steps
 
 
 @pytest.fixture(scope="module")
