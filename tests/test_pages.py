@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
+from blotter.operators import extract as X
 from blotter.operators import pages as P
 from blotter.operators.filters import choose_campus
 from blotter.operators.html_blocks import parse_blocks
@@ -124,3 +126,22 @@ def test_campus_choice(spark, text, expected):
     )
     names = [r["campus_name"] for r in choose_campus(catalogue, text).collect()]
     assert names == (expected if expected is not None else ["Marlow Central", "Glenmarra", "Greater Ashby", "Great Vale"])
+
+
+def test_many_pages_at_once_are_parsed_in_small_runs():
+    pages = 3 * X.PAGES_AT_ONCE + 1
+    html = [block(TITLE + item("location", f"Hall {i}")) for i in range(pages - 1)] + [None]
+    columns = {
+        "crawl_id": pa.array([1] * pages, pa.int64()),
+        "campus": pa.array(["Marlow Central"] * pages),
+        "campus_ord": pa.array([1] * pages, pa.int32()),
+        "page": pa.array(range(pages), pa.int32()),
+        "fetched_at": pa.array([0] * pages, pa.timestamp("us", tz="UTC")),
+        "ok": pa.array([True] * pages),
+        "html": pa.array(html),
+    }
+    runs = list(X._parse_batches(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert [r.num_rows for r in runs] == [X.PAGES_AT_ONCE] * 3 + [1]
+    rows = [row for r in runs for row in r.to_pylist()]
+    assert [r["page"] for r in rows] == list(range(pages))
+    assert [b["location"] for r in rows for b in r["blocks"]] == [f"Hall {i}" for i in range(pages - 1)]
