@@ -16,7 +16,7 @@ from blotter.operators import filters as FL
 from blotter.operators import pages as P
 from blotter.operators.joins import small
 from blotter.sources import sinks
-from blotter.sources.files import write_files
+from blotter.sources.files import read_files, write_files
 from blotter.sources.packaging import ship_package
 from blotter.sources.schemas import SCHEMAS
 from blotter.sources.storage import Scratch, materialize, new_run_dir
@@ -113,19 +113,17 @@ def read_html_pages(spark: SparkSession, path: str, crawl_id: int | None, catalo
     """Pages saved as ``{Campus_Name}_page{n}.html`` files, as ``log_pages`` rows.
 
     ``path`` holds the files of crawl ``crawl_id`` or, without one, a folder per
-    crawl named after its number. Each file is read whole by the task that lists
-    it (files spread over the cluster); the campus comes from the file name,
+    crawl named after its number. Files are listed and read by the tasks, spread
+    over the cluster; the campus comes from the file name,
     matched to the catalogue label with spaces written as underscores, else the
     name with underscores read as spaces. A saved page was a successful fetch,
     so ``ok`` is true.
     """
-    files = spark.read.option("pathGlobFilter", "*.html").option("recursiveFileLookup", crawl_id is None).text(path, wholetext=True)
-    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    named = files.select(
-        F.regexp_extract(name, HTML_PAGE_FILE, 1).alias("_stem"),
-        F.regexp_extract(name, HTML_PAGE_FILE, 2).alias("_page"),
-        (F.regexp_extract(name, SAVED_CRAWL_FILE, 1).try_cast("long") if crawl_id is None else F.lit(crawl_id).cast("long")).alias("crawl_id"),
-        F.col("value").alias("html"),
+    named = read_files(spark, path, ".html", below=crawl_id is None).select(
+        F.regexp_extract("path", HTML_PAGE_FILE, 1).alias("_stem"),
+        F.regexp_extract("path", HTML_PAGE_FILE, 2).alias("_page"),
+        (F.regexp_extract("path", SAVED_CRAWL_FILE, 1).try_cast("long") if crawl_id is None else F.lit(crawl_id).cast("long")).alias("crawl_id"),
+        F.col("text").alias("html"),
     ).where((F.col("_stem") != "") & F.col("crawl_id").isNotNull())
     labels = small(
         catalogue.groupBy(F.regexp_replace("campus_name", " ", "_").alias("_stem")).agg(

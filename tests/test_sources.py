@@ -63,3 +63,18 @@ def test_saved_html_pages_read_back_as_page_rows(spark, tmp_path):
         (c, p, r["campus_ord"], r["html"]) for (c, p), r in chosen.items()
     )
     assert {(r["crawl_id"], r["ok"]) for r in got} == {(9, True)}
+
+
+def test_many_saved_pages_are_read_by_few_tasks(spark, tmp_path):
+    from blotter.plans.collect import read_html_pages
+    from blotter.sources.tables import read_table
+
+    crawls, pages = 4, 40 * spark.sparkContext.defaultParallelism
+    for crawl in range(crawls):
+        (tmp_path / str(crawl)).mkdir()
+        for page in range(pages):
+            (tmp_path / str(crawl) / f"A+B_%41_page{page}.html").write_text(f"<p>{crawl} é {page}</p>", encoding="utf-8")
+    got = read_html_pages(spark, str(tmp_path), None, read_table(spark, table_root("sf0.01"), "campus_catalogue"))
+    assert got.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    rows = sorted((r["crawl_id"], r["page"], r["campus"], r["html"]) for r in got.collect())
+    assert rows == [(c, p, "A+B %41", f"<p>{c} é {p}</p>") for c in range(crawls) for p in range(pages)]
