@@ -14,8 +14,8 @@ A shared signature is weak evidence where texts share a long passage. So each
 set carries a sketch: the parity of its shingles in each of 512 buckets. Two
 sketches differ in no more bits than the sets do in shingles, so pairs that
 differ in too many bits are left out without losing a link. Large sets fill 512
-buckets, so before whole sets travel for the exact check, each pair is looked at
-again with sketches that grow with the set.
+buckets, so they carry a second sketch that grows with the set. Before whole sets
+travel for the exact check, each pair is looked at again with such sketches.
 
 Similar sets share many signatures, but are to be compared once. Each set also
 carries its smallest signature of each of a few kinds. The first one that two
@@ -128,6 +128,11 @@ def fine_difference(x: str, y: str) -> Column:
     return F.expr(f"aggregate({bits}, 0, (total, n) -> total + n)")
 
 
+def within_reach(difference: Column, total: Column, percent: int) -> Column:
+    """Whether sets of ``total`` shingles together may be similar although their sketches differ in so many bits."""
+    return (100 + percent) * difference <= (100 - percent) * total
+
+
 def meeting_places(own: np.ndarray, node: int) -> np.ndarray:
     """The smallest signature of each kind; where there is none the set's own name, which no other set has."""
     places = np.full(MEETINGS, node, np.int64)
@@ -154,7 +159,7 @@ def maybe_similar(a: str, b: str, percent: int) -> Column:
 
 
 def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd.DataFrame]:
-    """Size, node, sketch, meeting places and signatures of each text; of equal sets in a task only the first gets the last three."""
+    """Size, node, sketches, meeting places and signatures of each text; of equal sets in a task only the first gets more than the first two."""
     seen: set[int | None] = {None}
     for batch in batches:
         rows = []
@@ -162,13 +167,16 @@ def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd
             shingles = shingle_set(text, width)
             node = set_node(shingles) if len(shingles) else None
             if node in seen:
-                rows.append((len(shingles), node, None, None, None))
+                rows.append((len(shingles), node, None, None, None, None))
                 continue
             seen.add(node)
             own = signatures(shingles, percent)
-            rows.append((len(shingles), node, sketch(shingles), meeting_places(own, node), own.view(np.int64)))
-        sizes, nodes, sketches, meetings, signed = zip(*rows) if rows else ((), (), (), (), ())
-        yield pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches, "meetings": meetings, "signatures": signed})
+            fine = fine_sketch(shingles) if len(shingles) > 64 * SKETCH_LONGS else None
+            rows.append((len(shingles), node, sketch(shingles), fine, meeting_places(own, node), own.view(np.int64)))
+        sizes, nodes, sketches, fine, meetings, signed = zip(*rows) if rows else ((), (), (), (), (), ())
+        yield pd.DataFrame(
+            {"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches, "fine": fine, "meetings": meetings, "signatures": signed}
+        )
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -214,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ship_package(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     texts = docs.select("doc_id", "text")
-    made = "n_shingles long, node long, sketch array<long>, meetings array<long>, signatures array<long>"
+    made = "n_shingles long, node long, sketch array<long>, fine array<long>, meetings array<long>, signatures array<long>"
     signed = scratch.keep(with_results(texts, ["doc_id"], "text", partial(_sign, width=width, percent=percent), made), "signed")
     group = Window.partitionBy("signature")
     keyed = signed.select("node", F.explode("signatures").alias("signature"))
@@ -240,7 +248,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         sketched = pairs.join(sets.select(F.col("node").alias("a"), F.col("fine").alias("x"), F.size("shingles").alias("m")), "a").join(
             sets.select(F.col("node").alias("b"), F.col("fine").alias("y"), F.size("shingles").alias("n")), "b"
         )
-        close = (100 + percent) * fine_difference("x", "y") <= (100 - percent) * (F.col("m") + F.col("n"))
+        close = within_reach(fine_difference("x", "y"), F.col("m") + F.col("n"), percent)
         # Sets of very different sizes, which only a low similarity allows, have no comparable sketches.
         likely = scratch.keep(sketched.filter(F.coalesce(close, F.lit(True))).select("a", "b"), f"{name}_likely")
         both = likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
@@ -256,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         signed.filter("sketch is not null")
         .join(small(in_question, BROADCAST_NODES), "node", "left_semi")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("meetings").alias("meetings")),
+        .agg(F.first("n_shingles").alias("n_shingles"), *[F.first(c).alias(c) for c in ["sketch", "fine", "meetings"]]),
         "nodes",
     )
     stars = shared.filter("node != leader").select("leader", "node").distinct()
@@ -279,7 +287,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .join(
             apart.alias("r"),
             F.expr("l.signature = r.signature and l.node < r.node and l.component != r.component") & maybe_similar("l", "r", percent)
-            & ~met_elsewhere("l", "r"),
+            & ~met_elsewhere("l", "r")
+            & F.coalesce(within_reach(fine_difference("l.fine", "r.fine"), F.col("l.n_shingles") + F.col("r.n_shingles"), percent), F.lit(True)),
         )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from blotter.llm import near_duplicates as N
 
@@ -22,3 +23,10 @@ def test_fine_sketches_differ_in_no_more_bits_than_the_sets(spark):
     assert all(bits <= n for bits, n in zip(found, differing))
     # With a bucket for each shingle of the smaller set, few differences of half as many shingles fall together.
     assert all(bits > 0.5 * n for bits, n in zip(found, differing) if n >= 100)
+
+
+def test_large_sets_carry_a_sketch_that_grows_with_them():
+    texts = pd.Series([" ".join(f"w{i}" for i in range(n)) for n in (100, 3000)])
+    (signed,) = N._sign(iter([texts]), 5, 80)
+    assert signed["fine"][0] is None
+    assert len(signed["fine"][1]) > N.SKETCH_LONGS
