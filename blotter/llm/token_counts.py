@@ -4,11 +4,16 @@ Two neighbouring chunks are spliced where white space follows another
 character: no token crosses such a place, and what follows it does not depend
 on what came before. Where an overlap holds no such place that is a token
 boundary in both chunks, the overlap is widened.
+
+Other texts are counted word by word, each distinct word once, where the
+tokenizer allows it: a word with the white space before it then has the same
+tokens in every text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -21,6 +26,12 @@ from blotter.llm.columns import with_results
 CHUNK = 200_000
 OVERLAP = 2_000
 
+# White space as byte-level tokenizers know it, which is less than Python's.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Characters of the longest word that is remembered.
+LONGEST_WORD = 64
+
 
 @cache
 def load(content: str) -> Tokenizer:
@@ -63,11 +74,50 @@ def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: i
     return total + len(starts)
 
 
+def counts_by_word(content: str) -> bool:
+    """Whether no token of the tokenizer reaches over the place where white space follows another character."""
+    settings = json.loads(content)
+    split = settings.get("pre_tokenizer") or {}
+    return (
+        split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space", True)
+        and not settings.get("normalizer")
+        and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in settings.get("added_tokens") or [])
+    )
+
+
+class WordCounts(dict):
+    """Tokens of words, remembering up to ``limit`` of them."""
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+        super().__init__()
+        self.tokenizer, self.limit = tokenizer, limit
+
+    def __missing__(self, word: str) -> int:
+        count = len(self.tokenizer.encode(word, add_special_tokens=False))
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = count
+        return count
+
+    def of(self, text: str) -> int:
+        return sum(map(self.__getitem__, WORDS.findall(text)))
+
+
+@cache
+def remembered_words(content: str) -> WordCounts | None:
+    """One memory for all tasks of a Python worker; none if the tokenizer has to see whole texts."""
+    return WordCounts(load(content)) if counts_by_word(content) else None
+
+
 def _count(batches: Iterator[pd.Series], content: str) -> Iterator[pd.DataFrame]:
-    tokenizer = load(content)
+    tokenizer, words = load(content), remembered_words(content)
     for batch in batches:
         texts = [t or "" for t in batch]
-        yield pd.DataFrame({"n_bytes": [len(t.encode()) for t in texts], "n_tokens": [count_tokens(tokenizer, t) for t in texts]})
+        counts = [count_tokens(tokenizer, t) if words is None or len(t) > CHUNK else words.of(t) for t in texts]
+        yield pd.DataFrame({"n_bytes": [len(t.encode()) for t in texts], "n_tokens": counts})
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import textwrap
 import time
 
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -118,6 +120,29 @@ def test_chunked_token_counts_equal_whole_texts():
         assert token_counts.count_tokens(tokenizer, text, chunk=120, overlap=10) == len(whole.encode(text, add_special_tokens=False))
 
 
+def test_each_distinct_word_is_encoded_once_and_texts_count_as_a_whole():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        content = f.read()
+    rng = random.Random(4)
+    parts = ["word", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u200b", "\u3000", "é", "²", "123", "it's", "<|endoftext|>", "!?", " the", "x" * 90]
+    texts = pd.Series([None, "", *["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)]], dtype=object)
+    (counted,) = token_counts._count(iter([texts]), content)
+    assert counted["n_tokens"].tolist() == [len(whole.encode(t or "", add_special_tokens=False)) for t in texts]
+    words = token_counts.WordCounts(token_counts.load(content), limit=3)
+    assert words.of("again and again and again") == 5 and set(words) == {"again", " and", " again"}
+    assert words.of("x" * 90) > 0 and len(words) == 3
+
+
+def test_tokenizers_that_see_across_white_space_get_whole_texts():
+    settings = {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False}, "normalizer": None, "added_tokens": []}
+    assert token_counts.counts_by_word(json.dumps(settings))
+    token = {"content": "<end>", "lstrip": True, "rstrip": False}
+    for other in ({"pre_tokenizer": None}, {"normalizer": {"type": "Strip"}}, {"added_tokens": [token]}):
+        assert not token_counts.counts_by_word(json.dumps(settings | other))
+
+
 def test_languages_are_told_apart(spark):
     words = {"en": "the of and with this that have from".split(), "de": "der die und mit nicht auch über für".split()}
     rng = random.Random(2)
