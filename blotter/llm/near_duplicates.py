@@ -46,6 +46,9 @@ BROADCAST_NODES = 2_000_000
 SKETCH_LONGS = 8
 # Kinds of signatures whose smallest a set remembers.
 MEETINGS = 8
+# Ranges of signatures that are grouped one after another, so that only one range is shuffled at a time.
+RANGES = 8
+RANGE_COLUMNS = [f"signatures_{i}" for i in range(RANGES)]
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -105,6 +108,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
+def in_ranges(own: np.ndarray) -> list[np.ndarray]:
+    """Sorted signatures, cut into ``RANGES`` equal ranges of their values."""
+    bounds = np.arange(1, RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)
+    return [part.view(np.int64) for part in np.split(own, np.searchsorted(own, bounds))]
+
+
 def sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     """Whether the number of shingles in each bucket is odd, as bits of a few longs."""
     bits = 64 * longs
@@ -167,16 +176,14 @@ def _sign(batches: Iterator[pd.Series], width: int, percent: int) -> Iterator[pd
             shingles = shingle_set(text, width)
             node = set_node(shingles) if len(shingles) else None
             if node in seen:
-                rows.append((len(shingles), node, None, None, None, None))
+                rows.append((len(shingles), node, *[None] * (3 + RANGES)))
                 continue
             seen.add(node)
             own = signatures(shingles, percent)
             fine = fine_sketch(shingles) if len(shingles) > 64 * SKETCH_LONGS else None
-            rows.append((len(shingles), node, sketch(shingles), fine, meeting_places(own, node), own.view(np.int64)))
-        sizes, nodes, sketches, fine, meetings, signed = zip(*rows) if rows else ((), (), (), (), (), ())
-        yield pd.DataFrame(
-            {"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches, "fine": fine, "meetings": meetings, "signatures": signed}
-        )
+            rows.append((len(shingles), node, sketch(shingles), fine, meeting_places(own, node), *in_ranges(own)))
+        made = pd.DataFrame(rows, columns=["n_shingles", "node", "sketch", "fine", "meetings", *RANGE_COLUMNS], dtype=object)
+        yield made.assign(n_shingles=made["n_shingles"].astype("int64"), node=pd.array(made["node"], dtype="Int64"))
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -186,6 +193,14 @@ def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]
         yield pd.DataFrame({"node": nodes, "fine": [fine_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
 
+def shared_signatures(signed: DataFrame, column: str) -> DataFrame:
+    """(node, signature, leader) for the signatures in ``column`` that several nodes have; leader is the smallest of them."""
+    group = Window.partitionBy("signature")
+    keyed = signed.select("node", F.explode(column).alias("signature"))
+    keyed = keyed.withColumns({"leader": F.min("node").over(group), "last": F.max("node").over(group)})
+    return keyed.filter("leader != last").drop("last")
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """(node, component) for the nodes of ``links`` (a, b): the smallest node reachable.
 
@@ -222,13 +237,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ship_package(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     texts = docs.select("doc_id", "text")
-    made = "n_shingles long, node long, sketch array<long>, fine array<long>, meetings array<long>, signatures array<long>"
+    made = "n_shingles long, node long, sketch array<long>, fine array<long>, meetings array<long>, " + ", ".join(f"{c} array<long>" for c in RANGE_COLUMNS)
     signed = scratch.keep(with_results(texts, ["doc_id"], "text", partial(_sign, width=width, percent=percent), made), "signed")
-    group = Window.partitionBy("signature")
-    keyed = signed.select("node", F.explode("signatures").alias("signature"))
-    keyed = keyed.withColumns({"leader": F.min("node").over(group), "last": F.max("node").over(group)})
-    shared = scratch.keep(keyed.filter("leader != last").drop("last"), "shared")
-    signed = scratch.keep(signed.drop("signatures"), "sets")
+    shared = scratch.keep_parts((shared_signatures(signed, column) for column in RANGE_COLUMNS), "shared")
+    signed = scratch.keep(signed.drop(*RANGE_COLUMNS), "sets")
     scratch.drop("signed")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:

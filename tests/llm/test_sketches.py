@@ -30,3 +30,17 @@ def test_large_sets_carry_a_sketch_that_grows_with_them():
     (signed,) = N._sign(iter([texts]), 5, 80)
     assert signed["fine"][0] is None
     assert len(signed["fine"][1]) > N.SKETCH_LONGS
+
+
+def test_ranges_hold_every_signature_once_and_equal_ones_meet_in_one():
+    """Signatures are grouped range by range, so an equal one elsewhere would be missed."""
+    texts = pd.Series([" ".join(f"w{i}" for i in range(n, 900)) for n in (0, 1)] + [None])
+    (signed,) = N._sign(iter([texts]), 5, 80)
+    found = []
+    for row, text in zip(signed[N.RANGE_COLUMNS].itertuples(index=False), texts[:2]):
+        own = N.signatures(N.shingle_set(text, 5), 80)
+        assert np.concatenate(list(row)).view(np.uint64).tolist() == own.tolist()
+        assert max(map(len, row)) < len(own) / 4
+        found.append([set(part.tolist()) for part in row])
+    assert sum(len(a & b) for a, b in zip(*found)) == len(set.union(*found[0]) & set.union(*found[1])) > 0
+    assert signed[N.RANGE_COLUMNS].iloc[2].isna().all()

@@ -1,14 +1,16 @@
-"""Reading a scraper export written as one JSON array."""
+"""Reading a scraper export written as one JSON array, and intermediate tables of a run."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from blotter.sources.schemas import RECORD_FIELDS
 from blotter.sources.sinks import read_records_json
+from blotter.sources.storage import Scratch
 from tests.conftest import normalized, table_root
 
 
@@ -78,3 +80,21 @@ def test_many_saved_pages_are_read_by_few_tasks(spark, tmp_path):
     assert got.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     rows = sorted((r["crawl_id"], r["page"], r["campus"], r["html"]) for r in got.collect())
     assert rows == [(c, p, "A+B %41", f"<p>{c} é {p}</p>") for c in range(crawls) for p in range(pages)]
+
+
+def test_parts_are_written_one_after_another_and_read_as_one_table(spark):
+    """A part is only asked for once the one before it is written, so their shuffles never lie side by side."""
+    scratch = Scratch(spark, "test")
+    folder = Path(scratch.folder.removeprefix("file:"))
+    written = []
+
+    def parts():
+        for i in range(3):
+            written.append(len(list(folder.glob("*_parts/*/_SUCCESS"))))
+            yield spark.range(10 * i, 10 * i + i).repartition(2)
+
+    table = scratch.keep_parts(parts(), "parts")
+    assert written == [0, 1, 2]
+    assert table.columns == ["id"] and sorted(r["id"] for r in table.collect()) == [10, 20, 21]
+    scratch.drop("parts")
+    assert not list(folder.glob("*_parts"))
