first_crawl_after_report: read plainly written tags of a page directly

Symptom: Parsing the archived pages took two thirds of the CPU time of first_crawl_after_report, and more of other page jobs.
Evidence: A profile shows html.parser matching several patterns per tag for spellings that page templates do not use.
Fix: Tags in the usual spelling are looked up by their text; html.parser still reads all other markup, with equal results.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1524 -> 706 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 97 -> 31 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6926 -> 3107 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 278 -> 102 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1462 -> 772 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 92 -> 38 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -20,6 +20,9 @@ that matches the field's selector, else ''.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 
 # Class that marks one listing block.
@@ -44,17 +47,43 @@ VOID_ELEMENTS = frozenset(
 )
 HIDDEN_TEXT_ELEMENTS = frozenset(["script", "style", "template"])
 _CONTAINER_FIELD = {cls: field for field, cls in FIELD_CONTAINERS.items()}
+# The classes that the selectors above ask for.
+LISTING_CLASSES = frozenset([BLOCK_CLASS, TITLE_SELECTOR[1], ITEM_CLASS, *_CONTAINER_FIELD])
+
+# A tag as templates write it: lower case, double quotes, one space before each attribute, no
+# entity among its classes. Elements whose content is not markup stay with html.parser.
+_OTHER_ATTRIBUTES = r'(?: (?!class=)[a-z][a-z0-9-]*="[^"]*")*'
+_PLAIN_TAG = re.compile(
+    r"<(?:/(?P<closed>[a-z][a-z0-9]*)"
+    r"|(?!script|style|title|textarea|iframe|xmp|noembed|noframes|noscript|plaintext)(?P<opened>[a-z][a-z0-9]*)"
+    rf'{_OTHER_ATTRIBUTES}(?: class="(?P<classes>[^"&]*)"{_OTHER_ATTRIBUTES})?)>'
+)
+# Longer tags are left to html.parser.
+PLAIN_TAG_CHARS = 200
+
+
+@lru_cache(maxsize=1000)
+def _plain_tag(source: str) -> tuple[str, bool, frozenset[str]] | None:
+    """Name, whether it is an end tag, and listing classes of a plainly written tag; None for any other text.
+
+    A page repeats the few tags of its template, so most are looked up, not read again.
+    """
+    tag = _PLAIN_TAG.fullmatch(source)
+    if tag is None:
+        return None
+    return tag["closed"] or tag["opened"], tag["closed"] is not None, LISTING_CLASSES.intersection((tag["classes"] or "").split())
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, tuple[str, ...]]] = []  # (tag, is_block, container fields)
+        self.stack: list[str] = []  # names of open elements
+        self.marked: list[tuple[int, str, bool, list[str]]] = []  # open elements that matter: (depth, tag, is_block, container fields)
         self.blocks: list[dict[str, str | None]] = []
         self.open_blocks: list[int] = []  # block indices of open block elements
         self.open_containers: dict[str, int] = {f: 0 for f in FIELD_CONTAINERS}
         self.hidden = 0
-        self.collectors: list[tuple[int, list[str], int, str]] = []  # (depth, parts, block, field)
+        self.collectors: list[tuple[int, list[str], int, str]] = []  # (depth, parts, block, field), deepest last
         self.pending: list[str] = []
 
     # -- text ---------------------------------------------------------------
@@ -64,11 +93,12 @@ class _BlockParser(HTMLParser):
     def _flush(self) -> None:
         if not self.pending:
             return
-        text = "".join(self.pending).strip()
+        if self.collectors and not self.hidden:
+            text = "".join(self.pending).strip()
+            if text:
+                for _, parts, _, _ in self.collectors:
+                    parts.append(text)
         self.pending = []
-        if text and not self.hidden:
-            for _, parts, _, _ in self.collectors:
-                parts.append(text)
 
     def handle_comment(self, data: str) -> None:
         self._flush()
@@ -86,35 +116,62 @@ class _BlockParser(HTMLParser):
             self._flush()
 
     # -- elements -----------------------------------------------------------
+    def parse_starttag(self, i: int) -> int:
+        """Read the tag at ``i`` and all plainly written tags and texts after it; returns where that ends.
+
+        html.parser calls this at each start tag. It spends most of its time on spellings
+        that templates do not use, so it only gets the tags that are written otherwise.
+        """
+        page, at = self.rawdata, i
+        while True:
+            end = page.find(">", at, at + PLAIN_TAG_CHARS) + 1
+            tag = _plain_tag(page[at:end])
+            if tag is None:
+                return at if at > i else super().parse_starttag(i)
+            name, closed, marks = tag
+            if closed:
+                self.handle_endtag(name)
+            else:
+                self._open(name, marks)
+            at = page.find("<", end)
+            if at < 0:
+                return end
+            if at > end:
+                self.pending.append(unescape(page[end:at]))
+
     def handle_starttag(self, tag: str, attrs) -> None:
+        classes = [c for name, value in attrs if name == "class" and value for c in value.split()]
+        self._open(tag, LISTING_CLASSES.intersection(classes))
+
+    def _open(self, tag: str, marks: frozenset[str]) -> None:
+        """Open an element; ``marks`` are its listing classes."""
         self._flush()
-        classes: set[str] = set()
-        for name, value in attrs:
-            if name == "class" and value:
-                classes.update(value.split())
         depth = len(self.stack)
+        if tag not in VOID_ELEMENTS:
+            self.stack.append(tag)
+        if not marks and tag not in HIDDEN_TEXT_ELEMENTS:
+            return
         # Fields are matched against blocks already open (descendants only).
         if self.open_blocks:
             matched: list[str] = []
-            if tag == TITLE_SELECTOR[0] and TITLE_SELECTOR[1] in classes:
+            if tag == TITLE_SELECTOR[0] and TITLE_SELECTOR[1] in marks:
                 matched.append("incident_number")
-            if ITEM_CLASS in classes:
+            if ITEM_CLASS in marks:
                 matched.extend(f for f, n in self.open_containers.items() if n > 0)
             for field in matched:
                 for b in self.open_blocks:
                     if self.blocks[b][field] is None:
                         self.blocks[b][field] = ""
                         self.collectors.append((depth, [], b, field))
-        is_block = BLOCK_CLASS in classes
-        containers = tuple(_CONTAINER_FIELD[c] for c in classes if c in _CONTAINER_FIELD) if tag == "div" else ()
+        is_block = BLOCK_CLASS in marks
+        if is_block:
+            self.blocks.append({f: None for f in FIELDS})
         if tag in VOID_ELEMENTS:
             self._close_collectors(depth)
-            if is_block:
-                self.blocks.append({f: None for f in FIELDS})
             return
-        self.stack.append((tag, is_block, containers))
+        containers = [_CONTAINER_FIELD[c] for c in marks if c in _CONTAINER_FIELD] if tag == "div" else []
+        self.marked.append((depth, tag, is_block, containers))
         if is_block:
-            self.blocks.append({f: None for f in FIELDS})
             self.open_blocks.append(len(self.blocks) - 1)
         for f in containers:
             self.open_containers[f] += 1
@@ -129,16 +186,16 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self._flush()
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
+            if self.stack[i] == tag:
                 self._pop_to(i)
                 return
 
     def _pop_to(self, index: int) -> None:
         """Close the element at stack position ``index`` and everything above it."""
-        while len(self.stack) > index:
-            tag, is_block, containers = self.stack.pop()
-            depth = len(self.stack)
-            self._close_collectors(depth)
+        del self.stack[index:]
+        self._close_collectors(index)
+        while self.marked and self.marked[-1][0] >= index:
+            _, tag, is_block, containers = self.marked.pop()
             if is_block:
                 self.open_blocks.pop()
             for f in containers:
@@ -147,14 +204,9 @@ class _BlockParser(HTMLParser):
                 self.hidden -= 1
 
     def _close_collectors(self, depth: int) -> None:
-        keep = []
-        for entry in self.collectors:
-            d, parts, b, field = entry
-            if d >= depth:
-                self.blocks[b][field] = "".join(parts)
-            else:
-                keep.append(entry)
-        self.collectors = keep
+        while self.collectors and self.collectors[-1][0] >= depth:
+            _, parts, b, field = self.collectors.pop()
+            self.blocks[b][field] = "".join(parts)
 
     def finish(self) -> list[dict[str, str]]:
         self.close()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
 import pyarrow as pa
 import pytest
 
@@ -74,6 +76,36 @@ def test_pages_without_blocks():
     assert parse_blocks("") == []
 
 
+LISTING = "<!-- log --><p>Page 1" + 3 * block(TITLE + item("reported", "01/01/2024 01:00 AM") + item("location", "Lot <b>1</b> &amp; 2") + "<br>")
+
+
+def test_only_unusual_markup_is_left_to_the_standard_parser(monkeypatch):
+    read = []
+    standard = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda parser, i: read.append(parser.rawdata[i : i + 5]) or standard(parser, i))
+    (b, _, _) = parse_blocks(LISTING + "<IMG src=x><p>end")
+    assert (b["incident_number"], b["location"]) == ("24MC001", "Lot1& 2") and read == ["<IMG "]
+
+
+@pytest.mark.parametrize(
+    "old,new",
+    [
+        ('"', "'"),
+        ("<div ", "<DIV "),
+        ("<div class", '<div title="1 > 0" class'),
+        ("<div class", '<div title="a class=" class'),
+        ("<div class", '<div data-class="views-row" id="x" class'),
+        ("views-row", "views&#45;row"),
+        ("</div>", "</div >"),
+        ("<br>", "<br/><script>if (a < b) { '</div>' }</script><!-- </div> -->"),
+        ("<br>", f'<img alt="{"x" * 500}">'),
+    ],
+)
+def test_blocks_do_not_depend_on_how_tags_are_written(old, new):
+    assert old in LISTING and len(parse_blocks(LISTING)) == 3
+    assert parse_blocks(LISTING.replace(old, new)) == parse_blocks(LISTING)
+
+
 def _counted(spark, runs):
     """runs: list of per-page specs; int = records on a good page, 'fail', 'short', None = missing."""
     rows = []
