first_crawl_after_report: read the parts of a report time by their place

Symptom: Reading report times took a third of the JVM time of first_crawl_after_report.
Evidence: Two stages that parse the same 301,057 report times used 5.3 and 5.5 s; the text was matched with a regex for each part.
Fix: One match decides whether a text is a report time; its parts then have fixed places and are cut out by position.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1524 -> 706 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 97 -> 31 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6926 -> 3107 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 278 -> 102 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1462 -> 772 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 92 -> 38 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,18 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit month, day, hour (01-12) and minute, four-digit year, AM or PM.
-REPORT_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}) (AM|PM)\z"
+REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} (AM|PM)\z"
 
 
 def _parts(col: Column):
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, REPORT_TIME_PATTERN, i)
+    """Whether a text is a report time, and its parts, which only count if it is: each has its fixed place then."""
 
-    matched = col.rlike(REPORT_TIME_PATTERN)
-    hour12 = part(4).try_cast("int")
-    pm = part(6) == "PM"
+    def part(start: int, length: int) -> Column:
+        return col.substr(start, length).try_cast("int")
+
+    hour12 = part(12, 2)
+    pm = col.substr(18, 2) == "PM"
     hour24 = F.when(hour12.between(1, 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
-    return matched, part(3).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"), hour24, part(5).try_cast("int")
+    return col.rlike(REPORT_TIME_PATTERN), part(7, 4), part(1, 2), part(4, 2), hour24, part(15, 2)
 
 
 def report_time(col: Column | str) -> Column:

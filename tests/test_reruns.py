@@ -57,3 +57,21 @@ def test_report_times_are_read_strictly(spark):
     texts = [("01/05/2025 11:00 AM",), ("01/05/2025 11:00 am",), ("01/05/2025 11:00 AM\n",)]
     rows = spark.createDataFrame(texts, "t string").select(report_time("t").isNotNull()).collect()
     assert [r[0] for r in rows] == [True, False, False]
+
+
+def test_the_parts_of_a_report_time_are_read_by_their_place(spark):
+    times = {
+        "12/31/2024 12:05 AM": "2024-12-31 00:05:00",
+        "02/29/2024 12:59 PM": "2024-02-29 12:59:00",
+        "02/29/2023 01:00 PM": None,
+        "01/05/2025 13:00 PM": None,
+        "01/05/2025 01:60 PM": None,
+        "é01/05/2025 01:00 PM": None,
+        "2025-01-05 01:00": None,
+        "TBD": None,
+        "": None,
+        None: None,
+    }
+    read = spark.createDataFrame([(t,) for t in times], "t string").select("t", report_time("t").cast("string").alias("time"))
+    assert {r["t"]: r["time"] for r in read.collect()} == times
+    assert "regexp_extract" not in read._jdf.queryExecution().optimizedPlan().toString()
