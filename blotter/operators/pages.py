collect_saved_html: join page cutoffs as one row per run

Symptom: collect_saved_html shuffled the parsed pages twice, the second time only to drop the few that the cutoffs reject.
Evidence: Of 55 MB shuffled, 26 MB were pages read back and sorted for the join with the kept page numbers.
Fix: The cutoffs keep the first pages of a run, so a row per run tells them all; up to 200,000 runs are broadcast and the pages stay in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 678 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 75 -> 72 MB; at 6 GB of input CPU 7195 -> 2996 s, shuffle 3.37 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 238 -> 170 MB; with hot keys, at 1 GB of input CPU 1366 -> 653 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 75 -> 72 MB.

@@ -67,6 +67,16 @@ def page_cutoffs(counted: DataFrame, max_pages: int = MAX_PAGES, min_chars: int
     return page_run_status(counted, max_pages, min_chars, empty_run).select(*RUN_KEY, "page", "records")
 
 
+def last_kept_pages(counted: DataFrame) -> DataFrame:
+    """(crawl_id, campus, last_kept): the cutoffs keep the pages of a run from 0 to some page, so one row tells them all."""
+    return page_cutoffs(counted).groupBy(*RUN_KEY).agg(F.max("page").alias("last_kept"))
+
+
+def on_kept_pages(counted: DataFrame, last_kept: DataFrame) -> DataFrame:
+    """The rows of ``counted`` on the pages that the cutoffs keep."""
+    return counted.join(last_kept, RUN_KEY).where(F.col("page").between(0, F.col("last_kept"))).drop("last_kept")
+
+
 def page_yield(counted: DataFrame) -> DataFrame:
     """Per distinct page: blocks, records, running and run totals, and the no-blocks flag."""
     run = Window.partitionBy(*RUN_KEY)

@@ -159,10 +159,14 @@ def save_html_pages(pages: DataFrame, folder: str) -> int:
 
 
 def kept_page_records(pages: DataFrame, codes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Records on the pages that the page cutoffs keep."""
+    """Records on the pages that the page cutoffs keep.
+
+    The cutoffs are joined as one row per run, so the parsed pages are not shuffled again
+    as long as the runs are few enough to broadcast.
+    """
     counted = scratch.keep(X.with_counts(X.distinct_parsed_pages(pages)), "parsed_pages")
-    kept = P.page_cutoffs(counted).select(*X.PAGE_KEY)
-    return X.page_records(counted.join(kept, X.PAGE_KEY, "left_semi"), codes).select(*RECORD_COLUMNS)
+    last_kept = small(scratch.keep(P.last_kept_pages(counted), "last_kept_pages"))
+    return X.page_records(P.on_kept_pages(counted, last_kept), codes).select(*RECORD_COLUMNS)
 
 
 def collect_saved_html(spark: SparkSession, folder: str, catalogue: DataFrame, codes: DataFrame) -> DataFrame:

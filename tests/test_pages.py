@@ -140,6 +140,14 @@ def test_page_sequences(spark, runs, kept):
     assert sum(r["records"] for r in cut.collect()) == kept
 
 
+def test_pages_without_a_key_are_never_kept(spark):
+    rows = [(1, "Ashford", 0), (1, "Ashford", -1), (1, "Ashford", None), (None, "Ashford", 0), (1, None, 0)]
+    counted = spark.createDataFrame(rows, "crawl_id long, campus string, page int").selectExpr(
+        "*", "true AS ok", "true AS has_html", "9000 AS chars", "1L AS records", "1L AS block_count"
+    )
+    assert [tuple(r)[:3] for r in P.on_kept_pages(counted, P.last_kept_pages(counted)).collect()] == [(1, "Ashford", 0)]
+
+
 def test_trailing_empty_run_is_dropped(spark):
     pages = sorted(r["page"] for r in P.page_cutoffs(_counted(spark, [2, 0, 0, 0, 3])).collect())
     assert pages == [0]

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import analysis, collect, load, reports
+from blotter.sources.storage import Scratch
+from blotter.sources.tables import read_table
 from tests.conftest import table_root
 
 
@@ -52,6 +54,18 @@ def test_extraction_is_the_only_python_stage_and_never_ships_html(spark):
     assert "html" not in after_parse.split("Scan")[0].lower().replace("has_html", "")
 
 
+def test_cutoffs_come_to_the_parsed_pages(spark):
+    pages, codes = (read_table(spark, table_root("sf0.01"), name) for name in ("log_pages", "campus_codes"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        text = plan_text(collect.kept_page_records(pages, codes, Scratch(spark, "test")))
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     df = analysis.reported_between(spark, table_root("sf0.01"))
     text = plan_text(df)

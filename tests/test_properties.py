@@ -86,3 +86,5 @@ def test_page_cutoffs_match_brute_force(spark, runs):
     )
     got = {(r["crawl_id"], r["page"]) for r in P.page_cutoffs(df).collect()}
     assert got == expected
+    whole = P.on_kept_pages(df, P.last_kept_pages(df))
+    assert sorted((r["crawl_id"], r["page"]) for r in whole.collect()) == sorted(expected) and set(whole.columns) == set(df.columns)
