@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from blotter.operators import extract as X
+from blotter.operators import html_blocks
 from blotter.operators import pages as P
 from blotter.operators.filters import choose_campus
 from blotter.operators.html_blocks import parse_blocks
@@ -87,6 +88,21 @@ def test_only_unusual_markup_is_left_to_the_standard_parser(monkeypatch):
     assert (b["incident_number"], b["location"]) == ("24MC001", "Lot1& 2") and read == ["<IMG "]
 
 
+def test_a_repeated_tag_is_judged_once(monkeypatch):
+    judged, judge = [], html_blocks._role
+    monkeypatch.setattr(html_blocks, "_role", lambda tag, classes: judged.append(tag) or judge(tag, classes))
+    html_blocks._plain_tag.cache_clear()
+    assert len(parse_blocks(3 * block(TITLE))) == 3
+    assert judged == ["div", "h2", "span"]
+
+
+def test_nested_containers_and_blocks():
+    both = '<div class="field--name-field-location field--name-field-reported"><div class="field__item">A</div></div>'
+    outer, inner = parse_blocks(block(both + block(TITLE + item("location", "B")) + '<div class="field__item">C</div>'))
+    assert (outer["location"], outer["reported_datetime"], outer["incident_number"], outer["offenses"]) == ("A", "A", "24MC001", "")
+    assert (inner["location"], inner["reported_datetime"], inner["incident_number"]) == ("B", "", "24MC001")
+
+
 @pytest.mark.parametrize(
     "old,new",
     [
